@@ -6,9 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborcost.operators import costs, factors, wages
+from laborcost import schemas
+from laborcost.operators import costs, factors, reports, wages
+from laborcost.plans import jobs
 from laborcost.plans.estimate import Estimate
-from laborcost.sources import responses, sheets, survey_files
+from laborcost.sources import responses, sheets, storage, survey_files
 from laborcost.sources.tables import Inputs
 
 
@@ -150,3 +152,162 @@ def cost_sector_method_remapped(spark: SparkSession, base: str) -> DataFrame:
     e = _estimate(spark, base)
     remapped = costs.remap_input_ratio_keys(e.input_ratios, e.inputs.industry_labels)
     return costs.cost_sector_method(e.panel_detail, e.labor_factors, remapped)
+
+
+# whole jobs: each run writes under a new folder of the session's shared folder
+
+def _job(spark: SparkSession, base: str, name: str):
+    return _inputs(spark, base), storage.run_folder(spark, name)
+
+
+def build_wage_panel(spark: SparkSession, base: str) -> DataFrame:
+    i, out = _job(spark, base, "build_wage_panel")
+    return jobs.build_wage_panel(spark, i, out)
+
+
+def build_compensation_multiplier(spark: SparkSession, base: str) -> DataFrame:
+    i, out = _job(spark, base, "build_compensation_multiplier")
+    return jobs.build_compensation_multiplier(spark, i, out)
+
+
+def build_use_ratios(spark: SparkSession, base: str) -> DataFrame:
+    i, out = _job(spark, base, "build_use_ratios")
+    return jobs.build_use_ratios(spark, i, out)
+
+
+def build_labor_factors(spark: SparkSession, base: str) -> DataFrame:
+    i, out = _job(spark, base, "build_labor_factors")
+    return jobs.build_labor_factors(spark, i, out)
+
+
+def build_input_ratios(spark: SparkSession, base: str) -> DataFrame:
+    i, out = _job(spark, base, "build_input_ratios")
+    return jobs.build_input_ratios(spark, i, out)
+
+
+def estimate_person_month_cost(spark: SparkSession, base: str) -> DataFrame:
+    i, out = _job(spark, base, "estimate_person_month_cost")
+    return jobs.estimate_person_month_cost(spark, i, out).result
+
+
+def csv_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Industry labels written as one headed CSV file and read back with a declared schema."""
+    out = storage.run_folder(spark, "csv_scan")
+    storage.write_csv(_inputs(spark, base).industry_labels, out, single_file=True)
+    return storage.read_csv(spark, out, schemas.INDUSTRY_LABELS)
+
+
+def csv_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The rounded cost results written twice to one folder; the second write
+    replaces the first."""
+    out = storage.run_folder(spark, "csv_sink")
+    result = _estimate(spark, base).compared
+    storage.write_csv(result, out)
+    storage.write_csv(result, out)
+    return storage.read_csv(spark, out, jobs.RESULT)
+
+
+# reports and diagnostics
+
+def delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.delivery_report(_inputs(spark, base).wage_rows)
+
+
+def repeated_observation_counts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.repeated_observation_counts(_inputs(spark, base).wage_rows)
+
+
+def suppression_rates(spark: SparkSession, base: str) -> DataFrame:
+    return reports.suppression_rates(_inputs(spark, base).wage_rows)
+
+
+def quarantine_wage_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined current survey rows, written to a new folder and read back."""
+    quarantined, _ = reports.quarantine_wage_rows(_inputs(spark, base).wage_rows)
+    out = storage.run_folder(spark, "quarantine_wage_rows")
+    storage.write_table(quarantined, out)
+    return storage.read_table(spark, out)
+
+
+def code_set_coverage(spark: SparkSession, base: str) -> DataFrame:
+    i = _inputs(spark, base)
+    return reports.code_set_coverage(wages.wage_observations(i.wage_rows), wages.code_set_from_cells(i.sheet_cells))
+
+
+def unmapped_occupation_codes(spark: SparkSession, base: str) -> DataFrame:
+    i = _inputs(spark, base)
+    return reports.unmapped_occupation_codes(i.wage_rows, i.sheet_cells)
+
+
+def shared_codes_across_targets(spark: SparkSession, base: str) -> DataFrame:
+    return reports.shared_codes_across_targets(wages.code_set_from_cells(_inputs(spark, base).sheet_cells))
+
+
+def sector_headcount_shares(spark: SparkSession, base: str) -> DataFrame:
+    return reports.sector_headcount_shares(_estimate(spark, base).panel_detail)
+
+
+def cost_year_over_year(spark: SparkSession, base: str) -> DataFrame:
+    return reports.cost_year_over_year(_estimate(spark, base).method_a)
+
+
+def occupation_cost_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return reports.occupation_cost_ranking(_estimate(spark, base).method_a)
+
+
+def _area_inputs(e: Estimate):
+    annual = wages.annual_mean_wage(e.panel_detail_by_area, ["area", "target", "year"])
+    return annual
+
+
+def area_cost_spread(spark: SparkSession, base: str) -> DataFrame:
+    e = _estimate(spark, base)
+    car = costs.cost_aggregate_method(_area_inputs(e), e.multiplier, e.use_ratios, ["area", "target", "year"])
+    return reports.area_cost_spread(car)
+
+
+def cost_by_area(spark: SparkSession, base: str) -> DataFrame:
+    e = _estimate(spark, base)
+    return reports.cost_by_area(_area_inputs(e), e.panel_detail_by_area, e.multiplier, e.use_ratios,
+                                e.labor_factors, e.input_ratios)
+
+
+def accounts_label_counts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.accounts_label_counts(factors.chosen_records(_inputs(spark, base).api_responses, "accounts"))
+
+
+def accounts_fill_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.accounts_fill_report(_estimate(spark, base).account_measures)
+
+
+def series_annual_means(spark: SparkSession, base: str) -> DataFrame:
+    return reports.series_annual_means(factors.chosen_series_observations(_inputs(spark, base).api_responses))
+
+
+def series_year_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return reports.series_year_coverage(factors.chosen_series_observations(_inputs(spark, base).api_responses))
+
+
+def annual_period_check(spark: SparkSession, base: str) -> DataFrame:
+    return reports.annual_period_check(factors.chosen_series_observations(_inputs(spark, base).api_responses))
+
+
+def industry_code_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return reports.industry_code_collisions(_inputs(spark, base).industry_labels)
+
+
+def unmatched_industries(spark: SparkSession, base: str) -> DataFrame:
+    i = _inputs(spark, base)
+    return reports.unmatched_industries(i.sheet_cells, i.industry_labels)
+
+
+def release_factor_drift(spark: SparkSession, base: str) -> DataFrame:
+    return reports.release_factor_drift(_estimate(spark, base).labor_factors_all)
+
+
+def workbook_suppression_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.workbook_suppression_report(_inputs(spark, base).sheet_cells)
+
+
+def validate_workbook_layout(spark: SparkSession, base: str) -> DataFrame:
+    return reports.validate_workbook_layout(_inputs(spark, base).sheet_cells)

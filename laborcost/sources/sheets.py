@@ -81,11 +81,13 @@ def sheet_index_lookup(cells: DataFrame) -> DataFrame:
 
 
 def industry_rows(cells: DataFrame) -> DataFrame:
-    """Industry names of a value-added workbook: text cells of sheet 2, column 2,
-    rows 11 to 96, stripped of surrounding white space."""
-    return (cells.where((F.col("sheet_idx") == 2) & (F.col("col") == schemas.INDUSTRY_COL)
-                        & F.col("row").between(*schemas.INDUSTRY_ROWS) & F.col("text").isNotNull())
-            .select("path", "row", strip_space(F.col("text")).alias("industry")))
+    """Industry names of the value-added workbooks (those whose first sheet is the
+    contents sheet): text cells of sheet 2, column 2, rows 11 to 96, stripped of
+    surrounding white space."""
+    names = (cells.where((F.col("sheet_idx") == 2) & (F.col("col") == schemas.INDUSTRY_COL)
+                         & F.col("row").between(*schemas.INDUSTRY_ROWS) & F.col("text").isNotNull())
+             .select("path", "row", strip_space(F.col("text")).alias("industry")))
+    return names.join(contents_workbooks(cells), "path", "left_semi")
 
 
 def component_panel(cells: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
