@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborcost import schemas
-from laborcost.operators import costs, factors, reports, wages
+from laborcost.operators import closure, costs, factors, reports, wages
 from laborcost.plans import jobs
 from laborcost.plans.estimate import Estimate
 from laborcost.sources import responses, sheets, storage, survey_files
@@ -311,3 +311,9 @@ def workbook_suppression_report(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_workbook_layout(spark: SparkSession, base: str) -> DataFrame:
     return reports.validate_workbook_layout(_inputs(spark, base).sheet_cells)
+
+
+def occupation_code_closure(spark: SparkSession, base: str) -> DataFrame:
+    storage.shared_folder(spark)
+    cells = _inputs(spark, base).sheet_cells
+    return closure.occupation_code_closure(sheets.hybrid_crosswalk(cells), sheets.legacy_crosswalk(cells))
