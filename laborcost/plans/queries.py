@@ -12,6 +12,8 @@ from laborcost.plans import jobs
 from laborcost.plans.estimate import Estimate
 from laborcost.sources import responses, sheets, storage, survey_files
 from laborcost.sources.tables import Inputs
+from laborcost.streaming import deliveries
+from laborcost.streaming import responses as stream_responses
 
 
 def _estimate(spark: SparkSession, base: str) -> Estimate:
@@ -317,3 +319,51 @@ def occupation_code_closure(spark: SparkSession, base: str) -> DataFrame:
     storage.shared_folder(spark)
     cells = _inputs(spark, base).sheet_cells
     return closure.occupation_code_closure(sheets.hybrid_crosswalk(cells), sheets.legacy_crosswalk(cells))
+
+
+# streaming jobs: each run streams the table's files into a new folder and
+# returns the final table
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    return storage.run_folder(spark, name)
+
+
+def _stream_source(base: str, name: str) -> str:
+    """A glob naming exactly the table's file: a file stream source reads a
+    folder or a glob, not a single file path."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
+def ingest_wage_rows_stream(spark: SparkSession, base: str) -> DataFrame:
+    folder = _stream_folder(spark, "ingest_wage_rows_stream")
+    job = deliveries.DeliveryIngest(spark, folder)
+    job.run(deliveries.wage_rows_stream(spark, _stream_source(base, "wage_rows")), f"{folder}/_checkpoint")
+    return job.table()
+
+
+def wage_panel_incremental(spark: SparkSession, base: str) -> DataFrame:
+    folder = _stream_folder(spark, "wage_panel_incremental")
+    job = deliveries.IncrementalWagePanel(spark, folder, _inputs(spark, base).sheet_cells)
+    job.run(deliveries.wage_rows_stream(spark, _stream_source(base, "wage_rows")), f"{folder}/_checkpoint")
+    return job.table()
+
+
+def revision_events_stream(spark: SparkSession, base: str) -> DataFrame:
+    folder = _stream_folder(spark, "revision_events_stream")
+    job = deliveries.RevisionEvents(spark, folder)
+    job.run(deliveries.wage_rows_stream(spark, _stream_source(base, "wage_rows")), f"{folder}/_checkpoint")
+    return job.table()
+
+
+def latest_responses_upsert(spark: SparkSession, base: str) -> DataFrame:
+    folder = _stream_folder(spark, "latest_responses_upsert")
+    job = stream_responses.LatestResponses(spark, folder)
+    job.run(stream_responses.responses_stream(spark, _stream_source(base, "api_responses")), f"{folder}/_checkpoint")
+    return job.table()
+
+
+def factor_tables_upsert(spark: SparkSession, base: str) -> DataFrame:
+    folder = _stream_folder(spark, "factor_tables_upsert")
+    job = stream_responses.FactorTables(spark, folder)
+    job.run(stream_responses.responses_stream(spark, _stream_source(base, "api_responses")), f"{folder}/_checkpoint")
+    return job.multiplier.read()

@@ -1,0 +1,64 @@
+"""Tables merged by micro-batches, stored as immutable versions.
+
+Every commit writes the merged table to a new folder and then a one-row marker
+``(batch_id, folder)``. Readers take the newest marker, so a half-written
+version is never seen. A micro-batch replayed after a stop starts again from
+the newest version committed *before* its batch id, so replays give the same
+table: no row is lost or doubled. Nothing is deleted; superseded versions stay
+until the owner removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MARKER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+class VersionedTable:
+    """A table under ``folder`` whose versions are committed by batch id."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+
+    def _markers(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_MARKER).json(f"{self.folder}/_commits/*")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
+
+    def version(self, before: int | None = None) -> str | None:
+        """Folder of the newest version committed by a batch id below ``before``."""
+        markers = self._markers()
+        if markers is None:
+            return None
+        if before is not None:
+            markers = markers.where(F.col("batch_id") < before)
+        top = markers.orderBy(F.col("batch_id").desc(), F.col("folder").desc()).limit(1).collect()
+        return top[0]["folder"] if top else None
+
+    def read(self, before: int | None = None) -> DataFrame:
+        folder = self.version(before)
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Writes ``df`` as the version of ``batch_id`` and returns it read back."""
+        folder = f"{self.folder}/v{batch_id:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(folder)
+        marker = self.spark.createDataFrame([(batch_id, folder)], _MARKER)
+        marker.coalesce(1).write.json(f"{self.folder}/_commits/{batch_id:012d}-{uuid.uuid4().hex}")
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+
+def replace_keys(old: DataFrame, new_rows: DataFrame, affected: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge: rows of ``old`` whose keys are not ``affected``, plus ``new_rows``
+    (affected keys missing from ``new_rows`` are thereby deleted)."""
+    return old.join(affected.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows)
