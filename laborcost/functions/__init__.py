@@ -2,7 +2,7 @@
 stays inside Spark's generated code; none is a Python UDF."""
 
 from laborcost.functions.cells import cell_text, parse_suppressed_number, whole_number
-from laborcost.functions.checks import fail, require
+from laborcost.functions.checks import checked, fail, require
 from laborcost.functions.numbers import (
     clamp_nonnegative,
     parse_decimal_strict,
@@ -14,7 +14,7 @@ from laborcost.functions.numbers import (
 from laborcost.functions.text import clean_label, extract_code, remap_codes, strip_space
 
 __all__ = [
-    "cell_text", "parse_suppressed_number", "whole_number", "fail", "require",
+    "cell_text", "parse_suppressed_number", "whole_number", "checked", "fail", "require",
     "clamp_nonnegative", "parse_decimal_strict", "parse_integer_strict", "ratio",
     "round_half_even", "sum_if_complete", "clean_label", "extract_code",
     "remap_codes", "strip_space",

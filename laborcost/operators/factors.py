@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from laborcost import schemas
 from laborcost.functions import (
-    clean_label, extract_code, parse_decimal_strict, parse_integer_strict,
-    ratio, remap_codes, require,
+    checked, clean_label, extract_code, parse_decimal_strict, parse_integer_strict,
+    ratio, remap_codes,
 )
 from laborcost.sources.responses import chosen_responses, record_payload_scan, series_payload_scan
 from laborcost.sources.sheets import component_panel
@@ -86,12 +86,12 @@ def use_ratios_by_industry(records: DataFrame, industry: str | None = None) -> D
                  F.count(F.when(hit, 1)).alias("n_" + _alias(lab))]
     per_year = rec.groupBy("industry", "year").agg(*aggs)
     unique = reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels])
-    checked = per_year.where(require(unique, F.concat(
+    year = checked(F.col("year"), unique, F.concat(
         F.lit("use-table label repeated in year "), F.col("year").cast("string"),
-        F.lit(" industry "), F.col("industry"))))
+        F.lit(" industry "), F.col("industry")))
     ti, coe, gos, top = (F.col(_alias(lab)) for lab in labels)
-    return checked.select("industry", "year", ratio(ti, coe).alias("ti_coe"),
-                          ratio(gos, coe).alias("gos_coe"), ratio(top, coe).alias("top_coe"))
+    return per_year.select("industry", year.alias("year"), ratio(ti, coe).alias("ti_coe"),
+                           ratio(gos, coe).alias("gos_coe"), ratio(top, coe).alias("top_coe"))
 
 
 def use_table_ratios(records: DataFrame, industry: str = schemas.USE_TABLE_INDUSTRY) -> DataFrame:
@@ -114,17 +114,17 @@ def account_measures(records: DataFrame) -> DataFrame:
         a = _alias(lab)
         aggs += [F.max(F.when(hit, value)).alias(a), F.count(F.when(hit, 1)).alias("n_" + a),
                  F.count(F.when(hit & F.col("data_value").isNotNull(), 1)).alias("nn_" + a)]
-    agg = (rec.groupBy(F.col("year"), F.col("industry").alias("naics")).agg(*aggs)
-           .where(require(reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels]),
-                          F.concat(F.lit("accounts label repeated in year "),
-                                   F.col("year").cast("string"), F.lit(" industry "), F.col("naics")))))
+    agg = rec.groupBy(F.col("year"), F.col("industry").alias("naics")).agg(*aggs)
+    naics = checked(F.col("naics"), reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels]),
+                    F.concat(F.lit("accounts label repeated in year "),
+                             F.col("year").cast("string"), F.lit(" industry "), F.col("naics")))
     has_null = reduce(or_, [(F.col("n_" + _alias(lab)) == 1) & (F.col("nn_" + _alias(lab)) == 0)
                             for lab in labels])
     absent = F.array_compact(F.array(*[F.when(F.col("n_" + _alias(lab)) == 0, F.lit(lab))
                                        for lab in sorted(labels)]))
     filled = {_alias(lab): F.when(F.col("n_" + _alias(lab)) == 0, F.lit(0.0)).otherwise(F.col(_alias(lab)))
               for lab in labels}
-    return agg.select("year", "naics", has_null.alias("has_null"), absent.alias("absent"),
+    return agg.select("year", naics.alias("naics"), has_null.alias("has_null"), absent.alias("absent"),
                       *[v.alias(k) for k, v in filled.items()])
 
 

@@ -60,10 +60,11 @@ SERIES_BODY = (
 
 # Body of a saved use-table or industry-accounts response. Results is an
 # object in one feed and an array (first element used) in the other, so it is
-# declared as a variant and resolved by path afterwards.
-RECORD_BODY = "BEAAPI STRUCT<Results: VARIANT>"
+# declared as text, which keeps the raw JSON of either shape, and parsed once
+# more with the schema of the shape it has.
+RECORD_BODY = "BEAAPI STRUCT<Results: STRING>"
 
-# One data record of a use-table or industry-accounts response.
+# Data records of a use-table or industry-accounts response.
 RECORD = (
     "ARRAY<STRUCT<Year: STRING, RowDescr: STRING, ColCode: STRING, Industry: STRING, "
     "IndustrYDescription: STRING, DataValue: STRING>>"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost import schemas
-from laborcost.functions import fail, require
+from laborcost.functions import checked, fail
 
 
 def payload_status_check(responses: DataFrame) -> DataFrame:
@@ -37,34 +37,57 @@ def chosen_response_ids(responses: DataFrame, sources: list[str] | None = None,
                    .agg(F.max(ok).alias("ok"),
                         F.max_by(F.when(ok, F.col("response_id")),
                                  F.when(ok, F.struct("fetched_at", "response_id"))).alias("response_id")))
+    rid = F.col("response_id")
     if require_success:
-        per_request = per_request.where(require(
-            F.col("ok"),
-            F.concat(F.lit("no successful response for request "), F.col("source"),
-                     F.lit(": "), F.col("request"))))
-    return per_request.where(F.col("response_id").isNotNull()).select("response_id", "source", "request")
+        rid = checked(rid, F.col("ok"), F.concat(F.lit("no successful response for request "),
+                                                 F.col("source"), F.lit(": "), F.col("request")))
+    return (per_request.select(rid.alias("response_id"), "source", "request")
+            .where(F.col("response_id").isNotNull()))
+
+
+def assert_requests_succeeded(responses: DataFrame, sources: list[str] | None = None) -> None:
+    """Fails before a load when a request of ``sources`` has no status-200
+    response. Runs one aggregation over the response metadata (bodies are not
+    read); the plan check alone could be skipped when nothing else is computed."""
+    rows = responses if sources is None else responses.where(F.col("source").isin(sources))
+    bad = (rows.groupBy("source", "request").agg(F.max(F.col("status") == 200).alias("ok"))
+           .where(~F.col("ok")).select("source", "request").limit(5).collect())
+    if bad:
+        listed = "; ".join(f"{r['source']}: {r['request']}" for r in bad)
+        raise ValueError(f"no successful response for request {listed}")
 
 
 def chosen_responses(responses: DataFrame, sources: list[str] | None = None,
                      require_success: bool = True) -> DataFrame:
     """The chosen responses with their bodies."""
+    if require_success:
+        assert_requests_succeeded(responses, sources)
     ids = chosen_response_ids(responses, sources, require_success).select("response_id")
     return responses.join(ids, "response_id", "left_semi")
 
 
+def _explode_checked(df: DataFrame, array: str, alias: str, *keep: str) -> DataFrame:
+    """One row per element of a checked array column. ``explode_outer`` is used
+    because a plain ``explode`` lets the optimizer infer a size filter on the
+    array, evaluate the check for rows other filters exclude, and fail on them;
+    the null rows that ``explode_outer`` adds for empty arrays are removed."""
+    return (df.select(*keep, F.explode_outer(array).alias(alias))
+            .where(F.col(alias).isNotNull()))
+
+
 def series_payload_scan(responses: DataFrame) -> DataFrame:
     """One row per element of ``Results.series[].data[]`` of status-200 series
     responses: response_id, series_id, year (parsed), period and value as text.
     A body without ``Results.series`` fails the job."""
     parsed = (responses.where((F.col("source") == "series") & (F.col("status") == 200))
               .select("response_id", F.from_json("body", schemas.SERIES_BODY).alias("j"))
-              .select("response_id", F.col("j.Results.series").alias("series"))
-              .where(require(F.col("series").isNotNull(),
-                             F.concat(F.lit("response without Results.series: "),
-                                      F.col("response_id").cast("string")))))
-    obs = (parsed.select("response_id", F.explode("series").alias("s"))
-           .select("response_id", F.col("s.seriesID").alias("series_id"),
-                   F.explode("s.data").alias("d")))
+              .select("response_id",
+                      checked(F.col("j.Results.series"), F.col("j.Results.series").isNotNull(),
+                              F.concat(F.lit("response without Results.series: "),
+                                       F.col("response_id").cast("string"))).alias("series")))
+    obs = (_explode_checked(parsed, "series", "s", "response_id")
+           .select("response_id", F.col("s.seriesID").alias("series_id"), F.col("s.data").alias("data")))
+    obs = _explode_checked(obs, "data", "d", "response_id", "series_id")
     year_text = F.col("d.year")
     return obs.select(
         "response_id", "series_id",
@@ -75,9 +98,11 @@ def series_payload_scan(responses: DataFrame) -> DataFrame:
 
 
 def _records_of(results):
-    as_object = F.try_variant_get(results, "$.Data", schemas.RECORD)
-    as_array = F.try_variant_get(results, "$[0].Data", schemas.RECORD)
-    return F.coalesce(as_object, as_array)
+    """Data records of ``BEAAPI.Results`` given as raw JSON text: the object's
+    Data, or the Data of the array's first element."""
+    as_object = F.from_json(results, f"Data {schemas.RECORD}").getField("Data")
+    as_array = F.from_json(results, f"ARRAY<STRUCT<Data: {schemas.RECORD}>>")[0].getField("Data")
+    return F.when(F.startswith(F.ltrim(results), F.lit("[")), as_array).otherwise(as_object)
 
 
 def record_payload_scan(responses: DataFrame) -> DataFrame:
@@ -88,10 +113,11 @@ def record_payload_scan(responses: DataFrame) -> DataFrame:
               .select("response_id", "source",
                       F.from_json("body", schemas.RECORD_BODY).alias("j"))
               .select("response_id", "source", _records_of(F.col("j.BEAAPI.Results")).alias("data"))
-              .where(require(F.col("data").isNotNull(),
-                             F.concat(F.lit("response without BEAAPI.Results Data: "),
-                                      F.col("response_id").cast("string")))))
-    rec = parsed.select("response_id", "source", F.explode("data").alias("r"))
+              .select("response_id", "source",
+                      checked(F.col("data"), F.col("data").isNotNull(),
+                              F.concat(F.lit("response without BEAAPI.Results Data: "),
+                                       F.col("response_id").cast("string"))).alias("data")))
+    rec = _explode_checked(parsed, "data", "r", "response_id", "source")
     use = F.col("source") == "use_table"
     year_text = F.col("r.Year")
     return rec.select(
