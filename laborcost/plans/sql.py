@@ -3,7 +3,9 @@ registered as views under their own names. Each statement is defined beside
 its query's code; this module gathers them for tests."""
 
 from laborcost.operators.factors import INDUSTRY_CROSSWALK_SQL
-from laborcost.operators.wages import CURRENT_ROWS_SQL, WAGE_OBSERVATIONS_SQL
+from laborcost.operators.wages import (
+    CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_SQL,
+)
 from laborcost.sources.responses import PAYLOAD_STATUS_CHECK_SQL
 from laborcost.sources.sheets import LEGACY_CROSSWALK_TABLE_SQL, SHEET_RANGE_TABLE_SQL
 from laborcost.sources.survey_files import FILE_SET_SCAN_SQL
@@ -11,5 +13,5 @@ from laborcost.sources.survey_files import FILE_SET_SCAN_SQL
 __all__ = [
     "CURRENT_ROWS_SQL", "FILE_SET_SCAN_SQL", "INDUSTRY_CROSSWALK_SQL",
     "LEGACY_CROSSWALK_TABLE_SQL", "PAYLOAD_STATUS_CHECK_SQL", "SHEET_RANGE_TABLE_SQL",
-    "WAGE_OBSERVATIONS_SQL",
+    "WAGE_OBSERVATIONS_SQL", "OCCUPATION_CODE_SET_SQL", "WAGE_PANEL_SQL",
 ]

@@ -16,6 +16,8 @@ CASES = [
     ("legacy_crosswalk_table", sql.LEGACY_CROSSWALK_TABLE_SQL),
     ("industry_crosswalk", sql.INDUSTRY_CROSSWALK_SQL),
     ("payload_status_check", sql.PAYLOAD_STATUS_CHECK_SQL),
+    ("occupation_code_set", sql.OCCUPATION_CODE_SET_SQL),
+    ("wage_panel", sql.WAGE_PANEL_SQL),
 ]
 
 
