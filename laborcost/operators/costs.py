@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.functions import clamp_nonnegative, extract_code, ratio, remap_codes, round_half_even
+from laborcost.operators.factors import (
+    COMPENSATION_MULTIPLIER_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL, USE_TABLE_RATIOS_SQL,
+)
+from laborcost.operators.wages import WAGE_PANEL_DETAIL_SQL
 
 MONTHS = 12
 
@@ -120,3 +124,46 @@ def remap_input_ratio_keys(input_ratios: DataFrame, labels: DataFrame) -> DataFr
     first = F.min_by(F.struct(*cols), rank)
     return (coded.groupBy("year", "naics").agg(first.alias("f"))
             .select("year", "naics", *[F.col("f." + c).alias(c) for c in cols]))
+
+
+
+COST_AGGREGATE_METHOD_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+annual AS (
+  SELECT target, year,
+         CASE WHEN count(a_mean) = count(*) THEN CAST(sum(payroll) AS DOUBLE) / nullif(sum(tot_emp), 0) END
+           AS mean_wage
+  FROM panel GROUP BY target, year
+),
+mult AS (SELECT * FROM (""" + COMPENSATION_MULTIPLIER_SQL + """) WHERE "group" = '0004410000'),
+use AS (""" + USE_TABLE_RATIOS_SQL + """)
+SELECT a.target, a.year,
+       a.mean_wage * m.salary_to_total_compensation * (1 + u.ti_coe + u.gos_coe + u.top_coe) / 12 AS car
+FROM annual a JOIN mult m USING (year) JOIN use u USING (year)
+"""
+
+COST_SECTOR_METHOD_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+lf AS (SELECT * FROM (""" + LABOR_COST_FACTORS_SQL + """)
+       WHERE path = 'va/current/components_of_value_added.xlsx'),
+ir AS (""" + INPUT_COST_RATIOS_SQL + """),
+s1 AS (
+  SELECT p.target, p.year, p.naics, p.tot_emp, p.payroll, p.a_mean, lf.l_w,
+         ir.naics IS NOT NULL AS in_s2, ir.gos_coe, ir.top_coe, ir.enepsi_coe
+  FROM panel p JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
+), t AS (
+  SELECT *, CASE WHEN in_s2 AND a_mean IS NOT NULL THEN
+              CAST(payroll AS DOUBLE) * l_w * (1 + gos_coe + CASE WHEN top_coe < 0 THEN 0 ELSE top_coe END + enepsi_coe)
+            END AS term
+  FROM s1
+)
+SELECT target, year,
+       CASE WHEN count(*) FILTER (WHERE in_s2) = count(term) FILTER (WHERE in_s2)
+            THEN sum(term) FILTER (WHERE in_s2) / nullif(sum(tot_emp), 0) / 12 END AS jbsc
+FROM t GROUP BY target, year HAVING count(*) FILTER (WHERE in_s2) > 0
+"""
+
+COMPARE_COST_METHODS_SQL = """
+SELECT target, year, CAST(round_even(car, 0) AS BIGINT) AS car, CAST(round_even(jbsc, 0) AS BIGINT) AS jbsc
+FROM (""" + COST_AGGREGATE_METHOD_SQL + """) JOIN (""" + COST_SECTOR_METHOD_SQL + """) USING (target, year)
+"""

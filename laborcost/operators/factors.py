@@ -20,7 +20,10 @@ from laborcost.functions import (
     checked, clean_label, extract_code, parse_decimal_strict, parse_integer_strict,
     ratio, remap_codes,
 )
-from laborcost.sources.responses import chosen_responses, record_payload_scan, series_payload_scan
+from laborcost.sources.responses import (
+    CHOSEN_RESPONSES_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL, chosen_responses,
+    record_payload_scan, series_payload_scan,
+)
 from laborcost.sources.sheets import component_panel
 
 
@@ -184,6 +187,9 @@ def labor_factors_from_cells(cells: DataFrame, labels: DataFrame) -> DataFrame:
     return labor_cost_factors(component_panel(cells), industry_crosswalk(labels))
 
 
+
+
+
 INDUSTRY_CROSSWALK_SQL = """
 WITH k AS (
   SELECT regexp_extract(Key, '[0-9]+-?[0-9]+') AS naics, Key AS key,
@@ -194,3 +200,105 @@ SELECT naics, arg_min(industry, ordinal) AS industry, arg_min(key, ordinal) AS k
        min(ordinal) AS ordinal
 FROM k WHERE naics <> '' GROUP BY naics
 """
+
+COMPENSATION_MULTIPLIER_SQL = """
+WITH obs AS (""" + SERIES_PAYLOAD_SCAN_SQL + """),
+chosen AS (""" + CHOSEN_RESPONSES_SQL + """),
+p AS (
+  SELECT substr(series_id, 7, 10) AS grp, substr(series_id, 6, 1) AS comp, year,
+         CAST(value AS DOUBLE) AS v
+  FROM obs SEMI JOIN chosen USING (response_id)
+  WHERE regexp_full_match(series_id, 'CMU20[23].{10}D')
+), g AS (
+  SELECT grp, year, avg(v) FILTER (WHERE comp = '2') AS w, avg(v) FILTER (WHERE comp = '3') AS b,
+         count(*) FILTER (WHERE comp = '2') AS nw, count(*) FILTER (WHERE comp = '3') AS nb
+  FROM p GROUP BY grp, year
+)
+SELECT grp AS "group", year, (w + b) / nullif(w, 0) AS salary_to_total_compensation
+FROM g WHERE nw > 0 AND nb > 0
+"""
+
+CHOSEN_RECORDS_SQL = """
+SELECT r.* FROM (""" + RECORD_PAYLOAD_SCAN_SQL + """) r
+SEMI JOIN (""" + CHOSEN_RESPONSES_SQL + """) c USING (response_id)
+"""
+
+USE_TABLE_RATIOS_SQL = """
+WITH f AS (
+  SELECT year, label, CAST(data_value AS BIGINT) AS v FROM (""" + CHOSEN_RECORDS_SQL + """)
+  WHERE source = 'use_table' AND industry = '5415'
+    AND label IN ('Total Intermediate', 'Compensation of employees', 'Gross operating surplus',
+                  'Other taxes on production')
+), p AS (
+  SELECT year,
+         max(v) FILTER (WHERE label = 'Total Intermediate') AS ti,
+         max(v) FILTER (WHERE label = 'Compensation of employees') AS coe,
+         max(v) FILTER (WHERE label = 'Gross operating surplus') AS gos,
+         max(v) FILTER (WHERE label = 'Other taxes on production') AS top
+  FROM f GROUP BY year
+)
+SELECT year, CAST(ti AS DOUBLE) / nullif(coe, 0) AS ti_coe, CAST(gos AS DOUBLE) / nullif(coe, 0) AS gos_coe,
+       CAST(top AS DOUBLE) / nullif(coe, 0) AS top_coe
+FROM p
+"""
+
+
+def _measure(label: str) -> str:
+    return (f"CASE WHEN count(*) FILTER (WHERE label = '{label}') = 0 THEN 0.0 "
+            f"ELSE max(v) FILTER (WHERE label = '{label}') END")
+
+
+INPUT_COST_RATIOS_SQL = """
+WITH f AS (
+  SELECT year, industry AS naics, label, CAST(data_value AS DOUBLE) AS v FROM (""" + CHOSEN_RECORDS_SQL + """)
+  WHERE source = 'accounts' AND label IN ('Compensation of employees', 'Energy inputs',
+    'Gross operating surplus', 'Intermediate inputs', 'Materials inputs', 'Purchased-services inputs',
+    'Taxes on production and imports less subsidies', 'Value added')
+), p AS (
+  SELECT year, naics, bool_or(v IS NULL) AS has_null,
+         """ + _measure("Compensation of employees") + """ AS coe,
+         """ + _measure("Energy inputs") + """ AS ene,
+         """ + _measure("Gross operating surplus") + """ AS gos,
+         """ + _measure("Intermediate inputs") + """ AS ii,
+         """ + _measure("Purchased-services inputs") + """ AS psi,
+         """ + _measure("Taxes on production and imports less subsidies") + """ AS top
+  FROM f GROUP BY year, naics
+)
+SELECT year, naics, top / nullif(coe, 0) AS top_coe, ii / nullif(coe, 0) AS ii_coe,
+       gos / nullif(coe, 0) AS gos_coe, (ene + psi) / nullif(coe, 0) AS enepsi_coe
+FROM p WHERE NOT has_null
+"""
+
+LABOR_COST_FACTORS_SQL = r"""
+WITH books AS (
+  SELECT DISTINCT path FROM sheet_cells WHERE sheet_idx = 1 AND sheet = 'Contents'
+), lookup AS (
+  SELECT c.path, regexp_replace(c.text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS measure, c.row - 3 AS sheet_idx
+  FROM sheet_cells c SEMI JOIN books USING (path)
+  WHERE c.sheet_idx = 1 AND c.col = 3 AND c.row BETWEEN 5 AND 17 AND c.text IS NOT NULL
+), ind AS (
+  SELECT c.path, c.row, regexp_replace(c.text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS industry
+  FROM sheet_cells c SEMI JOIN books USING (path)
+  WHERE c.sheet_idx = 2 AND c.col = 2 AND c.row BETWEEN 11 AND 96 AND c.text IS NOT NULL
+), grid AS (
+  SELECT i.path, i.row, i.industry, l.measure, l.sheet_idx, y.year
+  FROM ind i JOIN lookup l USING (path) CROSS JOIN (SELECT range AS year FROM range(2008, 2020)) y
+), panel AS (
+  SELECT g.path, g.row, g.industry, g.year, g.measure, v.number AS value
+  FROM grid g LEFT JOIN sheet_cells v
+    ON v.path = g.path AND v.sheet_idx = g.sheet_idx AND v.row = g.row AND v.col = g.year - 2008 + 14
+), wide AS (
+  SELECT path, row, industry, year,
+         max(value) FILTER (WHERE measure = 'Wages and salaries') AS w,
+         max(value) FILTER (WHERE measure = 'Compensation of employees') AS c,
+         max(value) FILTER (WHERE measure = 'Value Added') AS va,
+         max(value) FILTER (WHERE measure = 'Gross operating surplus') AS gos,
+         max(value) FILTER (WHERE measure = 'Taxes on production and imports, less subsidies') AS tx
+  FROM panel GROUP BY path, row, industry, year
+), xw AS (""" + INDUSTRY_CROSSWALK_SQL + r""")
+SELECT wide.path, wide.year,
+       CASE xw.naics WHEN '31' THEN '31-33' WHEN '44' THEN '44-45' WHEN '48' THEN '48-49' ELSE xw.naics END AS naics,
+       c / nullif(w, 0) AS l_w
+FROM wide JOIN xw USING (industry)
+WHERE w IS NOT NULL AND c IS NOT NULL AND va IS NOT NULL AND gos IS NOT NULL AND tx IS NOT NULL
+"""

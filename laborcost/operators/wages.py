@@ -190,7 +190,7 @@ SELECT DISTINCT target, occ_code FROM (
 ) WHERE occ_code IS NOT NULL
 """
 
-WAGE_PANEL_SQL = f"""
+WAGE_PANEL_DETAIL_SQL = f"""
 WITH obs AS ({WAGE_OBSERVATIONS_SQL}),
 codes AS ({OCCUPATION_CODE_SET_SQL}),
 t AS (
@@ -199,7 +199,12 @@ t AS (
     AND o.tot_emp IS NOT NULL AND o.a_mean IS NOT NULL
 )
 SELECT target, year, naics, CAST(sum(tot_emp) AS BIGINT) AS tot_emp,
+       CAST(sum(tot_emp * a_mean) AS BIGINT) AS payroll,
        CASE WHEN sum(tot_emp) = 0 THEN NULL
             ELSE CAST(sum(tot_emp * a_mean) AS DOUBLE) / CAST(sum(tot_emp) AS DOUBLE) END AS a_mean
 FROM t GROUP BY target, year, naics
 """
+
+WAGE_PANEL_SQL = f"""
+SELECT target, year, naics, tot_emp, a_mean FROM ({WAGE_PANEL_DETAIL_SQL})
+"""

@@ -2,16 +2,47 @@
 registered as views under their own names. Each statement is defined beside
 its query's code; this module gathers them for tests."""
 
-from laborcost.operators.factors import INDUSTRY_CROSSWALK_SQL
+from laborcost.operators.costs import (
+    COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL,
+)
+from laborcost.operators.factors import (
+    COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
+    USE_TABLE_RATIOS_SQL,
+)
 from laborcost.operators.wages import (
     CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_SQL,
 )
-from laborcost.sources.responses import PAYLOAD_STATUS_CHECK_SQL
+from laborcost.sources.responses import (
+    PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
+)
 from laborcost.sources.sheets import LEGACY_CROSSWALK_TABLE_SQL, SHEET_RANGE_TABLE_SQL
 from laborcost.sources.survey_files import FILE_SET_SCAN_SQL
 
+# Query name -> statement, for every query that has one.
+BY_QUERY = {
+    "file_set_scan": FILE_SET_SCAN_SQL,
+    "wage_observations": WAGE_OBSERVATIONS_SQL,
+    "sheet_range_table": SHEET_RANGE_TABLE_SQL,
+    "legacy_crosswalk_table": LEGACY_CROSSWALK_TABLE_SQL,
+    "occupation_code_set": OCCUPATION_CODE_SET_SQL,
+    "wage_panel": WAGE_PANEL_SQL,
+    "industry_crosswalk": INDUSTRY_CROSSWALK_SQL,
+    "payload_status_check": PAYLOAD_STATUS_CHECK_SQL,
+    "series_payload_scan": SERIES_PAYLOAD_SCAN_SQL,
+    "record_payload_scan": RECORD_PAYLOAD_SCAN_SQL,
+    "compensation_multiplier": COMPENSATION_MULTIPLIER_SQL,
+    "use_table_ratios": USE_TABLE_RATIOS_SQL,
+    "input_cost_ratios": INPUT_COST_RATIOS_SQL,
+    "labor_cost_factors": LABOR_COST_FACTORS_SQL,
+    "cost_aggregate_method": COST_AGGREGATE_METHOD_SQL,
+    "cost_sector_method": COST_SECTOR_METHOD_SQL,
+    "compare_cost_methods": COMPARE_COST_METHODS_SQL,
+}
+
 __all__ = [
-    "CURRENT_ROWS_SQL", "FILE_SET_SCAN_SQL", "INDUSTRY_CROSSWALK_SQL",
-    "LEGACY_CROSSWALK_TABLE_SQL", "PAYLOAD_STATUS_CHECK_SQL", "SHEET_RANGE_TABLE_SQL",
-    "WAGE_OBSERVATIONS_SQL", "OCCUPATION_CODE_SET_SQL", "WAGE_PANEL_SQL",
+    "BY_QUERY", "CURRENT_ROWS_SQL", "COMPARE_COST_METHODS_SQL", "COMPENSATION_MULTIPLIER_SQL",
+    "COST_AGGREGATE_METHOD_SQL", "COST_SECTOR_METHOD_SQL", "FILE_SET_SCAN_SQL", "INDUSTRY_CROSSWALK_SQL",
+    "INPUT_COST_RATIOS_SQL", "LABOR_COST_FACTORS_SQL", "LEGACY_CROSSWALK_TABLE_SQL", "OCCUPATION_CODE_SET_SQL",
+    "PAYLOAD_STATUS_CHECK_SQL", "RECORD_PAYLOAD_SCAN_SQL", "SERIES_PAYLOAD_SCAN_SQL", "SHEET_RANGE_TABLE_SQL",
+    "USE_TABLE_RATIOS_SQL", "WAGE_OBSERVATIONS_SQL", "WAGE_PANEL_SQL",
 ]

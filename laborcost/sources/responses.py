@@ -163,3 +163,44 @@ SELECT source, request, count(*) AS n_responses,
        bool_or(status = 200) AS ok
 FROM api_responses GROUP BY source, request
 """
+
+
+CHOSEN_RESPONSES_SQL = """
+SELECT arg_max(response_id, (fetched_at, response_id)) AS response_id
+FROM api_responses WHERE status = 200 GROUP BY source, request
+"""
+
+_SERIES_JSON = ('[{"seriesID": "VARCHAR", "data": '
+                '[{"year": "VARCHAR", "period": "VARCHAR", "value": "VARCHAR"}]}]')
+
+SERIES_PAYLOAD_SCAN_SQL = """
+WITH s AS (
+  SELECT response_id, unnest(from_json(json_extract(body, '$.Results.series'), '""" + _SERIES_JSON + """')) AS s
+  FROM api_responses WHERE source = 'series' AND status = 200
+), d AS (
+  SELECT response_id, s.seriesID AS series_id, unnest(s.data) AS d FROM s
+)
+SELECT response_id, series_id, CAST(d.year AS INTEGER) AS year, d.period AS period, d.value AS value FROM d
+"""
+
+_RECORD_JSON = ('[{"Year": "VARCHAR", "RowDescr": "VARCHAR", "ColCode": "VARCHAR", "Industry": "VARCHAR", '
+                '"IndustrYDescription": "VARCHAR", "DataValue": "VARCHAR"}]')
+
+RECORD_PAYLOAD_SCAN_SQL = """
+WITH r AS (
+  SELECT response_id, source, json_extract(body, '$.BEAAPI.Results') AS res
+  FROM api_responses WHERE source IN ('use_table', 'accounts') AND status = 200
+), d AS (
+  SELECT response_id, source,
+         CASE WHEN json_type(res) = 'ARRAY' THEN json_extract(res, '$[0].Data')
+              ELSE json_extract(res, '$.Data') END AS data
+  FROM r
+), e AS (
+  SELECT response_id, source, unnest(from_json(data, '""" + _RECORD_JSON + """')) AS x FROM d
+)
+SELECT response_id, source, CAST(x.Year AS INTEGER) AS year,
+       CASE WHEN source = 'use_table' THEN x.RowDescr ELSE x.IndustrYDescription END AS label,
+       CASE WHEN source = 'use_table' THEN x.ColCode ELSE x.Industry END AS industry,
+       x.DataValue AS data_value
+FROM e
+"""

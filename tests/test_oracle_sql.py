@@ -7,18 +7,9 @@ import pytest
 from conftest import duck
 from helpers import assert_same_rows, duck_rows, spark_rows
 from laborcost.plans import queries as q
-from laborcost.plans import sql
+from laborcost.plans.sql import BY_QUERY
 
-CASES = [
-    ("file_set_scan", sql.FILE_SET_SCAN_SQL),
-    ("wage_observations", sql.WAGE_OBSERVATIONS_SQL),
-    ("sheet_range_table", sql.SHEET_RANGE_TABLE_SQL),
-    ("legacy_crosswalk_table", sql.LEGACY_CROSSWALK_TABLE_SQL),
-    ("industry_crosswalk", sql.INDUSTRY_CROSSWALK_SQL),
-    ("payload_status_check", sql.PAYLOAD_STATUS_CHECK_SQL),
-    ("occupation_code_set", sql.OCCUPATION_CODE_SET_SQL),
-    ("wage_panel", sql.WAGE_PANEL_SQL),
-]
+CASES = sorted(BY_QUERY.items())
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
