@@ -67,7 +67,12 @@ def latest_deliveries(wage_rows: DataFrame, selected_only: bool = True) -> DataF
 
 def current_survey_rows(wage_rows: DataFrame) -> DataFrame:
     """Rows of selected paths from their latest delivery, first worksheet only,
-    with the file's survey ``year`` added."""
+    with the file's survey ``year`` added.
+
+    The path rules are applied to the rows first, ahead of the join: checks
+    that later steps push down into this scan (a fractional cell fails the
+    job) then only see rows of selected files.
+    """
     latest = latest_deliveries(wage_rows)
     return (wage_rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1))
             .join(latest, ["path", "ingested_at"], "inner"))
