@@ -1,0 +1,28 @@
+"""Joins to small derived tables, broadcast only after their size is checked.
+
+Tables such as each file's latest delivery or the occupation code sets are
+small next to the survey rows, but the optimizer cannot know it before they
+are computed, and a sort-merge join would shuffle every survey row by the join
+key (where one file or code may hold a large share). ``sized`` computes the
+small side once, writes it to the session's checkpoint folder (so the plan is
+cut and survives lost executors), counts it, and marks it for broadcast only
+when the count is within a bound; a larger table is joined normally, with
+adaptive execution splitting skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a narrow derived table may have to be broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def sized(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``small`` materialised, with a broadcast hint when it has at most ``max_rows`` rows."""
+    sc = small.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        small = small.checkpoint(eager=True)
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.functions import parse_suppressed_number, ratio, require
+from laborcost.operators.joins import sized
 from laborcost.schemas import PUBLIC_ADMINISTRATION
 from laborcost.sources.sheets import hybrid_crosswalk, legacy_crosswalk
 from laborcost.sources.survey_files import current_survey_rows
@@ -86,7 +87,7 @@ def wage_panel_detail(wage_rows: DataFrame, cells: DataFrame, by_area: bool = Fa
     removed: the code filter is row-level, so it commutes with ``distinct`` and
     cuts the shuffled volume to the target occupations.
     """
-    codes = code_set_from_cells(cells)
+    codes = sized(code_set_from_cells(cells))
     wanted = codes.select("occ_code").distinct()
     rows = (current_survey_rows(wage_rows).where(whole_cells())
             .join(wanted, "occ_code", "left_semi"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborcost.operators.joins import sized
+
 _FOLDER = r"^oesm([0-9]{2})in4$"
 
 
@@ -57,8 +59,8 @@ def file_set_scan(wage_rows: DataFrame) -> DataFrame:
 def latest_deliveries(wage_rows: DataFrame, selected_only: bool = True) -> DataFrame:
     """``(path, ingested_at, year)`` of each path's latest delivery.
 
-    One row per path: small next to the rows it filters, so the following
-    semi-join is planned as a broadcast by adaptive execution when it fits.
+    One row per path: small next to the rows it filters, so the join that
+    follows broadcasts it once its size is checked.
     """
     rows = wage_rows.where(is_survey_file(F.col("path"))) if selected_only else wage_rows
     return (rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
@@ -73,7 +75,7 @@ def current_survey_rows(wage_rows: DataFrame) -> DataFrame:
     that later steps push down into this scan (a fractional cell fails the
     job) then only see rows of selected files.
     """
-    latest = latest_deliveries(wage_rows)
+    latest = sized(latest_deliveries(wage_rows))
     return (wage_rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1))
             .join(latest, ["path", "ingested_at"], "inner"))
 
