@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from laborcost import schemas
 from laborcost.operators import wages
+from laborcost.operators.joins import sized
 from laborcost.sources.survey_files import is_survey_file, survey_year
 from laborcost.streaming.versioned import VersionedTable, replace_keys
 
@@ -41,7 +42,9 @@ def merge_deliveries(state: DataFrame, batch: DataFrame) -> DataFrame:
     touched = batch.select("path").distinct()
     candidates = state.join(touched, "path", "left_semi").unionByName(batch)
     latest = candidates.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
-    kept = candidates.join(latest, ["path", "ingested_at"], "left_semi").dropDuplicates(ROW_KEYS)
+    # Rows equal in path, delivery, sheet and row are copies, so removing exact
+    # repeats leaves one row per path, sheet and row.
+    kept = candidates.join(latest, ["path", "ingested_at"], "left_semi").distinct()
     return replace_keys(state, kept, touched, ["path"])
 
 
@@ -62,17 +65,24 @@ def run_available(stream: DataFrame, handler, checkpoint: str):
     return query
 
 
+# Buckets of the latest-delivery table, by path: a micro-batch rewrites only
+# the buckets holding the paths it delivers.
+PATH_BUCKETS = 64
+
+
 class DeliveryIngest:
     """Keeps the latest-delivery table of the worksheet rows under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.rows = VersionedTable(spark, f"{folder}/latest_rows", schemas.WAGE_ROWS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = PATH_BUCKETS):
+        self.rows = VersionedTable(spark, f"{folder}/latest_rows", schemas.WAGE_ROWS, ["path"], buckets)
 
     def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Commits the merged table; returns (previous version, new version)."""
-        previous = self.rows.read(before=batch_id)
-        merged = self.rows.commit(merge_deliveries(previous, batch), batch_id)
-        return previous, merged
+        """Commits the merged buckets of the batch's paths; returns their rows
+        (previous version, new version)."""
+        touched = self.rows.touched(batch)
+        previous = self.rows.read(before=batch_id, buckets=touched)
+        self.rows.commit(merge_deliveries(previous, batch), batch_id, touched)
+        return previous, self.rows.read(before=batch_id + 1, buckets=touched)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)
@@ -90,25 +100,28 @@ def _panel_keys(rows: DataFrame) -> DataFrame:
 class IncrementalWagePanel:
     """Keeps the wage panel current as deliveries stream in. Only the
     (year, sector) groups that a micro-batch's paths touch are recomputed, from
-    the latest-delivery table, and merged into the panel; groups left without
-    observations are deleted."""
+    the latest-delivery table, and merged into the panel buckets that hold
+    them; groups left without observations are deleted. The recomputation
+    reads the latest-delivery rows of the affected years and sectors only."""
 
-    def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, cells: DataFrame, buckets: int = 16):
         self.ingest = DeliveryIngest(spark, folder)
-        self.panel = VersionedTable(spark, f"{folder}/wage_panel", PANEL)
+        self.panel = VersionedTable(spark, f"{folder}/wage_panel", PANEL, ["year", "naics"], buckets)
         self.cells = cells
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("path").distinct()
         previous, merged = self.ingest.merge(batch, batch_id)
-        affected = _panel_keys(previous.join(touched, "path", "left_semi")).unionByName(
-            _panel_keys(merged.join(touched, "path", "left_semi"))).distinct()
-        rows = (merged.withColumn("_year", survey_year(F.col("path")))
+        affected = sized(_panel_keys(previous.join(touched, "path", "left_semi"))
+                         .unionByName(_panel_keys(merged.join(touched, "path", "left_semi"))).distinct())
+        everything = self.ingest.rows.read(before=batch_id + 1)
+        rows = (everything.withColumn("_year", survey_year(F.col("path")))
                 .join(affected.withColumnRenamed("year", "_year"), ["_year", "naics"], "left_semi")
                 .drop("_year"))
         recomputed = wages.wage_panel(rows, self.cells)
-        old = self.panel.read(before=batch_id)
-        self.panel.commit(replace_keys(old, recomputed, affected, ["year", "naics"]), batch_id)
+        buckets = self.panel.touched(affected)
+        old = self.panel.read(before=batch_id, buckets=buckets)
+        self.panel.commit(replace_keys(old, recomputed, affected, ["year", "naics"]), batch_id, buckets)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)
@@ -147,17 +160,19 @@ class RevisionEvents:
     row fingerprints of all deliveries are appended per micro-batch, and the
     events of the batch's paths are recomputed and merged by path."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.prints = VersionedTable(spark, f"{folder}/fingerprints", FINGERPRINTS)
-        self.events = VersionedTable(spark, f"{folder}/revision_events", EVENTS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = PATH_BUCKETS):
+        self.prints = VersionedTable(spark, f"{folder}/fingerprints", FINGERPRINTS, ["path"], buckets)
+        self.events = VersionedTable(spark, f"{folder}/revision_events", EVENTS, ["path"], buckets)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("path").distinct()
-        old = self.prints.read(before=batch_id)
-        prints = self.prints.commit(old.unionByName(row_fingerprints(batch)).distinct(), batch_id)
-        fresh = revision_events(prints.join(touched, "path", "left_semi"))
-        events = self.events.read(before=batch_id)
-        self.events.commit(replace_keys(events, fresh, touched, ["path"]), batch_id)
+        touched_paths = batch.select("path").distinct()
+        buckets = self.prints.touched(batch)
+        old = self.prints.read(before=batch_id, buckets=buckets)
+        self.prints.commit(old.unionByName(row_fingerprints(batch)).distinct(), batch_id, buckets)
+        prints = self.prints.read(before=batch_id + 1, buckets=buckets)
+        fresh = revision_events(prints.join(touched_paths, "path", "left_semi"))
+        events = self.events.read(before=batch_id, buckets=buckets)
+        self.events.commit(replace_keys(events, fresh, touched_paths, ["path"]), batch_id, buckets)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)

@@ -57,11 +57,16 @@ class LatestResponses:
     """The latest successful response of every request, bodies included."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table_ = VersionedTable(spark, f"{folder}/latest_responses", schemas.API_RESPONSES)
+        self.table_ = VersionedTable(spark, f"{folder}/latest_responses", schemas.API_RESPONSES,
+                                     REQUEST_KEYS, 16)
 
     def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        merged, changed = merge_latest(self.table_.read(before=batch_id), batch)
-        return self.table_.commit(merged, batch_id), changed
+        """Commits the buckets of the batch's requests; returns (all chosen
+        responses, requests whose chosen response changed)."""
+        buckets = self.table_.touched(batch.where(F.col("status") == 200))
+        merged, changed = merge_latest(self.table_.read(before=batch_id, buckets=buckets), batch)
+        self.table_.commit(merged, batch_id, buckets)
+        return self.table_.read(before=batch_id + 1), changed
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)

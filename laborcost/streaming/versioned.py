@@ -1,61 +1,92 @@
-"""Tables merged by micro-batches, stored as immutable versions.
+"""Tables merged by micro-batches, stored as immutable, bucketed versions.
 
-Every commit writes the merged table to a new folder and then a one-row marker
-``(batch_id, folder)``. Readers take the newest marker, so a half-written
-version is never seen. A micro-batch replayed after a stop starts again from
-the newest version committed *before* its batch id, so replays give the same
-table: no row is lost or doubled. Nothing is deleted; superseded versions stay
-until the owner removes them.
+Rows are spread over a fixed number of buckets by a hash of the merge key. A
+commit writes only the buckets its micro-batch touches, to a new folder, then
+a marker file with one ``(batch_id, bucket, folder)`` row per written bucket.
+The current table is, for every bucket, the folder of its newest marker, so
+a half-written version is never read and untouched buckets are never
+rewritten. A micro-batch replayed after a stop starts again from the markers
+committed *before* its batch id, so replays give the same table: no row is
+lost or doubled. Nothing is deleted; superseded folders stay until their
+owner removes them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("folder", T.StringType())])
+_MARKER = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
+])
+_BUCKET = "_bucket"
+_PAD = "_pad"
 
 
 class VersionedTable:
-    """A table under ``folder`` whose versions are committed by batch id."""
+    """A table under ``folder``, bucketed by ``key`` into ``buckets`` buckets,
+    whose buckets are committed by micro-batch id."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType,
+                 key: list[str] | None = None, buckets: int = 1):
         self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+        self.key, self.buckets = key or [], buckets if key else 1
 
-    def _markers(self) -> DataFrame | None:
+    def bucket_of(self) -> Column:
+        """Bucket number of a row, from its merge key."""
+        if not self.key:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Buckets that ``rows`` fall in (at most ``buckets`` values)."""
+        return sorted(r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect())
+
+    def _folders(self, before: int | None, buckets: list[int] | None) -> list[str]:
         try:
-            return self.spark.read.schema(_MARKER).json(f"{self.folder}/_commits/*")
+            markers = self.spark.read.schema(_MARKER).json(f"{self.folder}/_commits/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+                return []
             raise
-
-    def version(self, before: int | None = None) -> str | None:
-        """Folder of the newest version committed by a batch id below ``before``."""
-        markers = self._markers()
-        if markers is None:
-            return None
         if before is not None:
             markers = markers.where(F.col("batch_id") < before)
-        top = markers.orderBy(F.col("batch_id").desc(), F.col("folder").desc()).limit(1).collect()
-        return top[0]["folder"] if top else None
+        if buckets is not None:
+            markers = markers.where(F.col("bucket").isin(buckets))
+        newest = markers.groupBy("bucket").agg(F.max_by("folder", F.struct("batch_id", "folder")).alias("f"))
+        return sorted(r["f"] for r in newest.collect() if r["f"])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        folder = self.version(before)
-        if folder is None:
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The table as committed before ``before`` (all commits when None),
+        limited to ``buckets`` when given."""
+        folders = self._folders(before, buckets)
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        stored = T.StructType(self.schema.fields + [T.StructField(_PAD, T.BooleanType())])
+        return (self.spark.read.schema(stored).parquet(*folders)
+                .where(F.col(_PAD).isNull()).drop(_PAD))
 
-    def commit(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Writes ``df`` as the version of ``batch_id`` and returns it read back."""
-        folder = f"{self.folder}/v{batch_id:012d}-{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.parquet(folder)
-        marker = self.spark.createDataFrame([(batch_id, folder)], _MARKER)
+    def commit(self, df: DataFrame, batch_id: int, buckets: list[int] | None = None) -> None:
+        """Writes ``df`` as the new content of ``buckets`` (all buckets when None);
+        a listed bucket without rows becomes empty. Every listed bucket also gets
+        one pad row (dropped on read), so each bucket's folder exists. Rows are
+        shuffled by bucket first, so each bucket is written by one task."""
+        version = f"{self.folder}/v{batch_id:012d}-{uuid.uuid4().hex}"
+        listed = list(range(self.buckets)) if buckets is None else buckets
+        data = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                         self.bucket_of().alias(_BUCKET), F.lit(None).cast("boolean").alias(_PAD))
+        pads = self.spark.createDataFrame([(b,) for b in listed], f"{_BUCKET} INT").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.col(_BUCKET), F.lit(True).alias(_PAD))
+        (data.unionByName(pads).repartition(_BUCKET)
+         .write.partitionBy(_BUCKET).parquet(version))
+        rows = [(batch_id, b, f"{version}/{_BUCKET}={b}") for b in listed]
+        marker = self.spark.createDataFrame(rows, _MARKER)
         marker.coalesce(1).write.json(f"{self.folder}/_commits/{batch_id:012d}-{uuid.uuid4().hex}")
-        return self.spark.read.schema(self.schema).parquet(folder)
 
 
 def replace_keys(old: DataFrame, new_rows: DataFrame, affected: DataFrame, keys: list[str]) -> DataFrame:
