@@ -14,7 +14,14 @@ from laborcost import schemas
 from laborcost.functions import ratio, strip_space
 from laborcost.operators import costs, factors, wages
 from laborcost.sources import sheets
-from laborcost.sources.survey_files import current_survey_rows, file_set_scan
+from laborcost.operators.factors import (
+    CHOSEN_RECORDS_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
+)
+from laborcost.operators.wages import (
+    CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, PARSE_CELL_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_DETAIL_SQL,
+)
+from laborcost.sources.responses import CHOSEN_RESPONSES_SQL, SERIES_PAYLOAD_SCAN_SQL
+from laborcost.sources.survey_files import FILE_SET_SCAN_SQL, current_survey_rows, file_set_scan
 
 COPY_KEYS = ["path", "ingested_at", "sheet_idx", "row"]
 
@@ -337,3 +344,103 @@ def validate_workbook_layout(cells: DataFrame) -> DataFrame:
                     F.coalesce("n_industries", zero_i).alias("n_industries"),
                     F.coalesce("same_industries", F.lit(True)).alias("same_industries"),
                     F.coalesce("withheld", zero_l).alias("withheld")))
+
+
+DELIVERY_REPORT_SQL = """
+WITH c AS (
+  SELECT path, ingested_at, sheet_idx, row, count(*) AS n FROM wage_rows GROUP BY ALL
+), d AS (
+  SELECT path, ingested_at, sum(n) AS rows, sum(n - 1) AS repeats FROM c GROUP BY ALL
+), f AS (""" + FILE_SET_SCAN_SQL + """)
+SELECT d.path, f.selected, CAST(count(*) AS INTEGER) AS deliveries, min(d.ingested_at) AS first_at,
+       max(d.ingested_at) AS last_at, CAST(arg_max(d.rows, d.ingested_at) AS BIGINT) AS latest_rows,
+       CAST(sum(d.repeats) AS BIGINT) AS repeats
+FROM d JOIN f USING (path) GROUP BY d.path, f.selected
+"""
+
+_PARSED_CURRENT_SQL = """
+SELECT c.*, """ + PARSE_CELL_SQL.format(c="c.tot_emp") + """ AS emp, """ + PARSE_CELL_SQL.format(c="c.a_mean") + """ AS wage
+FROM (""" + CURRENT_ROWS_SQL + """) c WHERE c.naics IS DISTINCT FROM '99'
+"""
+
+REPEATED_OBSERVATION_COUNTS_SQL = """
+WITH p AS (""" + _PARSED_CURRENT_SQL + """),
+n AS (SELECT year, count(*) AS n_rows FROM p GROUP BY year),
+o AS (SELECT year, count(*) AS n_obs FROM (SELECT DISTINCT area, year, occ_code, occ_title, naics, emp, wage FROM p)
+      GROUP BY year)
+SELECT year, n_rows, coalesce(n_obs, 0) AS n_obs, n_rows - coalesce(n_obs, 0) AS removed
+FROM n LEFT JOIN o USING (year)
+"""
+
+SUPPRESSION_RATES_SQL = """
+SELECT year, naics, count(*) AS n_rows, count(*) FILTER (WHERE emp IS NULL) AS emp_null,
+       count(*) FILTER (WHERE wage IS NULL) AS wage_null,
+       count(*) FILTER (WHERE emp IS NOT NULL AND wage IS NOT NULL) AS complete
+FROM (""" + _PARSED_CURRENT_SQL + """) WHERE o_group = 'detailed' GROUP BY year, naics
+"""
+
+GLOBAL_WEIGHTED_MEAN_SQL = """
+SELECT occ_code, count(*) AS n_rows,
+       CASE WHEN count(tot_emp) = count(*) AND count(a_mean) = count(*) THEN CAST(sum(tot_emp) AS BIGINT) END
+         AS tot_emp,
+       CASE WHEN count(tot_emp) = count(*) AND count(a_mean) = count(*)
+            THEN CAST(sum(tot_emp * a_mean) AS DOUBLE) / nullif(sum(tot_emp), 0) END AS mean_wage
+FROM (""" + WAGE_OBSERVATIONS_SQL + """) GROUP BY occ_code
+"""
+
+ANNUAL_MEAN_WAGE_SQL = """
+SELECT target, year, CAST(sum(tot_emp) AS BIGINT) AS tot_emp,
+       CASE WHEN count(a_mean) = count(*) THEN CAST(sum(payroll) AS DOUBLE) / nullif(sum(tot_emp), 0) END
+         AS mean_wage
+FROM (""" + WAGE_PANEL_DETAIL_SQL + """) GROUP BY target, year
+"""
+
+INDUSTRY_CODE_COLLISIONS_SQL = """
+WITH k AS (
+  SELECT regexp_extract(Key, '[0-9]+-?[0-9]+') AS naics, Key AS key, ordinal FROM industry_labels
+)
+SELECT naics, arg_min(key, ordinal) AS winner,
+       list(key ORDER BY ordinal)[2:] AS losers, CAST(count(*) AS INTEGER) AS n_keys
+FROM k WHERE naics <> '' GROUP BY naics HAVING count(*) >= 2
+"""
+
+SHARED_CODES_ACROSS_TARGETS_SQL = """
+SELECT occ_code, CAST(count(*) AS INTEGER) AS n_targets, list(target ORDER BY target) AS targets
+FROM (""" + OCCUPATION_CODE_SET_SQL + """) GROUP BY occ_code HAVING count(*) >= 2
+"""
+
+SERIES_ANNUAL_MEANS_SQL = """
+WITH obs AS (
+  SELECT s.* FROM (""" + SERIES_PAYLOAD_SCAN_SQL + """) s SEMI JOIN (""" + CHOSEN_RESPONSES_SQL + """) c
+  USING (response_id)
+)
+SELECT series_id, year, count(*) AS n_obs, count(*) FILTER (WHERE TRY_CAST(value AS DOUBLE) IS NULL) AS n_bad,
+       avg(TRY_CAST(value AS DOUBLE)) AS mean_value
+FROM obs GROUP BY series_id, year
+"""
+
+NEGATIVE_TAX_ROWS_SQL = """
+WITH f AS (
+  SELECT year, industry AS naics, label, CAST(data_value AS DOUBLE) AS v
+  FROM (""" + CHOSEN_RECORDS_SQL + """) WHERE source = 'accounts' AND label IN ('Compensation of employees',
+    'Energy inputs', 'Gross operating surplus', 'Intermediate inputs', 'Materials inputs',
+    'Purchased-services inputs', 'Taxes on production and imports less subsidies', 'Value added')
+), p AS (
+  SELECT year, naics, bool_or(v IS NULL) AS has_null,
+         CASE WHEN count(*) FILTER (WHERE label = 'Taxes on production and imports less subsidies') = 0 THEN 0.0
+              ELSE max(v) FILTER (WHERE label = 'Taxes on production and imports less subsidies') END AS taxes
+  FROM f GROUP BY year, naics
+)
+SELECT year, naics, taxes FROM p WHERE NOT has_null AND taxes < 0
+"""
+
+UNMATCHED_SECTORS_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+lf AS (SELECT DISTINCT year, naics FROM (""" + LABOR_COST_FACTORS_SQL + """)
+       WHERE path = 'va/current/components_of_value_added.xlsx'),
+ir AS (SELECT DISTINCT year, naics FROM (""" + INPUT_COST_RATIOS_SQL + """))
+SELECT p.target, p.year, p.naics,
+       CASE WHEN lf.naics IS NULL THEN 'no_labor_factor' ELSE 'no_input_ratios' END AS reason, p.tot_emp
+FROM panel p LEFT JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
+WHERE lf.naics IS NULL OR ir.naics IS NULL
+"""

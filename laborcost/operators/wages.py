@@ -147,7 +147,7 @@ WITH latest AS (
 SELECT w.*, sel.year FROM wage_rows w JOIN sel USING (path, ingested_at) WHERE w.sheet_idx = 1
 """
 
-_PARSE_CELL = """CASE WHEN {c}.number IS NOT NULL THEN
+PARSE_CELL_SQL = """CASE WHEN {c}.number IS NOT NULL THEN
          CASE WHEN {c}.number = floor({c}.number) THEN CAST({c}.number AS BIGINT)
               ELSE error('fractional') END
        WHEN regexp_full_match({c}.text, '[0-9]{{2,}}') THEN TRY_CAST({c}.text AS BIGINT) END"""
@@ -155,8 +155,8 @@ _PARSE_CELL = """CASE WHEN {c}.number IS NOT NULL THEN
 WAGE_OBSERVATIONS_SQL = f"""
 WITH cur AS ({CURRENT_ROWS_SQL})
 SELECT DISTINCT area, year, occ_code, occ_title, naics,
-       {_PARSE_CELL.format(c='tot_emp')} AS tot_emp,
-       {_PARSE_CELL.format(c='a_mean')} AS a_mean
+       {PARSE_CELL_SQL.format(c='tot_emp')} AS tot_emp,
+       {PARSE_CELL_SQL.format(c='a_mean')} AS a_mean
 FROM cur WHERE naics IS DISTINCT FROM '99'
 """
 

@@ -12,6 +12,11 @@ from laborcost.operators.factors import (
 from laborcost.operators.wages import (
     CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_SQL,
 )
+from laborcost.operators.reports import (
+    ANNUAL_MEAN_WAGE_SQL, DELIVERY_REPORT_SQL, GLOBAL_WEIGHTED_MEAN_SQL, INDUSTRY_CODE_COLLISIONS_SQL,
+    NEGATIVE_TAX_ROWS_SQL, REPEATED_OBSERVATION_COUNTS_SQL, SERIES_ANNUAL_MEANS_SQL,
+    SHARED_CODES_ACROSS_TARGETS_SQL, SUPPRESSION_RATES_SQL, UNMATCHED_SECTORS_SQL,
+)
 from laborcost.sources.responses import (
     PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
 )
@@ -37,6 +42,16 @@ BY_QUERY = {
     "cost_aggregate_method": COST_AGGREGATE_METHOD_SQL,
     "cost_sector_method": COST_SECTOR_METHOD_SQL,
     "compare_cost_methods": COMPARE_COST_METHODS_SQL,
+    "delivery_report": DELIVERY_REPORT_SQL,
+    "repeated_observation_counts": REPEATED_OBSERVATION_COUNTS_SQL,
+    "suppression_rates": SUPPRESSION_RATES_SQL,
+    "global_weighted_mean": GLOBAL_WEIGHTED_MEAN_SQL,
+    "annual_mean_wage": ANNUAL_MEAN_WAGE_SQL,
+    "industry_code_collisions": INDUSTRY_CODE_COLLISIONS_SQL,
+    "shared_codes_across_targets": SHARED_CODES_ACROSS_TARGETS_SQL,
+    "series_annual_means": SERIES_ANNUAL_MEANS_SQL,
+    "negative_tax_rows": NEGATIVE_TAX_ROWS_SQL,
+    "unmatched_sectors": UNMATCHED_SECTORS_SQL,
 }
 
 __all__ = [
@@ -44,5 +59,8 @@ __all__ = [
     "COST_AGGREGATE_METHOD_SQL", "COST_SECTOR_METHOD_SQL", "FILE_SET_SCAN_SQL", "INDUSTRY_CROSSWALK_SQL",
     "INPUT_COST_RATIOS_SQL", "LABOR_COST_FACTORS_SQL", "LEGACY_CROSSWALK_TABLE_SQL", "OCCUPATION_CODE_SET_SQL",
     "PAYLOAD_STATUS_CHECK_SQL", "RECORD_PAYLOAD_SCAN_SQL", "SERIES_PAYLOAD_SCAN_SQL", "SHEET_RANGE_TABLE_SQL",
-    "USE_TABLE_RATIOS_SQL", "WAGE_OBSERVATIONS_SQL", "WAGE_PANEL_SQL",
+    "USE_TABLE_RATIOS_SQL", "WAGE_OBSERVATIONS_SQL", "WAGE_PANEL_SQL", "ANNUAL_MEAN_WAGE_SQL",
+    "DELIVERY_REPORT_SQL", "GLOBAL_WEIGHTED_MEAN_SQL", "INDUSTRY_CODE_COLLISIONS_SQL", "NEGATIVE_TAX_ROWS_SQL",
+    "REPEATED_OBSERVATION_COUNTS_SQL", "SERIES_ANNUAL_MEANS_SQL", "SHARED_CODES_ACROSS_TARGETS_SQL",
+    "SUPPRESSION_RATES_SQL", "UNMATCHED_SECTORS_SQL",
 ]
