@@ -167,3 +167,19 @@ COMPARE_COST_METHODS_SQL = """
 SELECT target, year, CAST(round_even(car, 0) AS BIGINT) AS car, CAST(round_even(jbsc, 0) AS BIGINT) AS jbsc
 FROM (""" + COST_AGGREGATE_METHOD_SQL + """) JOIN (""" + COST_SECTOR_METHOD_SQL + """) USING (target, year)
 """
+
+COST_YEAR_OVER_YEAR_SQL = """
+WITH a AS (""" + COST_AGGREGATE_METHOD_SQL + """),
+l AS (
+  SELECT target, year, car, lag(year) OVER w AS prev_year, lag(car) OVER w AS prev_car
+  FROM a WINDOW w AS (PARTITION BY target ORDER BY year)
+)
+SELECT target, year, car, prev_year, car / nullif(prev_car, 0) - 1 AS change FROM l
+"""
+
+OCCUPATION_COST_RANKING_SQL = """
+SELECT year, CAST(rank AS INTEGER) AS rank, target, car FROM (
+  SELECT year, target, car, row_number() OVER (PARTITION BY year ORDER BY car DESC, target ASC) AS rank
+  FROM (""" + COST_AGGREGATE_METHOD_SQL + """) WHERE car IS NOT NULL
+) WHERE rank <= 10
+"""

@@ -444,3 +444,56 @@ SELECT p.target, p.year, p.naics,
 FROM panel p LEFT JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
 WHERE lf.naics IS NULL OR ir.naics IS NULL
 """
+
+USE_RATIOS_ALL_INDUSTRIES_SQL = """
+WITH f AS (
+  SELECT industry, year, label, CAST(data_value AS BIGINT) AS v FROM (""" + CHOSEN_RECORDS_SQL + """)
+  WHERE source = 'use_table' AND label IN ('Total Intermediate', 'Compensation of employees',
+    'Gross operating surplus', 'Other taxes on production')
+), p AS (
+  SELECT industry, year,
+         max(v) FILTER (WHERE label = 'Total Intermediate') AS ti,
+         max(v) FILTER (WHERE label = 'Compensation of employees') AS coe,
+         max(v) FILTER (WHERE label = 'Gross operating surplus') AS gos,
+         max(v) FILTER (WHERE label = 'Other taxes on production') AS top
+  FROM f GROUP BY industry, year
+)
+SELECT industry, year, CAST(ti AS DOUBLE) / nullif(coe, 0) AS ti_coe, CAST(gos AS DOUBLE) / nullif(coe, 0) AS gos_coe,
+       CAST(top AS DOUBLE) / nullif(coe, 0) AS top_coe
+FROM p
+"""
+
+SERIES_YEAR_COVERAGE_SQL = """
+WITH obs AS (
+  SELECT s.* FROM (""" + SERIES_PAYLOAD_SCAN_SQL + """) s SEMI JOIN (""" + CHOSEN_RESPONSES_SQL + """) c
+  USING (response_id)
+  WHERE regexp_full_match(series_id, 'CMU20[0-9].{10}D')
+)
+SELECT substr(series_id, 7, 10) AS "group", year,
+       count(*) FILTER (WHERE substr(series_id, 6, 1) = '2') AS wage_obs,
+       count(*) FILTER (WHERE substr(series_id, 6, 1) = '3') AS benefit_obs,
+       count(*) FILTER (WHERE substr(series_id, 6, 1) = '2') > 0
+         AND count(*) FILTER (WHERE substr(series_id, 6, 1) = '3') > 0 AS complete
+FROM obs GROUP BY ALL
+"""
+
+SECTOR_HEADCOUNT_SHARES_SQL = """
+SELECT target, year, naics,
+       CAST(tot_emp AS DOUBLE) / nullif(sum(tot_emp) OVER (PARTITION BY target, year), 0) AS share
+FROM (""" + WAGE_PANEL_DETAIL_SQL + """)
+"""
+
+CODE_SET_COVERAGE_SQL = """
+WITH obs AS (""" + WAGE_OBSERVATIONS_SQL + """),
+codes AS (""" + OCCUPATION_CODE_SET_SQL + """),
+n AS (SELECT target, count(*) AS n_codes FROM codes GROUP BY target),
+y AS (SELECT DISTINCT year FROM obs),
+h AS (
+  SELECT c.target, o.year, count(DISTINCT o.occ_code) AS codes_found, count(*) AS n_obs,
+         CAST(sum(o.tot_emp) AS BIGINT) AS tot_emp
+  FROM obs o JOIN codes c USING (occ_code) GROUP BY c.target, o.year
+)
+SELECT n.target, y.year, n.n_codes, coalesce(h.codes_found, 0) AS codes_found, coalesce(h.n_obs, 0) AS n_obs,
+       coalesce(h.tot_emp, 0) AS tot_emp
+FROM n CROSS JOIN y LEFT JOIN h ON h.target = n.target AND h.year = y.year
+"""

@@ -3,7 +3,8 @@ registered as views under their own names. Each statement is defined beside
 its query's code; this module gathers them for tests."""
 
 from laborcost.operators.costs import (
-    COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL,
+    COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL, COST_YEAR_OVER_YEAR_SQL,
+    OCCUPATION_COST_RANKING_SQL,
 )
 from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
@@ -16,6 +17,7 @@ from laborcost.operators.reports import (
     ANNUAL_MEAN_WAGE_SQL, DELIVERY_REPORT_SQL, GLOBAL_WEIGHTED_MEAN_SQL, INDUSTRY_CODE_COLLISIONS_SQL,
     NEGATIVE_TAX_ROWS_SQL, REPEATED_OBSERVATION_COUNTS_SQL, SERIES_ANNUAL_MEANS_SQL,
     SHARED_CODES_ACROSS_TARGETS_SQL, SUPPRESSION_RATES_SQL, UNMATCHED_SECTORS_SQL,
+    CODE_SET_COVERAGE_SQL, SECTOR_HEADCOUNT_SHARES_SQL, SERIES_YEAR_COVERAGE_SQL, USE_RATIOS_ALL_INDUSTRIES_SQL,
 )
 from laborcost.sources.responses import (
     PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
@@ -52,6 +54,26 @@ BY_QUERY = {
     "series_annual_means": SERIES_ANNUAL_MEANS_SQL,
     "negative_tax_rows": NEGATIVE_TAX_ROWS_SQL,
     "unmatched_sectors": UNMATCHED_SECTORS_SQL,
+    "use_ratios_all_industries": USE_RATIOS_ALL_INDUSTRIES_SQL,
+    "series_year_coverage": SERIES_YEAR_COVERAGE_SQL,
+    "sector_headcount_shares": SECTOR_HEADCOUNT_SHARES_SQL,
+    "code_set_coverage": CODE_SET_COVERAGE_SQL,
+    "cost_year_over_year": COST_YEAR_OVER_YEAR_SQL,
+    "occupation_cost_ranking": OCCUPATION_COST_RANKING_SQL,
+}
+
+# Whole jobs, round trips and streamed tables end equal to the table they build.
+BUILT_TABLES = {
+    "build_wage_panel": WAGE_PANEL_SQL,
+    "build_compensation_multiplier": COMPENSATION_MULTIPLIER_SQL,
+    "build_use_ratios": USE_TABLE_RATIOS_SQL,
+    "build_labor_factors": LABOR_COST_FACTORS_SQL,
+    "build_input_ratios": INPUT_COST_RATIOS_SQL,
+    "estimate_person_month_cost": COMPARE_COST_METHODS_SQL,
+    "csv_sink": COMPARE_COST_METHODS_SQL,
+    "csv_scan": "SELECT Key, \"Desc\", ordinal FROM industry_labels",
+    "wage_panel_incremental": WAGE_PANEL_SQL,
+    "factor_tables_upsert": COMPENSATION_MULTIPLIER_SQL,
 }
 
 __all__ = [
@@ -62,5 +84,7 @@ __all__ = [
     "USE_TABLE_RATIOS_SQL", "WAGE_OBSERVATIONS_SQL", "WAGE_PANEL_SQL", "ANNUAL_MEAN_WAGE_SQL",
     "DELIVERY_REPORT_SQL", "GLOBAL_WEIGHTED_MEAN_SQL", "INDUSTRY_CODE_COLLISIONS_SQL", "NEGATIVE_TAX_ROWS_SQL",
     "REPEATED_OBSERVATION_COUNTS_SQL", "SERIES_ANNUAL_MEANS_SQL", "SHARED_CODES_ACROSS_TARGETS_SQL",
-    "SUPPRESSION_RATES_SQL", "UNMATCHED_SECTORS_SQL",
+    "SUPPRESSION_RATES_SQL", "UNMATCHED_SECTORS_SQL", "BUILT_TABLES", "CODE_SET_COVERAGE_SQL",
+    "COST_YEAR_OVER_YEAR_SQL", "OCCUPATION_COST_RANKING_SQL", "SECTOR_HEADCOUNT_SHARES_SQL",
+    "SERIES_YEAR_COVERAGE_SQL", "USE_RATIOS_ALL_INDUSTRIES_SQL",
 ]

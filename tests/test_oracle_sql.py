@@ -7,9 +7,10 @@ import pytest
 from conftest import duck
 from helpers import assert_same_rows, duck_rows, spark_rows
 from laborcost.plans import queries as q
-from laborcost.plans.sql import BY_QUERY
+from laborcost.plans.sql import BUILT_TABLES, BY_QUERY
 
 CASES = sorted(BY_QUERY.items())
+BUILT = sorted(BUILT_TABLES.items())
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
@@ -19,3 +20,9 @@ def test_query_matches_sql(spark, request, folder, name, statement):
     got = spark_rows(getattr(q, name)(spark, base))
     want = duck_rows(duck(base), statement)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name,statement", BUILT, ids=[c[0] for c in BUILT])
+def test_written_table_matches_sql(spark, small, name, statement):
+    got = spark_rows(getattr(q, name)(spark, small))
+    assert_same_rows(got, duck_rows(duck(small), statement))
