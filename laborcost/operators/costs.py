@@ -183,3 +183,36 @@ SELECT year, CAST(rank AS INTEGER) AS rank, target, car FROM (
   FROM (""" + COST_AGGREGATE_METHOD_SQL + """) WHERE car IS NOT NULL
 ) WHERE rank <= 10
 """
+
+_SECTOR_TERMS_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+lf AS (SELECT * FROM (""" + LABOR_COST_FACTORS_SQL + """)
+       WHERE path = 'va/current/components_of_value_added.xlsx'),
+ir AS (""" + INPUT_COST_RATIOS_SQL + """)
+SELECT p.target, p.year, p.naics, p.tot_emp, ir.naics IS NOT NULL AS in_s2,
+       CASE WHEN ir.naics IS NOT NULL AND p.a_mean IS NOT NULL THEN
+         CAST(p.payroll AS DOUBLE) * lf.l_w
+         * (1 + ir.gos_coe + CASE WHEN ir.top_coe < 0 THEN 0 ELSE ir.top_coe END + ir.enepsi_coe) END AS term
+FROM panel p JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
+"""
+
+METHOD_B_COVERAGE_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+pe AS (SELECT target, year, sum(tot_emp) AS panel_emp FROM panel GROUP BY target, year),
+s AS (SELECT target, year, sum(tot_emp) AS s1_emp, sum(CASE WHEN in_s2 THEN tot_emp ELSE 0 END) AS s2_emp
+      FROM (""" + _SECTOR_TERMS_SQL + """) GROUP BY target, year)
+SELECT target, year, CAST(panel_emp AS BIGINT) AS panel_emp, CAST(coalesce(s1_emp, 0) AS BIGINT) AS s1_emp,
+       CAST(coalesce(s2_emp, 0) AS BIGINT) AS s2_emp,
+       1 - CAST(coalesce(s2_emp, 0) AS DOUBLE) / nullif(coalesce(s1_emp, 0), 0) AS lost_share
+FROM pe LEFT JOIN s USING (target, year)
+"""
+
+SECTOR_COST_BREAKDOWN_SQL = """
+WITH t AS (SELECT target, year, naics, tot_emp, term / 12 AS sector_cost FROM (""" + _SECTOR_TERMS_SQL + """)
+           WHERE in_s2),
+s AS (SELECT target, year, sum(sector_cost) AS total, count(sector_cost) = count(*) AS complete
+      FROM t GROUP BY target, year)
+SELECT t.target, t.year, t.naics, t.tot_emp, t.sector_cost,
+       CASE WHEN s.complete THEN t.sector_cost / nullif(s.total, 0) END AS share
+FROM t JOIN s USING (target, year)
+"""

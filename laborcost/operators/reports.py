@@ -15,10 +15,10 @@ from laborcost.functions import ratio, strip_space
 from laborcost.operators import costs, factors, wages
 from laborcost.sources import sheets
 from laborcost.operators.factors import (
-    CHOSEN_RECORDS_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
+    CHOSEN_RECORDS_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
 )
 from laborcost.operators.wages import (
-    CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, PARSE_CELL_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_DETAIL_SQL,
+    CELL_TEXT_SQL, CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, PARSE_CELL_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_DETAIL_SQL,
 )
 from laborcost.sources.responses import CHOSEN_RESPONSES_SQL, SERIES_PAYLOAD_SCAN_SQL
 from laborcost.sources.survey_files import FILE_SET_SCAN_SQL, current_survey_rows, file_set_scan
@@ -497,3 +497,84 @@ SELECT n.target, y.year, n.n_codes, coalesce(h.codes_found, 0) AS codes_found, c
        coalesce(h.tot_emp, 0) AS tot_emp
 FROM n CROSS JOIN y LEFT JOIN h ON h.target = n.target AND h.year = y.year
 """
+
+UNMATCHED_INDUSTRIES_SQL = r"""
+WITH books AS (SELECT DISTINCT path FROM sheet_cells WHERE sheet_idx = 1 AND sheet = 'Contents'),
+ind AS (
+  SELECT c.path, c.row, regexp_replace(c.text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS industry
+  FROM sheet_cells c SEMI JOIN books USING (path)
+  WHERE c.sheet_idx = 2 AND c.col = 2 AND c.row BETWEEN 11 AND 96 AND c.text IS NOT NULL
+)
+SELECT path, row, industry FROM ind ANTI JOIN (""" + INDUSTRY_CROSSWALK_SQL + """) x USING (industry)
+"""
+
+RELEASE_FACTOR_DRIFT_SQL = """
+SELECT year, naics, count(DISTINCT path) AS n_releases, min(l_w) AS min_l_w, max(l_w) AS max_l_w,
+       max(l_w) FILTER (WHERE path = 'va/current/components_of_value_added.xlsx') AS current_l_w
+FROM (""" + LABOR_COST_FACTORS_SQL + """) WHERE l_w IS NOT NULL GROUP BY year, naics
+"""
+
+UNMAPPED_OCCUPATION_CODES_SQL = """
+WITH p AS (""" + _PARSED_CURRENT_SQL + """),
+obs AS (SELECT DISTINCT area, year, occ_code, occ_title, naics, emp, wage FROM p WHERE o_group = 'detailed'),
+h AS (
+  SELECT path, row,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 1) AS a,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 5) AS b,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 7) AS c
+  FROM sheet_cells WHERE sheet = 'OES2019 Hybrid' AND row BETWEEN 7 AND 874 AND col BETWEEN 1 AND 9
+  GROUP BY path, row
+), lg AS (
+  SELECT path, row,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 1) AS a,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 3) AS b,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 5) AS c
+  FROM sheet_cells WHERE sheet = 'OES use of combined SOC data.' AND row BETWEEN 11 AND 838 AND col BETWEEN 1 AND 6
+  GROUP BY path, row
+), known AS (
+  SELECT DISTINCT code FROM (SELECT unnest([a, b, c]) AS code FROM h UNION ALL SELECT unnest([a, b, c]) FROM lg)
+  WHERE code IS NOT NULL
+)
+SELECT year, occ_code, count(*) AS n_obs, CAST(coalesce(sum(emp), 0) AS BIGINT) AS tot_emp
+FROM obs WHERE occ_code NOT IN (SELECT code FROM known) GROUP BY year, occ_code
+"""
+
+ACCOUNTS_LABEL_COUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, label ASC NULLS LAST) AS INTEGER) AS rank, label, n
+FROM (SELECT label, count(*) AS n FROM (""" + CHOSEN_RECORDS_SQL + """) WHERE source = 'accounts' GROUP BY label)
+QUALIFY rank <= 8
+"""
+
+LATEST_RESPONSES_UPSERT_SQL = """
+SELECT source, request, arg_max(response_id, (fetched_at, response_id)) AS response_id,
+       max(fetched_at) AS fetched_at
+FROM api_responses WHERE status = 200 GROUP BY source, request
+"""
+
+OCCUPATION_CODE_CLOSURE_SQL = """
+WITH RECURSIVE h AS (
+  SELECT path, row,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 1) AS a,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 5) AS b,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 7) AS c
+  FROM sheet_cells WHERE sheet = 'OES2019 Hybrid' AND row BETWEEN 7 AND 874 AND col BETWEEN 1 AND 9
+  GROUP BY path, row
+), lg AS (
+  SELECT path, row,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 1) AS a,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 3) AS b,
+         max(""" + CELL_TEXT_SQL + """) FILTER (WHERE col = 5) AS c
+  FROM sheet_cells WHERE sheet = 'OES use of combined SOC data.' AND row BETWEEN 11 AND 838 AND col BETWEEN 1 AND 6
+  GROUP BY path, row
+), rows_ AS (SELECT list_filter([a, b, c], lambda x: x IS NOT NULL) AS codes FROM h
+             UNION ALL SELECT list_filter([a, b, c], lambda x: x IS NOT NULL) FROM lg),
+edges AS (
+  SELECT DISTINCT x AS src, y AS dst FROM (SELECT unnest(codes) AS x, codes FROM rows_), LATERAL (SELECT unnest(codes) AS y)
+),
+reach(target, code) AS (
+  SELECT DISTINCT a, a FROM h WHERE a IS NOT NULL
+  UNION
+  SELECT r.target, e.dst FROM reach r JOIN edges e ON e.src = r.code
+)
+SELECT target, code AS occ_code FROM reach
+"""

@@ -161,24 +161,24 @@ FROM cur WHERE naics IS DISTINCT FROM '99'
 """
 
 
-_CELL_TEXT = """coalesce(text, CASE WHEN number = floor(number) AND abs(number) < 1e15
+CELL_TEXT_SQL = """coalesce(text, CASE WHEN number = floor(number) AND abs(number) < 1e15
                              THEN CAST(CAST(number AS BIGINT) AS VARCHAR)
                              ELSE CAST(number AS VARCHAR) END)"""
 
 OCCUPATION_CODE_SET_SQL = f"""
 WITH h AS (
   SELECT path, row,
-         max({_CELL_TEXT}) FILTER (WHERE col = 1) AS oes19,
-         max({_CELL_TEXT}) FILTER (WHERE col = 5) AS oes18,
-         max({_CELL_TEXT}) FILTER (WHERE col = 7) AS soc10
+         max({CELL_TEXT_SQL}) FILTER (WHERE col = 1) AS oes19,
+         max({CELL_TEXT_SQL}) FILTER (WHERE col = 5) AS oes18,
+         max({CELL_TEXT_SQL}) FILTER (WHERE col = 7) AS soc10
   FROM sheet_cells
   WHERE sheet = 'OES2019 Hybrid' AND row BETWEEN 7 AND 874 AND col BETWEEN 1 AND 9
   GROUP BY path, row
 ), l AS (
   SELECT path, row,
-         max({_CELL_TEXT}) FILTER (WHERE col = 1) AS oes10,
-         max({_CELL_TEXT}) FILTER (WHERE col = 3) AS soc10,
-         max({_CELL_TEXT}) FILTER (WHERE col = 5) AS soc00
+         max({CELL_TEXT_SQL}) FILTER (WHERE col = 1) AS oes10,
+         max({CELL_TEXT_SQL}) FILTER (WHERE col = 3) AS soc10,
+         max({CELL_TEXT_SQL}) FILTER (WHERE col = 5) AS soc00
   FROM sheet_cells
   WHERE sheet = 'OES use of combined SOC data.' AND row BETWEEN 11 AND 838 AND col BETWEEN 1 AND 6
   GROUP BY path, row
@@ -209,3 +209,16 @@ FROM t GROUP BY target, year, naics
 WAGE_PANEL_SQL = f"""
 SELECT target, year, naics, tot_emp, a_mean FROM ({WAGE_PANEL_DETAIL_SQL})
 """
+
+WAGE_PANEL_BY_AREA_SQL = f"""
+WITH obs AS ({WAGE_OBSERVATIONS_SQL}),
+codes AS ({OCCUPATION_CODE_SET_SQL}),
+t AS (
+  SELECT c.target, o.* FROM obs o JOIN codes c USING (occ_code)
+  WHERE o.year IS NOT NULL AND o.occ_title IS NOT NULL AND o.naics IS NOT NULL
+    AND o.tot_emp IS NOT NULL AND o.a_mean IS NOT NULL
+)
+SELECT area, target, year, naics, CAST(sum(tot_emp) AS BIGINT) AS tot_emp,
+       CAST(sum(tot_emp * a_mean) AS DOUBLE) / nullif(sum(tot_emp), 0) AS a_mean
+FROM t GROUP BY area, target, year, naics
+"""

@@ -7,7 +7,7 @@ out its inputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,6 @@ class Estimate:
     group: str = schemas.HEADLINE_GROUP
     industry: str = schemas.USE_TABLE_INDUSTRY
     workbook: str = schemas.CURRENT_WORKBOOK
-    _cache: dict = field(default_factory=dict, repr=False)
 
     # wages
     @cached_property
@@ -41,6 +40,10 @@ class Estimate:
     def annual(self) -> DataFrame:
         return wages.annual_mean_wage(self.panel_detail)
 
+    @cached_property
+    def annual_by_area(self) -> DataFrame:
+        return wages.annual_mean_wage(self.panel_detail_by_area, ["area", "target", "year"])
+
     # factors
     @cached_property
     def multiplier_all(self) -> DataFrame:

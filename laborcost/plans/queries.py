@@ -257,20 +257,15 @@ def occupation_cost_ranking(spark: SparkSession, base: str) -> DataFrame:
     return reports.occupation_cost_ranking(_estimate(spark, base).method_a)
 
 
-def _area_inputs(e: Estimate):
-    annual = wages.annual_mean_wage(e.panel_detail_by_area, ["area", "target", "year"])
-    return annual
-
-
 def area_cost_spread(spark: SparkSession, base: str) -> DataFrame:
     e = _estimate(spark, base)
-    car = costs.cost_aggregate_method(_area_inputs(e), e.multiplier, e.use_ratios, ["area", "target", "year"])
+    car = costs.cost_aggregate_method(e.annual_by_area, e.multiplier, e.use_ratios, ["area", "target", "year"])
     return reports.area_cost_spread(car)
 
 
 def cost_by_area(spark: SparkSession, base: str) -> DataFrame:
     e = _estimate(spark, base)
-    return reports.cost_by_area(_area_inputs(e), e.panel_detail_by_area, e.multiplier, e.use_ratios,
+    return reports.cost_by_area(e.annual_by_area, e.panel_detail_by_area, e.multiplier, e.use_ratios,
                                 e.labor_factors, e.input_ratios)
 
 

@@ -4,25 +4,29 @@ its query's code; this module gathers them for tests."""
 
 from laborcost.operators.costs import (
     COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL, COST_YEAR_OVER_YEAR_SQL,
-    OCCUPATION_COST_RANKING_SQL,
+    OCCUPATION_COST_RANKING_SQL, METHOD_B_COVERAGE_SQL, SECTOR_COST_BREAKDOWN_SQL,
 )
 from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
     USE_TABLE_RATIOS_SQL,
 )
 from laborcost.operators.wages import (
-    CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_SQL,
+    CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_BY_AREA_SQL, WAGE_PANEL_SQL,
 )
 from laborcost.operators.reports import (
     ANNUAL_MEAN_WAGE_SQL, DELIVERY_REPORT_SQL, GLOBAL_WEIGHTED_MEAN_SQL, INDUSTRY_CODE_COLLISIONS_SQL,
     NEGATIVE_TAX_ROWS_SQL, REPEATED_OBSERVATION_COUNTS_SQL, SERIES_ANNUAL_MEANS_SQL,
     SHARED_CODES_ACROSS_TARGETS_SQL, SUPPRESSION_RATES_SQL, UNMATCHED_SECTORS_SQL,
     CODE_SET_COVERAGE_SQL, SECTOR_HEADCOUNT_SHARES_SQL, SERIES_YEAR_COVERAGE_SQL, USE_RATIOS_ALL_INDUSTRIES_SQL,
+    ACCOUNTS_LABEL_COUNTS_SQL, LATEST_RESPONSES_UPSERT_SQL, OCCUPATION_CODE_CLOSURE_SQL, RELEASE_FACTOR_DRIFT_SQL,
+    UNMAPPED_OCCUPATION_CODES_SQL, UNMATCHED_INDUSTRIES_SQL,
 )
 from laborcost.sources.responses import (
     PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
 )
-from laborcost.sources.sheets import LEGACY_CROSSWALK_TABLE_SQL, SHEET_RANGE_TABLE_SQL
+from laborcost.sources.sheets import (
+    COMPONENT_PANEL_SQL, LEGACY_CROSSWALK_TABLE_SQL, SHEET_INDEX_LOOKUP_SQL, SHEET_RANGE_TABLE_SQL,
+)
 from laborcost.sources.survey_files import FILE_SET_SCAN_SQL
 
 # Query name -> statement, for every query that has one.
@@ -60,6 +64,16 @@ BY_QUERY = {
     "code_set_coverage": CODE_SET_COVERAGE_SQL,
     "cost_year_over_year": COST_YEAR_OVER_YEAR_SQL,
     "occupation_cost_ranking": OCCUPATION_COST_RANKING_SQL,
+    "wage_panel_by_area": WAGE_PANEL_BY_AREA_SQL,
+    "method_b_coverage": METHOD_B_COVERAGE_SQL,
+    "sector_cost_breakdown": SECTOR_COST_BREAKDOWN_SQL,
+    "sheet_index_lookup": SHEET_INDEX_LOOKUP_SQL,
+    "component_panel": COMPONENT_PANEL_SQL,
+    "unmatched_industries": UNMATCHED_INDUSTRIES_SQL,
+    "release_factor_drift": RELEASE_FACTOR_DRIFT_SQL,
+    "unmapped_occupation_codes": UNMAPPED_OCCUPATION_CODES_SQL,
+    "accounts_label_counts": ACCOUNTS_LABEL_COUNTS_SQL,
+    "occupation_code_closure": OCCUPATION_CODE_CLOSURE_SQL,
 }
 
 # Whole jobs, round trips and streamed tables end equal to the table they build.
@@ -74,6 +88,7 @@ BUILT_TABLES = {
     "csv_scan": "SELECT Key, \"Desc\", ordinal FROM industry_labels",
     "wage_panel_incremental": WAGE_PANEL_SQL,
     "factor_tables_upsert": COMPENSATION_MULTIPLIER_SQL,
+    "latest_responses_upsert": LATEST_RESPONSES_UPSERT_SQL,
 }
 
 __all__ = [
@@ -86,5 +101,8 @@ __all__ = [
     "REPEATED_OBSERVATION_COUNTS_SQL", "SERIES_ANNUAL_MEANS_SQL", "SHARED_CODES_ACROSS_TARGETS_SQL",
     "SUPPRESSION_RATES_SQL", "UNMATCHED_SECTORS_SQL", "BUILT_TABLES", "CODE_SET_COVERAGE_SQL",
     "COST_YEAR_OVER_YEAR_SQL", "OCCUPATION_COST_RANKING_SQL", "SECTOR_HEADCOUNT_SHARES_SQL",
-    "SERIES_YEAR_COVERAGE_SQL", "USE_RATIOS_ALL_INDUSTRIES_SQL",
+    "SERIES_YEAR_COVERAGE_SQL", "USE_RATIOS_ALL_INDUSTRIES_SQL", "ACCOUNTS_LABEL_COUNTS_SQL",
+    "COMPONENT_PANEL_SQL", "LATEST_RESPONSES_UPSERT_SQL", "METHOD_B_COVERAGE_SQL", "OCCUPATION_CODE_CLOSURE_SQL",
+    "RELEASE_FACTOR_DRIFT_SQL", "SECTOR_COST_BREAKDOWN_SQL", "SHEET_INDEX_LOOKUP_SQL", "UNMAPPED_OCCUPATION_CODES_SQL",
+    "UNMATCHED_INDUSTRIES_SQL", "WAGE_PANEL_BY_AREA_SQL",
 ]

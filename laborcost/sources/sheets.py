@@ -160,3 +160,31 @@ SELECT path, row,
        max(t) FILTER (WHERE col = 5) AS soc00
 FROM c WHERE row BETWEEN 11 AND 838 AND col BETWEEN 1 AND 6 GROUP BY path, row
 """
+
+SHEET_INDEX_LOOKUP_SQL = r"""
+WITH books AS (SELECT DISTINCT path FROM sheet_cells WHERE sheet_idx = 1 AND sheet = 'Contents'),
+l AS (
+  SELECT c.path, regexp_replace(c.text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS measure, c.row - 3 AS sheet_idx
+  FROM sheet_cells c SEMI JOIN books USING (path)
+  WHERE c.sheet_idx = 1 AND c.col = 3 AND c.row BETWEEN 5 AND 17 AND c.text IS NOT NULL
+),
+n AS (SELECT path, sheet_idx, min(sheet) AS sheet FROM sheet_cells GROUP BY path, sheet_idx)
+SELECT l.path, l.measure, l.sheet_idx, n.sheet FROM l LEFT JOIN n USING (path, sheet_idx)
+"""
+
+COMPONENT_PANEL_SQL = r"""
+WITH l AS (""" + SHEET_INDEX_LOOKUP_SQL + r"""),
+books AS (SELECT DISTINCT path FROM sheet_cells WHERE sheet_idx = 1 AND sheet = 'Contents'),
+ind AS (
+  SELECT c.path, c.row, regexp_replace(c.text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS industry
+  FROM sheet_cells c SEMI JOIN books USING (path)
+  WHERE c.sheet_idx = 2 AND c.col = 2 AND c.row BETWEEN 11 AND 96 AND c.text IS NOT NULL
+),
+grid AS (
+  SELECT i.path, i.row, i.industry, l.measure, l.sheet_idx, y.year
+  FROM ind i JOIN l USING (path) CROSS JOIN (SELECT range AS year FROM range(2008, 2020)) y
+)
+SELECT g.path, g.row, g.industry, CAST(g.year AS INTEGER) AS year, g.measure, v.number AS value
+FROM grid g LEFT JOIN sheet_cells v
+  ON v.path = g.path AND v.sheet_idx = g.sheet_idx AND v.row = g.row AND v.col = g.year - 2008 + 14
+"""
