@@ -17,7 +17,7 @@ from laborcost.functions import clamp_nonnegative, extract_code, ratio, remap_co
 from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL, USE_TABLE_RATIOS_SQL,
 )
-from laborcost.operators.wages import WAGE_PANEL_DETAIL_SQL
+from laborcost.operators.wages import OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_DETAIL_SQL
 
 MONTHS = 12
 
@@ -216,3 +216,64 @@ SELECT t.target, t.year, t.naics, t.tot_emp, t.sector_cost,
        CASE WHEN s.complete THEN t.sector_cost / nullif(s.total, 0) END AS share
 FROM t JOIN s USING (target, year)
 """
+
+COST_SECTOR_METHOD_REMAPPED_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+lf AS (SELECT * FROM (""" + LABOR_COST_FACTORS_SQL + """)
+       WHERE path = 'va/current/components_of_value_added.xlsx'),
+raw AS (""" + INPUT_COST_RATIOS_SQL + """),
+coded AS (
+  SELECT r.*, CASE c WHEN '31' THEN '31-33' WHEN '44' THEN '44-45' WHEN '48' THEN '48-49' ELSE c END AS code,
+         l.ordinal
+  FROM (SELECT *, nullif(regexp_extract(naics, '[0-9]+-?[0-9]+'), '') AS c FROM raw) r
+  LEFT JOIN industry_labels l ON l.Key = r.naics
+  WHERE c IS NOT NULL
+),
+ir AS (
+  SELECT year, code AS naics,
+         arg_min(gos_coe, (ordinal IS NULL, ordinal, naics)) AS gos_coe,
+         arg_min(top_coe, (ordinal IS NULL, ordinal, naics)) AS top_coe,
+         arg_min(enepsi_coe, (ordinal IS NULL, ordinal, naics)) AS enepsi_coe
+  FROM coded GROUP BY year, code
+),
+t AS (
+  SELECT p.target, p.year, p.tot_emp, ir.naics IS NOT NULL AS in_s2,
+         CASE WHEN ir.naics IS NOT NULL AND p.a_mean IS NOT NULL THEN
+           CAST(p.payroll AS DOUBLE) * lf.l_w
+           * (1 + ir.gos_coe + CASE WHEN ir.top_coe < 0 THEN 0 ELSE ir.top_coe END + ir.enepsi_coe) END AS term
+  FROM panel p JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
+)
+SELECT target, year,
+       CASE WHEN count(*) FILTER (WHERE in_s2) = count(term) FILTER (WHERE in_s2)
+            THEN sum(term) FILTER (WHERE in_s2) / nullif(sum(tot_emp), 0) / 12 END AS jbsc
+FROM t GROUP BY target, year HAVING count(*) FILTER (WHERE in_s2) > 0
+"""
+
+_AREA_A_SQL = """
+WITH panel AS (
+  SELECT area, target, year, naics, sum(tot_emp) AS tot_emp, sum(tot_emp * a_mean) AS payroll,
+         CASE WHEN sum(tot_emp) = 0 THEN NULL ELSE CAST(sum(tot_emp * a_mean) AS DOUBLE) / sum(tot_emp) END AS a_mean
+  FROM (SELECT c.target, o.* FROM (""" + WAGE_OBSERVATIONS_SQL + """) o JOIN (""" + OCCUPATION_CODE_SET_SQL + """) c
+        USING (occ_code)
+        WHERE o.year IS NOT NULL AND o.occ_title IS NOT NULL AND o.naics IS NOT NULL
+          AND o.tot_emp IS NOT NULL AND o.a_mean IS NOT NULL)
+  GROUP BY area, target, year, naics
+),
+annual AS (
+  SELECT area, target, year,
+         CASE WHEN count(a_mean) = count(*) THEN CAST(sum(payroll) AS DOUBLE) / nullif(sum(tot_emp), 0) END
+           AS mean_wage
+  FROM panel GROUP BY area, target, year
+),
+mult AS (SELECT * FROM (""" + COMPENSATION_MULTIPLIER_SQL + """) WHERE "group" = '0004410000'),
+use AS (""" + USE_TABLE_RATIOS_SQL + """)
+SELECT a.area, a.target, a.year,
+       a.mean_wage * m.salary_to_total_compensation * (1 + u.ti_coe + u.gos_coe + u.top_coe) / 12 AS car
+FROM annual a JOIN mult m USING (year) JOIN use u USING (year)
+"""
+
+AREA_COST_SPREAD_SQL = """
+SELECT target, year, count(*) AS n_areas, min(car) AS min_car, max(car) AS max_car,
+       max(car) / nullif(min(car), 0) AS ratio
+FROM (""" + _AREA_A_SQL + """) WHERE car IS NOT NULL GROUP BY target, year
+"""

@@ -578,3 +578,42 @@ reach(target, code) AS (
 )
 SELECT target, code AS occ_code FROM reach
 """
+
+def _present(label: str) -> str:
+    return f"count(*) FILTER (WHERE label = '{label}') > 0"
+
+
+ACCOUNTS_FILL_REPORT_SQL = """
+WITH f AS (
+  SELECT year, industry AS naics, label, data_value FROM (""" + CHOSEN_RECORDS_SQL + """)
+  WHERE source = 'accounts' AND label IN ('Compensation of employees', 'Energy inputs',
+    'Gross operating surplus', 'Intermediate inputs', 'Materials inputs', 'Purchased-services inputs',
+    'Taxes on production and imports less subsidies', 'Value added')
+)
+SELECT year, naics,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN NOT ({_present(lab)}) THEN '{lab}' END" for lab in sorted([
+        "Compensation of employees", "Energy inputs", "Gross operating surplus", "Intermediate inputs",
+        "Materials inputs", "Purchased-services inputs", "Taxes on production and imports less subsidies",
+        "Value added"])) + """], lambda x: x IS NOT NULL) AS absent,
+       bool_or(data_value IS NULL) AS has_null, NOT bool_or(data_value IS NULL) AS kept
+FROM f GROUP BY year, naics
+"""
+
+QUARANTINE_WAGE_ROWS_SQL = """
+WITH c AS (""" + CURRENT_ROWS_SQL + """),
+r AS (
+  SELECT path, row, unnest([
+    CASE WHEN tot_emp.number IS NOT NULL AND tot_emp.number <> floor(tot_emp.number) THEN 'fractional_tot_emp' END,
+    CASE WHEN a_mean.number IS NOT NULL AND a_mean.number <> floor(a_mean.number) THEN 'fractional_a_mean' END,
+    CASE WHEN naics IS NULL THEN 'null_naics' END,
+    CASE WHEN NOT coalesce(regexp_full_match(occ_code, '[0-9]{2}-[0-9]{4}'), false) THEN 'bad_occ_code' END
+  ]) AS reason FROM c
+)
+SELECT DISTINCT path, row, reason FROM r WHERE reason IS NOT NULL
+"""
+
+INGEST_WAGE_ROWS_STREAM_SQL = """
+SELECT DISTINCT w.* FROM wage_rows w
+JOIN (SELECT path, max(ingested_at) AS ingested_at FROM wage_rows GROUP BY path) l USING (path, ingested_at)
+"""

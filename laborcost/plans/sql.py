@@ -4,7 +4,8 @@ its query's code; this module gathers them for tests."""
 
 from laborcost.operators.costs import (
     COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL, COST_YEAR_OVER_YEAR_SQL,
-    OCCUPATION_COST_RANKING_SQL, METHOD_B_COVERAGE_SQL, SECTOR_COST_BREAKDOWN_SQL,
+    OCCUPATION_COST_RANKING_SQL, METHOD_B_COVERAGE_SQL, SECTOR_COST_BREAKDOWN_SQL, AREA_COST_SPREAD_SQL,
+    COST_SECTOR_METHOD_REMAPPED_SQL,
 )
 from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
@@ -19,7 +20,8 @@ from laborcost.operators.reports import (
     SHARED_CODES_ACROSS_TARGETS_SQL, SUPPRESSION_RATES_SQL, UNMATCHED_SECTORS_SQL,
     CODE_SET_COVERAGE_SQL, SECTOR_HEADCOUNT_SHARES_SQL, SERIES_YEAR_COVERAGE_SQL, USE_RATIOS_ALL_INDUSTRIES_SQL,
     ACCOUNTS_LABEL_COUNTS_SQL, LATEST_RESPONSES_UPSERT_SQL, OCCUPATION_CODE_CLOSURE_SQL, RELEASE_FACTOR_DRIFT_SQL,
-    UNMAPPED_OCCUPATION_CODES_SQL, UNMATCHED_INDUSTRIES_SQL,
+    UNMAPPED_OCCUPATION_CODES_SQL, UNMATCHED_INDUSTRIES_SQL, ACCOUNTS_FILL_REPORT_SQL, INGEST_WAGE_ROWS_STREAM_SQL,
+    QUARANTINE_WAGE_ROWS_SQL,
 )
 from laborcost.sources.responses import (
     PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
@@ -74,6 +76,9 @@ BY_QUERY = {
     "unmapped_occupation_codes": UNMAPPED_OCCUPATION_CODES_SQL,
     "accounts_label_counts": ACCOUNTS_LABEL_COUNTS_SQL,
     "occupation_code_closure": OCCUPATION_CODE_CLOSURE_SQL,
+    "cost_sector_method_remapped": COST_SECTOR_METHOD_REMAPPED_SQL,
+    "area_cost_spread": AREA_COST_SPREAD_SQL,
+    "accounts_fill_report": ACCOUNTS_FILL_REPORT_SQL,
 }
 
 # Whole jobs, round trips and streamed tables end equal to the table they build.
@@ -89,6 +94,8 @@ BUILT_TABLES = {
     "wage_panel_incremental": WAGE_PANEL_SQL,
     "factor_tables_upsert": COMPENSATION_MULTIPLIER_SQL,
     "latest_responses_upsert": LATEST_RESPONSES_UPSERT_SQL,
+    "quarantine_wage_rows": QUARANTINE_WAGE_ROWS_SQL,
+    "ingest_wage_rows_stream": INGEST_WAGE_ROWS_STREAM_SQL,
 }
 
 __all__ = [
@@ -104,5 +111,6 @@ __all__ = [
     "SERIES_YEAR_COVERAGE_SQL", "USE_RATIOS_ALL_INDUSTRIES_SQL", "ACCOUNTS_LABEL_COUNTS_SQL",
     "COMPONENT_PANEL_SQL", "LATEST_RESPONSES_UPSERT_SQL", "METHOD_B_COVERAGE_SQL", "OCCUPATION_CODE_CLOSURE_SQL",
     "RELEASE_FACTOR_DRIFT_SQL", "SECTOR_COST_BREAKDOWN_SQL", "SHEET_INDEX_LOOKUP_SQL", "UNMAPPED_OCCUPATION_CODES_SQL",
-    "UNMATCHED_INDUSTRIES_SQL", "WAGE_PANEL_BY_AREA_SQL",
+    "UNMATCHED_INDUSTRIES_SQL", "WAGE_PANEL_BY_AREA_SQL", "ACCOUNTS_FILL_REPORT_SQL", "AREA_COST_SPREAD_SQL",
+    "COST_SECTOR_METHOD_REMAPPED_SQL", "INGEST_WAGE_ROWS_STREAM_SQL", "QUARANTINE_WAGE_ROWS_SQL",
 ]
