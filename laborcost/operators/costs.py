@@ -277,3 +277,34 @@ SELECT target, year, count(*) AS n_areas, min(car) AS min_car, max(car) AS max_c
        max(car) / nullif(min(car), 0) AS ratio
 FROM (""" + _AREA_A_SQL + """) WHERE car IS NOT NULL GROUP BY target, year
 """
+
+COST_BY_AREA_SQL = """
+WITH panel AS (
+  SELECT area, target, year, naics, sum(tot_emp) AS tot_emp, sum(tot_emp * a_mean) AS payroll,
+         CASE WHEN sum(tot_emp) = 0 THEN NULL ELSE CAST(sum(tot_emp * a_mean) AS DOUBLE) / sum(tot_emp) END AS a_mean
+  FROM (SELECT c.target, o.* FROM (""" + WAGE_OBSERVATIONS_SQL + """) o JOIN (""" + OCCUPATION_CODE_SET_SQL + """) c
+        USING (occ_code)
+        WHERE o.year IS NOT NULL AND o.occ_title IS NOT NULL AND o.naics IS NOT NULL
+          AND o.tot_emp IS NOT NULL AND o.a_mean IS NOT NULL)
+  GROUP BY area, target, year, naics
+),
+a AS (""" + _AREA_A_SQL + """),
+lf AS (SELECT * FROM (""" + LABOR_COST_FACTORS_SQL + """)
+       WHERE path = 'va/current/components_of_value_added.xlsx'),
+ir AS (""" + INPUT_COST_RATIOS_SQL + """),
+t AS (
+  SELECT p.area, p.target, p.year, p.tot_emp, ir.naics IS NOT NULL AS in_s2,
+         CASE WHEN ir.naics IS NOT NULL AND p.a_mean IS NOT NULL THEN
+           CAST(p.payroll AS DOUBLE) * lf.l_w
+           * (1 + ir.gos_coe + CASE WHEN ir.top_coe < 0 THEN 0 ELSE ir.top_coe END + ir.enepsi_coe) END AS term
+  FROM panel p JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
+),
+b AS (
+  SELECT area, target, year,
+         CASE WHEN count(*) FILTER (WHERE in_s2) = count(term) FILTER (WHERE in_s2)
+              THEN sum(term) FILTER (WHERE in_s2) / nullif(sum(tot_emp), 0) / 12 END AS jbsc
+  FROM t GROUP BY area, target, year HAVING count(*) FILTER (WHERE in_s2) > 0
+)
+SELECT area, target, year, CAST(round_even(car, 0) AS BIGINT) AS car, CAST(round_even(jbsc, 0) AS BIGINT) AS jbsc
+FROM a JOIN b USING (area, target, year)
+"""

@@ -21,6 +21,7 @@ from laborcost.operators.wages import (
     CELL_TEXT_SQL, CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, PARSE_CELL_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_DETAIL_SQL,
 )
 from laborcost.sources.responses import CHOSEN_RESPONSES_SQL, SERIES_PAYLOAD_SCAN_SQL
+from laborcost.sources.sheets import SHEET_INDEX_LOOKUP_SQL
 from laborcost.sources.survey_files import FILE_SET_SCAN_SQL, current_survey_rows, file_set_scan
 
 COPY_KEYS = ["path", "ingested_at", "sheet_idx", "row"]
@@ -617,3 +618,103 @@ INGEST_WAGE_ROWS_STREAM_SQL = """
 SELECT DISTINCT w.* FROM wage_rows w
 JOIN (SELECT path, max(ingested_at) AS ingested_at FROM wage_rows GROUP BY path) l USING (path, ingested_at)
 """
+
+ANNUAL_PERIOD_CHECK_SQL = """
+WITH obs AS (
+  SELECT s.* FROM (""" + SERIES_PAYLOAD_SCAN_SQL + """) s SEMI JOIN (""" + CHOSEN_RESPONSES_SQL + """) c
+  USING (response_id)
+  WHERE regexp_full_match(series_id, 'CMU20[23].{10}D')
+), p AS (
+  SELECT substr(series_id, 7, 10) AS grp, substr(series_id, 6, 1) AS comp, year, period,
+         CAST(value AS DOUBLE) AS v, period IN ('Q01', 'Q02', 'Q03', 'Q04') AS q
+  FROM obs
+), g AS (
+  SELECT grp, year,
+         avg(v) FILTER (WHERE comp = '2') AS w, avg(v) FILTER (WHERE comp = '3') AS b,
+         count(*) FILTER (WHERE comp = '2') AS nw, count(*) FILTER (WHERE comp = '3') AS nb,
+         avg(v) FILTER (WHERE comp = '2' AND q) AS wq, avg(v) FILTER (WHERE comp = '3' AND q) AS bq,
+         count(*) FILTER (WHERE comp = '2' AND q) AS nwq, count(*) FILTER (WHERE comp = '3' AND q) AS nbq,
+         count(*) FILTER (WHERE NOT coalesce(q, false)) AS n_annual
+  FROM p GROUP BY grp, year
+)
+SELECT grp AS "group", year, (w + b) / nullif(w, 0) AS pooled,
+       CASE WHEN nwq > 0 AND nbq > 0 THEN (wq + bq) / nullif(wq, 0) END AS quarters_only, n_annual
+FROM g WHERE nw > 0 AND nb > 0
+"""
+
+RESPONSE_SHAPE_CHECK_SQL = """
+WITH r AS (
+  SELECT response_id, source, json_valid(body) AS ok,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.Results.series') END AS series,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.BEAAPI.Results') END AS res
+  FROM api_responses WHERE status = 200
+), s AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'invalid'
+         WHEN source = 'series' THEN CASE WHEN json_type(series) = 'ARRAY' THEN 'series' ELSE 'none' END
+         WHEN json_type(res) = 'OBJECT' AND json_type(json_extract(res, '$.Data')) = 'ARRAY' THEN 'object'
+         WHEN json_type(res) = 'ARRAY' AND json_type(json_extract(res, '$[0].Data')) = 'ARRAY' THEN 'array'
+         ELSE 'none' END AS shape
+  FROM r
+)
+SELECT response_id, source, shape,
+       CAST(CASE shape WHEN 'series' THEN json_array_length(series)
+                       WHEN 'object' THEN json_array_length(json_extract(res, '$.Data'))
+                       WHEN 'array' THEN json_array_length(json_extract(res, '$[0].Data'))
+                       ELSE 0 END AS BIGINT) AS n_records
+FROM s
+"""
+
+WORKBOOK_SUPPRESSION_REPORT_SQL = r"""
+WITH l AS (""" + SHEET_INDEX_LOOKUP_SQL + r"""),
+books AS (SELECT DISTINCT path FROM sheet_cells WHERE sheet_idx = 1 AND sheet = 'Contents'),
+ind AS (
+  SELECT c.path, c.row FROM sheet_cells c SEMI JOIN books USING (path)
+  WHERE c.sheet_idx = 2 AND c.col = 2 AND c.row BETWEEN 11 AND 96 AND c.text IS NOT NULL
+),
+grid AS (
+  SELECT i.path, i.row, l.measure, l.sheet_idx, y.col
+  FROM ind i JOIN l USING (path) CROSS JOIN (SELECT range AS col FROM range(14, 26)) y
+),
+g AS (
+  SELECT g.path, g.measure, g.row, v.path IS NULL AS missing, coalesce(v.text IS NOT NULL, false) AS withheld
+  FROM grid g LEFT JOIN sheet_cells v
+    ON v.path = g.path AND v.sheet_idx = g.sheet_idx AND v.row = g.row AND v.col = g.col
+)
+SELECT path, measure, count(*) FILTER (WHERE withheld) AS withheld, count(*) FILTER (WHERE missing) AS missing,
+       count(DISTINCT row) FILTER (WHERE withheld OR missing) AS rows_hit
+FROM g GROUP BY path, measure
+"""
+
+VALIDATE_WORKBOOK_LAYOUT_SQL = r"""
+WITH books AS (SELECT DISTINCT path FROM sheet_cells WHERE sheet_idx = 1 AND sheet = 'Contents'),
+lab AS (
+  SELECT path, CAST(count(*) AS INTEGER) AS n_labels,
+         list(regexp_replace(text, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS texts
+  FROM sheet_cells WHERE sheet_idx = 1 AND col = 3 AND row BETWEEN 5 AND 17 AND text IS NOT NULL GROUP BY path
+),
+ms AS (SELECT DISTINCT path, sheet_idx FROM sheet_cells WHERE sheet_idx BETWEEN 2 AND 14),
+nms AS (SELECT path, CAST(count(*) AS INTEGER) AS n_measure_sheets FROM ms GROUP BY path),
+names AS (
+  SELECT path, sheet_idx, list((row, text) ORDER BY row, text) AS names
+  FROM sheet_cells WHERE sheet_idx BETWEEN 2 AND 14 AND col = 2 AND row BETWEEN 11 AND 96 AND text IS NOT NULL
+  GROUP BY path, sheet_idx
+),
+same AS (
+  SELECT ms.path, count(DISTINCT coalesce(CAST(n.names AS VARCHAR), '[]')) = 1 AS same_industries,
+         CAST(coalesce(max(len(n.names)) FILTER (WHERE ms.sheet_idx = 2), 0) AS INTEGER) AS n_industries
+  FROM ms LEFT JOIN names n USING (path, sheet_idx) GROUP BY ms.path
+),
+wh AS (
+  SELECT path, count(*) AS withheld FROM sheet_cells
+  WHERE sheet_idx BETWEEN 2 AND 14 AND row BETWEEN 11 AND 96 AND col BETWEEN 14 AND 25 AND text IS NOT NULL
+  GROUP BY path
+)
+SELECT b.path, coalesce(lab.n_labels, 0) AS n_labels,
+       coalesce(list_has_all(lab.texts, ['Wages and salaries', 'Compensation of employees', 'Value Added',
+         'Gross operating surplus', 'Taxes on production and imports, less subsidies']), false) AS has_needed,
+       coalesce(nms.n_measure_sheets, 0) AS n_measure_sheets, coalesce(same.n_industries, 0) AS n_industries,
+       coalesce(same.same_industries, true) AS same_industries, coalesce(wh.withheld, 0) AS withheld
+FROM books b LEFT JOIN lab USING (path) LEFT JOIN nms USING (path) LEFT JOIN same USING (path)
+LEFT JOIN wh USING (path)
+"""

@@ -5,7 +5,7 @@ its query's code; this module gathers them for tests."""
 from laborcost.operators.costs import (
     COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL, COST_YEAR_OVER_YEAR_SQL,
     OCCUPATION_COST_RANKING_SQL, METHOD_B_COVERAGE_SQL, SECTOR_COST_BREAKDOWN_SQL, AREA_COST_SPREAD_SQL,
-    COST_SECTOR_METHOD_REMAPPED_SQL,
+    COST_SECTOR_METHOD_REMAPPED_SQL, COST_BY_AREA_SQL,
 )
 from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
@@ -21,7 +21,8 @@ from laborcost.operators.reports import (
     CODE_SET_COVERAGE_SQL, SECTOR_HEADCOUNT_SHARES_SQL, SERIES_YEAR_COVERAGE_SQL, USE_RATIOS_ALL_INDUSTRIES_SQL,
     ACCOUNTS_LABEL_COUNTS_SQL, LATEST_RESPONSES_UPSERT_SQL, OCCUPATION_CODE_CLOSURE_SQL, RELEASE_FACTOR_DRIFT_SQL,
     UNMAPPED_OCCUPATION_CODES_SQL, UNMATCHED_INDUSTRIES_SQL, ACCOUNTS_FILL_REPORT_SQL, INGEST_WAGE_ROWS_STREAM_SQL,
-    QUARANTINE_WAGE_ROWS_SQL,
+    QUARANTINE_WAGE_ROWS_SQL, ANNUAL_PERIOD_CHECK_SQL, RESPONSE_SHAPE_CHECK_SQL, VALIDATE_WORKBOOK_LAYOUT_SQL,
+    WORKBOOK_SUPPRESSION_REPORT_SQL,
 )
 from laborcost.sources.responses import (
     PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
@@ -79,6 +80,11 @@ BY_QUERY = {
     "cost_sector_method_remapped": COST_SECTOR_METHOD_REMAPPED_SQL,
     "area_cost_spread": AREA_COST_SPREAD_SQL,
     "accounts_fill_report": ACCOUNTS_FILL_REPORT_SQL,
+    "cost_by_area": COST_BY_AREA_SQL,
+    "annual_period_check": ANNUAL_PERIOD_CHECK_SQL,
+    "response_shape_check": RESPONSE_SHAPE_CHECK_SQL,
+    "validate_workbook_layout": VALIDATE_WORKBOOK_LAYOUT_SQL,
+    "workbook_suppression_report": WORKBOOK_SUPPRESSION_REPORT_SQL,
 }
 
 # Whole jobs, round trips and streamed tables end equal to the table they build.
@@ -113,4 +119,6 @@ __all__ = [
     "RELEASE_FACTOR_DRIFT_SQL", "SECTOR_COST_BREAKDOWN_SQL", "SHEET_INDEX_LOOKUP_SQL", "UNMAPPED_OCCUPATION_CODES_SQL",
     "UNMATCHED_INDUSTRIES_SQL", "WAGE_PANEL_BY_AREA_SQL", "ACCOUNTS_FILL_REPORT_SQL", "AREA_COST_SPREAD_SQL",
     "COST_SECTOR_METHOD_REMAPPED_SQL", "INGEST_WAGE_ROWS_STREAM_SQL", "QUARANTINE_WAGE_ROWS_SQL",
+    "ANNUAL_PERIOD_CHECK_SQL", "COST_BY_AREA_SQL", "RESPONSE_SHAPE_CHECK_SQL", "VALIDATE_WORKBOOK_LAYOUT_SQL",
+    "WORKBOOK_SUPPRESSION_REPORT_SQL",
 ]
