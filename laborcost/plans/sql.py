@@ -31,6 +31,8 @@ from laborcost.sources.sheets import (
     COMPONENT_PANEL_SQL, LEGACY_CROSSWALK_TABLE_SQL, SHEET_INDEX_LOOKUP_SQL, SHEET_RANGE_TABLE_SQL,
 )
 from laborcost.sources.survey_files import FILE_SET_SCAN_SQL
+from laborcost.sources.workbooks import WORKBOOK_CELLS_SQL
+from laborcost.streaming.deliveries import REVISION_EVENTS_SQL
 
 # Query name -> statement, for every query that has one.
 BY_QUERY = {
@@ -102,6 +104,7 @@ BUILT_TABLES = {
     "latest_responses_upsert": LATEST_RESPONSES_UPSERT_SQL,
     "quarantine_wage_rows": QUARANTINE_WAGE_ROWS_SQL,
     "ingest_wage_rows_stream": INGEST_WAGE_ROWS_STREAM_SQL,
+    "revision_events_stream": REVISION_EVENTS_SQL,
 }
 
 __all__ = [
@@ -120,5 +123,5 @@ __all__ = [
     "UNMATCHED_INDUSTRIES_SQL", "WAGE_PANEL_BY_AREA_SQL", "ACCOUNTS_FILL_REPORT_SQL", "AREA_COST_SPREAD_SQL",
     "COST_SECTOR_METHOD_REMAPPED_SQL", "INGEST_WAGE_ROWS_STREAM_SQL", "QUARANTINE_WAGE_ROWS_SQL",
     "ANNUAL_PERIOD_CHECK_SQL", "COST_BY_AREA_SQL", "RESPONSE_SHAPE_CHECK_SQL", "VALIDATE_WORKBOOK_LAYOUT_SQL",
-    "WORKBOOK_SUPPRESSION_REPORT_SQL",
+    "WORKBOOK_SUPPRESSION_REPORT_SQL", "REVISION_EVENTS_SQL", "WORKBOOK_CELLS_SQL",
 ]

@@ -179,3 +179,31 @@ class RevisionEvents:
 
     def table(self) -> DataFrame:
         return self.events.read()
+
+
+_OTHER_COLUMNS = ", ".join(c for c in schemas.WAGE_ROWS.fieldNames()
+                           if c not in ("path", "ingested_at", "sheet_idx", "row"))
+
+REVISION_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM wage_rows),
+d AS (SELECT DISTINCT path, ingested_at FROM wage_rows),
+e AS (
+  SELECT * FROM (SELECT path, ingested_at,
+                        lag(ingested_at) OVER (PARTITION BY path ORDER BY ingested_at) AS previous_at FROM d)
+  WHERE previous_at IS NOT NULL
+),
+cur AS (
+  SELECT e.path, e.ingested_at, e.previous_at, r.sheet_idx, r.row, (""" + _OTHER_COLUMNS + """) AS v
+  FROM e JOIN r USING (path, ingested_at)
+),
+prev AS (
+  SELECT e.path, e.ingested_at, e.previous_at, r.sheet_idx, r.row, (""" + _OTHER_COLUMNS + """) AS v
+  FROM e JOIN r ON r.path = e.path AND r.ingested_at = e.previous_at
+)
+SELECT coalesce(c.path, p.path) AS path, coalesce(c.ingested_at, p.ingested_at) AS ingested_at,
+       coalesce(c.previous_at, p.previous_at) AS previous_at, count(c.row) AS n_rows,
+       count(*) FILTER (WHERE c.row IS NULL OR p.row IS NULL OR c.v IS DISTINCT FROM p.v) AS n_changed
+FROM cur c FULL OUTER JOIN prev p
+  ON c.path = p.path AND c.ingested_at = p.ingested_at AND c.sheet_idx = p.sheet_idx AND c.row = p.row
+GROUP BY 1, 2, 3
+"""

@@ -6,14 +6,17 @@ from __future__ import annotations
 
 import tempfile
 
+import duckdb
+
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 from laborcost import schemas
 from laborcost.operators import factors, wages
 from laborcost.sources.responses import chosen_response_ids
 from laborcost.sources.tables import read_table
 from laborcost.streaming import deliveries
+from laborcost.streaming.deliveries import REVISION_EVENTS_SQL
 from laborcost.streaming import responses as stream_responses
 
 
@@ -75,6 +78,10 @@ def test_revision_events_report_the_redelivery(spark, small):
     wage_changed = late.where(F.col("a_mean.number").isNotNull()).select("sheet_idx", "row").distinct().count()
     assert revision.n_rows == late.select("sheet_idx", "row").distinct().count()
     assert revision.n_changed == wage_changed + 1
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW wage_rows AS SELECT * FROM read_parquet('{folder}/input/*/*.parquet')")
+    assert_same_rows(spark_rows(job.table()), duck_rows(con, REVISION_EVENTS_SQL))
 
 
 def test_latest_responses_upsert(spark, small):
