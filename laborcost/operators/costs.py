@@ -60,6 +60,26 @@ def cost_sector_method(panel_detail: DataFrame, labor_factors: DataFrame, input_
     return agg.where(F.col("n2") > 0).select(*keys, jbsc.alias("jbsc"))
 
 
+def cost_sector_method_by_release(panel_detail: DataFrame, labor_factors_all: DataFrame,
+                                  input_ratios: DataFrame) -> DataFrame:
+    """The sector-method cost per value-added workbook release: each release's
+    labor factors in turn, with the same panel and input ratios. Shows how much
+    the choice of release moves the estimate; for the current release it equals
+    ``cost_sector_method``."""
+    keys = ["path", "target", "year"]
+    s1 = panel_detail.join(labor_factors_all.select("path", "year", "naics", "l_w"), ["year", "naics"], "inner")
+    ratios = input_ratios.select("year", "naics", "gos_coe", "top_coe", "enepsi_coe", F.lit(True).alias("in_s2"))
+    t = s1.join(ratios, ["year", "naics"], "left").withColumn("in_s2", F.coalesce("in_s2", F.lit(False)))
+    load = F.lit(1.0) + F.col("gos_coe") + clamp_nonnegative(F.col("top_coe")) + F.col("enepsi_coe")
+    payroll = F.when(F.col("a_mean").isNotNull(), F.col("payroll").cast("double"))
+    term = F.when(F.col("in_s2"), payroll * F.col("l_w") * load)
+    s2 = F.col("in_s2")
+    agg = (t.groupBy(*keys)
+           .agg(F.sum("tot_emp").alias("s1_emp"), F.sum(F.when(s2, term)).alias("num"),
+                F.count(F.when(s2, 1)).alias("n2"), F.count(F.when(s2, term)).alias("n2_ok")))
+    jbsc = F.when(F.col("n2") == F.col("n2_ok"), ratio(F.col("num"), F.col("s1_emp")) / MONTHS)
+    return agg.where(F.col("n2") > 0).select(*keys, jbsc.alias("jbsc"))
+
 def compare_cost_methods(a: DataFrame, b: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Both estimates rounded half to even, for keys present in both."""
     keys = ["target", "year"] if keys is None else keys

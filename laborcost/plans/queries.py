@@ -150,6 +150,12 @@ def unmatched_sectors(spark: SparkSession, base: str) -> DataFrame:
     return costs.unmatched_sectors(e.panel_detail, e.labor_factors, e.input_ratios)
 
 
+def sector_factor_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """The sector-method cost under each value-added workbook release."""
+    e = _estimate(spark, base)
+    return costs.cost_sector_method_by_release(e.panel_detail, e.labor_factors_all, e.input_ratios)
+
+
 def cost_sector_method_remapped(spark: SparkSession, base: str) -> DataFrame:
     e = _estimate(spark, base)
     remapped = costs.remap_input_ratio_keys(e.input_ratios, e.inputs.industry_labels)

@@ -69,3 +69,12 @@ def test_annual_mean_equals_the_direct_weighted_mean(spark, small):
               .agg(F.sum("tot_emp").alias("tot_emp"),
                    (F.sum(F.col("tot_emp") * F.col("a_mean")) / F.sum("tot_emp")).alias("mean_wage")))
     assert_same_rows(spark_rows(e.annual), spark_rows(direct))
+
+
+def test_release_sensitivity_matches_the_current_release(spark, small):
+    e = Estimate(Inputs.load(spark, small))
+    by_release = costs.cost_sector_method_by_release(e.panel_detail, e.labor_factors_all, e.input_ratios)
+    releases = {r.path for r in by_release.select("path").distinct().collect()}
+    assert e.workbook in releases and len(releases) >= 1
+    current = by_release.where(F.col("path") == e.workbook).drop("path")
+    assert_same_rows(spark_rows(current), spark_rows(e.method_b))
