@@ -80,6 +80,16 @@ def cost_sector_method_by_release(panel_detail: DataFrame, labor_factors_all: Da
     jbsc = F.when(F.col("n2") == F.col("n2_ok"), ratio(F.col("num"), F.col("s1_emp")) / MONTHS)
     return agg.where(F.col("n2") > 0).select(*keys, jbsc.alias("jbsc"))
 
+def cost_aggregate_method_by_group(annual: DataFrame, multiplier_all: DataFrame,
+                                   use_ratios: DataFrame) -> DataFrame:
+    """The aggregate-method cost under every compensation series group's
+    multiplier, to show how much the choice of group moves the estimate; for
+    the headline group it equals ``cost_aggregate_method``."""
+    j = annual.join(multiplier_all, "year", "inner").join(use_ratios, "year", "inner")
+    load = F.lit(1.0) + F.col("ti_coe") + F.col("gos_coe") + F.col("top_coe")
+    car = F.col("mean_wage") * F.col("salary_to_total_compensation") * load / MONTHS
+    return j.select("group", "target", "year", car.alias("car"))
+
 def compare_cost_methods(a: DataFrame, b: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Both estimates rounded half to even, for keys present in both."""
     keys = ["target", "year"] if keys is None else keys
@@ -328,3 +338,35 @@ b AS (
 SELECT area, target, year, CAST(round_even(car, 0) AS BIGINT) AS car, CAST(round_even(jbsc, 0) AS BIGINT) AS jbsc
 FROM a JOIN b USING (area, target, year)
 """
+
+SECTOR_FACTOR_SENSITIVITY_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+lf AS (""" + LABOR_COST_FACTORS_SQL + """),
+ir AS (""" + INPUT_COST_RATIOS_SQL + """),
+t AS (
+  SELECT lf.path, p.target, p.year, p.tot_emp, ir.naics IS NOT NULL AS in_s2,
+         CASE WHEN ir.naics IS NOT NULL AND p.a_mean IS NOT NULL THEN
+           CAST(p.payroll AS DOUBLE) * lf.l_w
+           * (1 + ir.gos_coe + CASE WHEN ir.top_coe < 0 THEN 0 ELSE ir.top_coe END + ir.enepsi_coe) END AS term
+  FROM panel p JOIN lf USING (year, naics) LEFT JOIN ir USING (year, naics)
+)
+SELECT path, target, year,
+       CASE WHEN count(*) FILTER (WHERE in_s2) = count(term) FILTER (WHERE in_s2)
+            THEN sum(term) FILTER (WHERE in_s2) / nullif(sum(tot_emp), 0) / 12 END AS jbsc
+FROM t GROUP BY path, target, year HAVING count(*) FILTER (WHERE in_s2) > 0
+"""
+
+MULTIPLIER_GROUP_CHOICE_SQL = """
+WITH panel AS (""" + WAGE_PANEL_DETAIL_SQL + """),
+annual AS (
+  SELECT target, year,
+         CASE WHEN count(a_mean) = count(*) THEN CAST(sum(payroll) AS DOUBLE) / nullif(sum(tot_emp), 0) END
+           AS mean_wage
+  FROM panel GROUP BY target, year
+),
+mult AS (""" + COMPENSATION_MULTIPLIER_SQL + """),
+use AS (""" + USE_TABLE_RATIOS_SQL + """)
+SELECT m."group", a.target, a.year,
+       a.mean_wage * m.salary_to_total_compensation * (1 + u.ti_coe + u.gos_coe + u.top_coe) / 12 AS car
+FROM annual a JOIN mult m USING (year) JOIN use u USING (year)
+"""

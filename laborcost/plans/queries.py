@@ -150,6 +150,12 @@ def unmatched_sectors(spark: SparkSession, base: str) -> DataFrame:
     return costs.unmatched_sectors(e.panel_detail, e.labor_factors, e.input_ratios)
 
 
+def multiplier_group_choice(spark: SparkSession, base: str) -> DataFrame:
+    """The aggregate-method cost under every compensation series group."""
+    e = _estimate(spark, base)
+    return costs.cost_aggregate_method_by_group(e.annual, e.multiplier_all, e.use_ratios)
+
+
 def sector_factor_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     """The sector-method cost under each value-added workbook release."""
     e = _estimate(spark, base)

@@ -5,7 +5,7 @@ its query's code; this module gathers them for tests."""
 from laborcost.operators.costs import (
     COMPARE_COST_METHODS_SQL, COST_AGGREGATE_METHOD_SQL, COST_SECTOR_METHOD_SQL, COST_YEAR_OVER_YEAR_SQL,
     OCCUPATION_COST_RANKING_SQL, METHOD_B_COVERAGE_SQL, SECTOR_COST_BREAKDOWN_SQL, AREA_COST_SPREAD_SQL,
-    COST_SECTOR_METHOD_REMAPPED_SQL, COST_BY_AREA_SQL,
+    COST_SECTOR_METHOD_REMAPPED_SQL, COST_BY_AREA_SQL, MULTIPLIER_GROUP_CHOICE_SQL, SECTOR_FACTOR_SENSITIVITY_SQL,
 )
 from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
@@ -87,6 +87,8 @@ BY_QUERY = {
     "response_shape_check": RESPONSE_SHAPE_CHECK_SQL,
     "validate_workbook_layout": VALIDATE_WORKBOOK_LAYOUT_SQL,
     "workbook_suppression_report": WORKBOOK_SUPPRESSION_REPORT_SQL,
+    "sector_factor_sensitivity": SECTOR_FACTOR_SENSITIVITY_SQL,
+    "multiplier_group_choice": MULTIPLIER_GROUP_CHOICE_SQL,
 }
 
 # Whole jobs, round trips and streamed tables end equal to the table they build.
@@ -124,4 +126,5 @@ __all__ = [
     "COST_SECTOR_METHOD_REMAPPED_SQL", "INGEST_WAGE_ROWS_STREAM_SQL", "QUARANTINE_WAGE_ROWS_SQL",
     "ANNUAL_PERIOD_CHECK_SQL", "COST_BY_AREA_SQL", "RESPONSE_SHAPE_CHECK_SQL", "VALIDATE_WORKBOOK_LAYOUT_SQL",
     "WORKBOOK_SUPPRESSION_REPORT_SQL", "REVISION_EVENTS_SQL", "WORKBOOK_CELLS_SQL",
+    "MULTIPLIER_GROUP_CHOICE_SQL", "SECTOR_FACTOR_SENSITIVITY_SQL",
 ]

@@ -78,3 +78,10 @@ def test_release_sensitivity_matches_the_current_release(spark, small):
     assert e.workbook in releases and len(releases) >= 1
     current = by_release.where(F.col("path") == e.workbook).drop("path")
     assert_same_rows(spark_rows(current), spark_rows(e.method_b))
+
+
+def test_group_choice_matches_the_headline_group(spark, small):
+    e = Estimate(Inputs.load(spark, small))
+    by_group = costs.cost_aggregate_method_by_group(e.annual, e.multiplier_all, e.use_ratios)
+    headline = by_group.where(F.col("group") == e.group).drop("group")
+    assert_same_rows(spark_rows(headline), spark_rows(e.method_a))
