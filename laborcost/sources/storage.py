@@ -2,13 +2,11 @@
 
 Jobs write under the shared folder named by ``spark.checkpoint.dir``, the one
 every executor can reach. Each job run takes a fresh sub-folder, so a run only
-ever replaces what it wrote itself. On a local master with no setting, a new
-scratch folder is made for the session.
+ever replaces what it wrote itself. A session without the setting is refused.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +16,11 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new scratch folder only when
-    it is unset and the master is local."""
+    """The folder of the session's ``spark.checkpoint.dir``."""
     folder = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="laborcost-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not folder:
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors when building the session")
+    return folder.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -49,6 +39,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back: its plan
+    is cut, lost executors cost nothing already done, and its size is known to later joins."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replaces the CSV output at ``path``: a header row, fields with commas or
     quotes quoted, nulls as empty unquoted fields. ``single_file`` gathers the
