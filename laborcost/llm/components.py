@@ -1,0 +1,29 @@
+"""Connected components of a graph given as links between keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from laborcost.sources.storage import saved
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links`` (a, b): the smallest node it can reach.
+
+    Each round gives every node the smallest root among its own and its
+    neighbours', then replaces that root by its own root, so the number of rounds
+    grows with the logarithm of the longest path. Rounds end when nothing changes.
+    """
+    links = saved(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components")
+    roots = saved(links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node"), "components")
+    while True:
+        offers = links.join(roots, links["b"] == roots["node"]).select(F.col("a").alias("node"), "root")
+        least = roots.select("node", "root").union(offers).groupBy("node").agg(F.min("root").alias("root"))
+        above = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        old = roots.select("node", F.col("root").alias("old"))
+        new = saved(least.join(above, "root").join(old, "node")
+                    .select("node", F.least("root", "top").alias("root"), "old"), "components")
+        if new.where(F.col("root") != F.col("old")).isEmpty():
+            return new.select("node", "root")
+        roots = new.select("node", "root")
