@@ -2,11 +2,12 @@
 
 Two sets with a Jaccard similarity of at least ``t`` share at least ``T``, the
 larger set's size times ``t``, of their shingles. Let each set leave out its
-``T - 1`` most frequent shingles: two similar sets still share one of the rest.
+``T - c`` most frequent shingles: two similar sets still share ``c`` of the rest.
 
 1. Every distinct set posts its rest, the short lists. A list's sets, sorted by
    size, fall apart where the sizes differ too much; the first set of each part
-   leads it, and the pairs (leader, set) say which sets must meet.
+   leads it, and the pairs (leader, set) say which sets must meet. A set that
+   meets others in fewer than ``c`` lists has no similar set and goes no further.
 2. The sets of one leader meet in a block. Large blocks are cut into chunks, and
    every two chunks meet in a task of bounded size.
 3. In a block, an inverted index answers T-occurrence queries by DivideSkip: the
@@ -53,6 +54,11 @@ def needed(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-size * percent // 100)
 
 
+def occurrences(size: int) -> int:
+    """Short lists, the ``c`` above, that a set of ``size`` shares with every similar set that is no smaller."""
+    return 1 + size // 50
+
+
 def _keys(keys: np.ndarray, repeats: np.ndarray) -> pa.Array:
     """Each 16-byte key so many times, as an Arrow column."""
     data = np.repeat(keys, repeats, axis=0)
@@ -87,7 +93,7 @@ def _postings(texts: DataFrame, size: int, percent: int, frequency: np.ndarray)
                     key = set_key(one)
                     if len(one) and key not in seen:
                         seen.add(key)
-                        rest = len(one) - int(needed(len(one), percent)) + 1
+                        rest = len(one) - int(needed(len(one), percent)) + occurrences(len(one))
                         order = np.lexsort((one, frequency[(one % np.uint64(COUNTERS)).astype(np.int64)]))
                         lists.append(one[order[:rest]])
                         keys.append((key, len(one)))
@@ -104,27 +110,34 @@ def _postings(texts: DataFrame, size: int, percent: int, frequency: np.ndarray)
 def _leaders(postings: DataFrame, percent: int) -> DataFrame:
     """``leader, key, size``: the distinct pairs of a set and the first set of its part of a list."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, size, leader, leader_size, alone = None, 0, b"", 0, True
-        pairs = set()
-        emit = lambda: pa.RecordBatch.from_arrays(
-            [pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1] for p in pairs], pa.binary()), pa.array([p[2] for p in pairs], pa.int64())],
-            names=["leader", "key", "size"])
+        shingle, size, last, leader, leader_size = None, 0, b"", b"", 0
+        lists: dict[tuple[bytes, bytes, int], int] = {}
+        alone = True
+
+        def emit() -> pa.RecordBatch:
+            columns = list(zip(*lists)) or [[]] * 3
+            return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))), pa.array(lists.values(), pa.int64())],
+                                              names=["leader", "key", "size", "lists"])
         for batch in batches:
             for g, n, key in zip(*(c.to_pylist() for c in batch.columns)):
-                if g == shingle and n * percent <= size * 100:
-                    if key != leader:
-                        pairs.add((leader, leader, leader_size))
-                        pairs.add((leader, key, n))
-                else:
-                    leader, leader_size = key, n
-                shingle, size = g, n
-            if len(pairs) > 100_000:
+                if g != shingle or n * percent > size * 100:
+                    leader, leader_size, alone = key, n, True
+                elif key != last:
+                    for member in ((leader, leader, leader_size), (leader, key, n))[not alone:]:
+                        lists[member] = lists.get(member, 0) + 1
+                    alone = False
+                shingle, size, last = g, n, key
+            if len(lists) > 100_000:
                 yield emit()
-                pairs.clear()
+                lists.clear()
         yield emit()
 
     sorted_lists = postings.repartition("shingle").sortWithinPartitions("shingle", "size", "key")
-    return sorted_lists.mapInArrow(lead, "leader binary, key binary, size bigint").distinct()
+    pairs = saved(sorted_lists.mapInArrow(lead, "leader binary, key binary, size bigint, lists bigint")
+                  .groupBy("leader", "key", "size").agg(F.sum("lists").alias("lists")), "near-copies")
+    smaller = F.floor(F.col("size") * percent / 100)
+    able = pairs.groupBy("key", "size").agg(F.sum("lists").alias("lists")).where(F.col("lists") >= 1 + F.floor(smaller / 50))
+    return pairs.join(able.select("key"), "key", "left_semi").select("leader", "key", "size")
 
 
 class Index:
@@ -237,7 +250,8 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     only_text = texts.select("text")
     postings = _postings(only_text, shingle, percent, _frequencies(only_text, shingle))
     pairs = saved(_leaders(postings, percent), "near-copies")
-    chunks = pairs.groupBy("leader").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    chunks = (pairs.groupBy("leader").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).cast("int").alias("chunks"), F.count("*").alias("members"))
+              .where("members > 1").drop("members"))
     own = F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: F.struct("leader", F.least(own, i), F.greatest(own, i)))
     blocks = pairs.join(chunks, "leader").select("key", F.explode(meets).alias("block"))
