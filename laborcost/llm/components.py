@@ -15,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     neighbours', then replaces that root by its own root, so the number of rounds
     grows with the logarithm of the longest path. Rounds end when nothing changes.
     """
-    links = saved(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components")
+    links = saved(links.select("a", "b"), "components")  # read twice below
+    links = saved(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components")
     roots = saved(links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node"), "components")
     while True:
         offers = links.join(roots, links["b"] == roots["node"]).select(F.col("a").alias("node"), "root")

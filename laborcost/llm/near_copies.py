@@ -34,6 +34,8 @@ from laborcost.sources.storage import saved
 
 # Hashed counters of shingle frequencies; every task emits at most so many rows.
 COUNTERS = 1 << 16
+# Hashed marks of the keys whose texts are needed; a text without a mark isn't moved.
+MARKS = 1 << 21
 # Shingles in one chunk of a block; a task holds two chunks.
 CHUNK_SHINGLES = 2_000_000
 
@@ -198,6 +200,14 @@ def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def _marked(pairs: DataFrame) -> np.ndarray:
+    """Whether any key of ``pairs`` falls on each mark: at most ``MARKS`` numbers reach the driver."""
+    mark = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long") % MARKS
+    marks = np.zeros(MARKS, bool)
+    marks[pairs.select(mark.alias("mark")).distinct().toArrow().column("mark").to_numpy()] = True
+    return marks
+
+
 def _links(blocks: DataFrame, size: int, percent: int) -> DataFrame:
     """``blocks`` (block, key, text) to links (a, b) that join the similar sets of each block."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +251,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
                     sets = shingle_sets(part.column("text"), shingle)
                     keys = [set_key(s) if len(s) else None for s in sets]
                     if with_text:
-                        new = [k is not None and k not in seen and not seen.add(k) for k in keys]
+                        new = [k is not None and marks[int.from_bytes(k[:4]) % MARKS] and k not in seen and not seen.add(k) for k in keys]
                         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), part.column("text")], names=["key", "text"]).filter(pa.array(new, pa.bool_()))
                     else:
                         yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary())], names=["id", "n_shingles", "key"])
@@ -250,6 +260,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     only_text = texts.select("text")
     postings = _postings(only_text, shingle, percent, _frequencies(only_text, shingle))
     pairs = saved(_leaders(postings, percent), "near-copies")
+    marks = _marked(pairs)
     chunks = (pairs.groupBy("leader").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).cast("int").alias("chunks"), F.count("*").alias("members"))
               .where("members > 1").drop("members"))
     own = F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")
