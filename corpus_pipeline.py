@@ -34,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that hold a passage of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("key"), decontamination.text_key(F.col("text")) == F.col("key"), "left_anti")
+    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark")).where("hit is not null")
+    return docs.join(leaks.select("key").distinct(), decontamination.text_key(F.col("text")) == F.col("key"), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

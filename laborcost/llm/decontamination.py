@@ -33,6 +33,11 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def gram_size(window: int) -> int:
+    """Words hashed together in windows of this size."""
+    return max(1, window // 2)
+
+
 def _run(start: Column, size: int) -> Column:
     return F.slice("words", start, size)
 
@@ -44,13 +49,16 @@ def _grams(size: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.xxhash64(_run(i, size)))
 
 
-def _fingerprints(rows: DataFrame, window: int, gram: int) -> DataFrame:
-    """``rows`` (key, words) to one row for each distinct smallest gram hash of a window."""
-    width = window - gram + 1
-    hashed = rows.where(F.size("words") >= window).select("key", _grams(gram).alias("hashes"))
-    least = F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - width + 1),
-                        lambda _, i: F.array_min(F.slice("hashes", i + 1, width)))
-    return hashed.select("key", F.explode(F.array_distinct(least)).alias("hash"))
+def _fingerprints(rows: DataFrame, windows: list[int]) -> DataFrame:
+    """``rows`` with ``marks``: the distinct smallest gram hashes of its windows of these sizes."""
+    columns = rows.columns
+    for window in windows:
+        width = window - gram_size(window) + 1
+        least = F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - width + 1),
+                            lambda _, i: F.array_min(F.slice("hashes", i + 1, width)))
+        rows = (rows.withColumn("hashes", F.when(F.size("words") >= window, _grams(gram_size(window))))
+                .withColumn(f"marks{window}", F.when(F.col("hashes").isNotNull(), F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))))
+    return rows.select(*columns, F.concat(*(f"marks{w}" for w in windows)).alias("marks"))
 
 
 def _windows(rows: DataFrame, window: int, starts: Column | None = None) -> DataFrame:
@@ -61,40 +69,40 @@ def _windows(rows: DataFrame, window: int, starts: Column | None = None) -> Data
 
 
 def _occurrences(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """``key, start, size, item``: where windows of the items occur in the distinct ``texts`` (key, text)."""
-    gram = max(1, window // 2)
-    width = window - gram + 1
+    """``key, start, size, item``: where the items' windows occur in ``texts`` (key, words, hits), near the hits."""
+    gram = gram_size(window)
     passages = saved(_windows(items.withColumnRenamed("item", "key"), window)
                      .select(F.col("key").alias("item"), "window").distinct(), "decontamination")
-    marks = saved(_fingerprints(items.withColumnRenamed("item", "key"), window, gram)
-                  .select("hash").distinct(), "decontamination")
-    rows = texts.select("key", words(F.col("text")).alias("words"))
-    hits = saved(_fingerprints(rows, window, gram).join(marks, "hash").groupBy("key")
-                 .agg(F.collect_set("hash").alias("hits")), "decontamination")
-    found = (texts.join(hits, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("hits").alias("hits"))
-             .select("key", "hits", words(F.col("text")).alias("words"))
-             .select("key", "hits", "words", _grams(gram).alias("hashes")))
+    found = texts.where(F.size("words") >= window).withColumn("hashes", _grams(gram))
     starts = F.filter(F.sequence(F.lit(1), F.size("words") - window + 1),
-                      lambda i: F.arrays_overlap(F.slice("hashes", i, width), F.col("hits")))
+                      lambda i: F.arrays_overlap(F.slice("hashes", i, window - gram + 1), F.col("hits")))
     return (_windows(found, window, starts).join(passages, "window")
             .select("key", "start", F.lit(window).alias("size"), "item"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text",
+def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """For each distinct document text that holds an item's window: ``key`` (see ``text_key``),
-    ``hit`` (positions of the words inside occurring windows, from 0) and ``items`` (their ids as text, sorted).
+    """For every row its id, ``key`` (see ``text_key``), ``n_words``, ``hit`` (positions of the words
+    inside occurring windows, from 0) and ``items`` (their ids as text, sorted); both null without a hit.
 
     Texts and items without words, or null, match nothing. A null item id counts
-    as a hit but is not listed. Equal texts give one row, whatever their number.
+    as a hit but is not listed. Repeated rows each give a row; equal texts are compared once.
     """
     texts = docs.select(text_key(F.col(text_column)).alias("key"), F.col(text_column).alias("text"))
     parts = items.select(F.col(item_column).cast("string").alias("item"), words(F.col(item_text_column)).alias("words"))
-    parts = parts.where(F.size("words") > 0).withColumn("size", F.least(F.size("words"), F.lit(WINDOW)))
-    parts = saved(parts, "decontamination")
-    sizes = [r["size"] for r in parts.select("size").distinct().collect()] or [WINDOW]
-    found = reduce(DataFrame.union, [
-        _occurrences(texts, parts.where(F.col("size") == n).select("item", "words"), n) for n in sorted(sizes)])
+    parts = saved(parts.where(F.size("words") > 0).withColumn("size", F.least(F.size("words"), F.lit(WINDOW))), "decontamination")
+    sizes = sorted(r["size"] for r in parts.select("size").distinct().collect()) or [WINDOW]
+    of_size = {n: parts.where(F.col("size") == n).select("item", "words") for n in sizes}
+
+    rows = docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("key"), words(F.col(text_column)).alias("words"))
+    rows = saved(_fingerprints(rows, sizes).select("id", "key", F.size("words").cast("long").alias("n_words"), "marks"), "decontamination")
+    marks = saved(reduce(DataFrame.union, [_fingerprints(of_size[n], [n]).select(F.explode("marks").alias("mark")) for n in sizes]).distinct(), "decontamination")
+    hits = saved(rows.select("key", F.explode("marks").alias("mark")).join(marks, "mark").groupBy("key")
+                 .agg(F.collect_set("mark").alias("hits")), "decontamination")
+    near = saved(texts.join(hits, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("hits").alias("hits"))
+                 .select("key", "hits", words(F.col("text")).alias("words")), "decontamination")
+    found = reduce(DataFrame.union, [_occurrences(near, of_size[n], n) for n in sizes])
     covered = F.array_distinct(F.flatten(F.transform(F.collect_set(F.struct("start", "size")),
                                                      lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1))))
-    return found.groupBy("key").agg(covered.alias("hit"), F.sort_array(F.collect_set("item")).alias("items"))
+    leaks = found.groupBy("key").agg(covered.alias("hit"), F.sort_array(F.collect_set("item")).alias("items"))
+    return rows.drop("marks").join(leaks, "key", "left").select(F.col("id").alias(id_column), "key", "n_words", "hit", "items")

@@ -127,7 +127,8 @@ def _n_grams(texts: DataFrame, words: np.ndarray) -> dict[tuple[int, ...], int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, text = _numbered(part.column("text"), words)
+                hashes, first = tokens(part.column("text"))
+                ids, text = _numbered(hashes, words), np.repeat(np.arange(len(part)), np.diff(first))
                 for size in (2, 3):
                     grams = np.zeros(max(len(ids) - size + 1, 0), np.int64)
                     inside = text[:len(grams)] == text[len(text) - len(grams):]
@@ -143,12 +144,12 @@ def _n_grams(texts: DataFrame, words: np.ndarray) -> dict[tuple[int, ...], int]:
             for g, n in zip(found.column("gram").to_pylist(), found.column("n").to_pylist())}
 
 
-def _numbered(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's place in ``words``, or -1, and its text."""
-    hashes, first = tokens(texts)
-    at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-    known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-    return np.where(known, at, -1), np.repeat(np.arange(len(texts)), np.diff(first))
+def _numbered(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each token's place in ``words`` (sorted hashes), or -1."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
 
 
 def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,14 +181,15 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     machine = build(single, 10 ** (np.log10(single + SMOOTHING) - denominator), _n_grams(training, words))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(n_frequent + SMOOTHING)
+        logs, number = np.log10(n_frequent + SMOOTHING), np.full(len(frequent), -1)
+        number[chosen] = np.arange(len(chosen))
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = tokens(part.column("text"))
-                place, text = _numbered(part.column("text"), frequent)
+                place, text = _numbered(hashes, frequent), np.repeat(np.arange(len(part)), np.diff(first))
                 known = place >= 0
                 own = np.bincount(text[known], logs[place[known]], len(part))
-                ids = _numbered(part.column("text"), words)[0].tolist()
+                ids = np.where(known, number[place], -1).tolist()
                 gains = [machine.gain(ids[a:b]) for a, b in zip(first[:-1], first[1:])]
                 rare = hashes[~known].view(np.int64)
                 at = np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=len(part)))]).astype(np.int32)

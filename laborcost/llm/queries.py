@@ -46,14 +46,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many of every document's words stand in benchmark passages, and in which items."""
-    docs = table(spark, folder, "documents")
-    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
-    own = docs.select("doc_id", decontamination.text_key(F.col("text")).alias("key"),
-                      F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
-    return own.join(leaks.select("key", F.size("hit").alias("n_hit"), F.size("items").alias("n_items"), F.array_join("items", ",").alias("items")),
-                    "key", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-        F.sha2(F.coalesce("items", F.lit("")), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
+    found = decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    size = lambda column: F.when(F.col(column).isNull(), 0).otherwise(F.size(column)).cast("long")
+    return found.select("doc_id", "n_words", size("hit").alias("n_hit"), size("items").alias("n_items"),
+                        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
+                        F.col("hit").isNotNull().alias("contaminated"))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
