@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.llm.components import components
 from laborcost.llm.words import WHITE_SPACE, find_words, shingles, slices
+from laborcost.operators.closure import connected_labels
 from laborcost.sources.storage import saved
 
 # Hashed counters of shingle frequencies; every task emits at most so many rows.
@@ -267,12 +267,14 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: F.struct("leader", F.least(own, i), F.greatest(own, i)))
     blocks = pairs.join(chunks, "leader").select("key", F.explode(meets).alias("block"))
     blocks = blocks.select("key", F.xxhash64("block").alias("block"))
-    linked = components(_links(blocks.join(only_text.mapInArrow(keyed(True), "key binary, text string"), "key"), shingle, percent))
+    links = saved(_links(blocks.join(only_text.mapInArrow(keyed(True), "key binary, text string"), "key"), shingle, percent), "near-copies")
+    ends = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a")).distinct()
+    linked = connected_labels(ends).select(F.col("node").alias("key"), F.col("label").alias("root"))
 
     kind = texts.schema["id"].dataType.simpleString()
     rows = saved(texts.mapInArrow(keyed(False), f"id {kind}, n_shingles bigint, key binary"), "near-copies")
     named = (rows.where("key is not null").groupBy("key").agg(F.min("id").alias("id"))
-             .join(linked.withColumnRenamed("node", "key"), "key", "left")
+             .join(linked, "key", "left")
              .select("key", "id", F.coalesce("root", "key").alias("root")))
     groups = named.groupBy("root").agg(F.min("id").alias("group"))
     return (rows.join(named.join(groups, "root").select("key", "group"), "key", "left")
