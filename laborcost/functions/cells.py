@@ -7,7 +7,7 @@ from laborcost.functions.checks import fail
 
 # Suppressed or unreadable survey cells are text; only text made of two or
 # more ASCII digits is read as a number.
-_DIGITS_ONLY = r"^[0-9]{2,}$"
+_DIGITS_ONLY = r"^[0-9]{2,}\z"
 
 
 def whole_number(number: Column, what: str) -> Column:

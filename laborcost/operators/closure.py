@@ -1,11 +1,9 @@
 """Connected components of occupation codes linked by crosswalk rows.
 
 Codes are nodes; every crosswalk row links the codes it holds. Each node's
-label is repeatedly replaced by the smallest label among itself and its
-neighbours until no label changes. Each round is a join and a grouped minimum.
-The edges and each round's labels are checkpointed to the session's shared
-checkpoint folder, so a round starts from written data and the plan does not
-grow with the number of rounds.
+label is repeatedly replaced by the smallest label near it until no label
+changes. The edges and each round's labels are written to the shared folder, so
+a round starts from saved data and the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborcost.sources.storage import saved
+
 
 def _edges(rows: DataFrame, cols: list[str]) -> DataFrame:
     """Undirected edges from each code of a row to the smallest code of the row
@@ -25,21 +25,28 @@ def _edges(rows: DataFrame, cols: list[str]) -> DataFrame:
             .distinct())
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)``: the smallest node of each node's component."""
-    edges = edges.checkpoint()
-    labels = (edges.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        offers = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = labels.union(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node of each node's component, for edges
+    ``(src, dst)`` that hold both directions.
+
+    Each round gives every node the smallest label among its own and its
+    neighbours', then replaces that label by its own label, so rounds grow with
+    the logarithm of the longest path. They end when no label changes.
+    """
+    edges = saved(edges, "closure")
+    labels = saved(edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
+                   .withColumnRenamed("src", "node"), "closure")
+    while True:
+        offers = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
+                  .select(F.col("src").alias("node"), "label"))
+        least = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
+        above = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        old = labels.select("node", F.col("label").alias("old"))
+        new = saved(least.join(above, "label").join(old, "node")
+                    .select("node", F.least("label", "top").alias("label"), "old"), "closure")
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def occupation_code_closure(hybrid: DataFrame, legacy: DataFrame) -> DataFrame:

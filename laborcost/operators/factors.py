@@ -118,17 +118,19 @@ def account_measures(records: DataFrame) -> DataFrame:
         aggs += [F.max(F.when(hit, value)).alias(a), F.count(F.when(hit, 1)).alias("n_" + a),
                  F.count(F.when(hit & F.col("data_value").isNotNull(), 1)).alias("nn_" + a)]
     agg = rec.groupBy(F.col("year"), F.col("industry").alias("naics")).agg(*aggs)
-    naics = checked(F.col("naics"), reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels]),
-                    F.concat(F.lit("accounts label repeated in year "),
-                             F.col("year").cast("string"), F.lit(" industry "), F.col("naics")))
+    def once(value: Column) -> Column:
+        """The check is inside every value, as a filter on any of them may run first."""
+        return checked(value, reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels]),
+                       F.concat(F.lit("accounts label repeated in year "),
+                                F.col("year").cast("string"), F.lit(" industry "), F.col("naics")))
     has_null = reduce(or_, [(F.col("n_" + _alias(lab)) == 1) & (F.col("nn_" + _alias(lab)) == 0)
                             for lab in labels])
     absent = F.array_compact(F.array(*[F.when(F.col("n_" + _alias(lab)) == 0, F.lit(lab))
                                        for lab in sorted(labels)]))
     filled = {_alias(lab): F.when(F.col("n_" + _alias(lab)) == 0, F.lit(0.0)).otherwise(F.col(_alias(lab)))
               for lab in labels}
-    return agg.select("year", naics.alias("naics"), has_null.alias("has_null"), absent.alias("absent"),
-                      *[v.alias(k) for k, v in filled.items()])
+    return agg.select("year", once(F.col("naics")).alias("naics"), once(has_null).alias("has_null"), absent.alias("absent"),
+                      *[once(v).alias(k) for k, v in filled.items()])
 
 
 def input_cost_ratios(measures: DataFrame) -> DataFrame:

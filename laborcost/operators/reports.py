@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborcost import schemas
-from laborcost.functions import ratio, strip_space
+from laborcost.functions import decimal_or_null, ratio, strip_space
 from laborcost.operators import costs, factors, wages
 from laborcost.sources import sheets
 from laborcost.operators.factors import (
@@ -22,7 +22,7 @@ from laborcost.operators.wages import (
 )
 from laborcost.sources.responses import CHOSEN_RESPONSES_SQL, SERIES_PAYLOAD_SCAN_SQL
 from laborcost.sources.sheets import SHEET_INDEX_LOOKUP_SQL
-from laborcost.sources.survey_files import FILE_SET_SCAN_SQL, current_survey_rows, file_set_scan
+from laborcost.sources.survey_files import FILE_SET_SCAN_SQL, current_survey_rows, is_survey_file
 
 COPY_KEYS = ["path", "ingested_at", "sheet_idx", "row"]
 
@@ -42,20 +42,15 @@ def delivery_report(wage_rows: DataFrame) -> DataFrame:
                      F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"),
                      F.max_by("rows", "ingested_at").alias("latest_rows"),
                      F.sum("repeats").alias("repeats")))
-    selected = file_set_scan(wage_rows).select("path", "selected")
-    return (per_path.join(selected, "path", "inner")
-            .select("path", "selected", "deliveries", "first_at", "last_at", "latest_rows", "repeats"))
+    return (per_path.select("path", is_survey_file(F.col("path")).alias("selected"), "deliveries", "first_at", "last_at", "latest_rows", "repeats"))
 
 
 def repeated_observation_counts(wage_rows: DataFrame) -> DataFrame:
     """Per survey year: current rows outside public administration, the
     observations they give, and the number removed as repeats."""
     parsed = wages.parse_observations(current_survey_rows(wage_rows))
-    n_rows = parsed.groupBy("year").agg(F.count(F.lit(1)).alias("n_rows"))
-    n_obs = (parsed.select(*wages.OBSERVATION_COLUMNS).distinct()
-             .groupBy("year").agg(F.count(F.lit(1)).alias("n_obs")))
-    return (n_rows.join(n_obs, "year", "left")
-            .select("year", "n_rows", F.coalesce("n_obs", F.lit(0)).alias("n_obs"))
+    copies = parsed.groupBy(*wages.OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return (copies.groupBy("year").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_obs"))
             .withColumn("removed", F.col("n_rows") - F.col("n_obs")))
 
 
@@ -83,7 +78,7 @@ def quarantine_reasons() -> dict:
         "fractional_tot_emp": fractional("tot_emp"),
         "fractional_a_mean": fractional("a_mean"),
         "null_naics": F.col("naics").isNull(),
-        "bad_occ_code": ~F.coalesce(F.col("occ_code").rlike(r"^[0-9]{2}-[0-9]{4}$"), F.lit(False)),
+        "bad_occ_code": ~F.coalesce(F.col("occ_code").rlike(r"^[0-9]{2}-[0-9]{4}\z"), F.lit(False)),
     }
 
 
@@ -207,14 +202,10 @@ def accounts_fill_report(measures: DataFrame) -> DataFrame:
     return measures.select("year", "naics", "absent", "has_null", (~F.col("has_null")).alias("kept"))
 
 
-def _decimal(text):
-    return text.try_cast("double")
-
-
 def series_annual_means(observations: DataFrame) -> DataFrame:
     """Per series and year: observations, values that are not numbers, and the
     mean of the others."""
-    v = _decimal(F.col("value"))
+    v = decimal_or_null(F.col("value"))
     return (observations.groupBy("series_id", "year")
             .agg(F.count(F.lit(1)).alias("n_obs"), F.count(F.when(v.isNull(), 1)).alias("n_bad"),
                  F.avg(v).alias("mean_value")))
@@ -258,7 +249,7 @@ def industry_code_collisions(labels: DataFrame) -> DataFrame:
     return (coded.groupBy("naics").agg(keys.alias("keys"))
             .where(F.size("keys") >= 2)
             .select("naics", F.col("keys")[0]["key"].alias("winner"),
-                    F.transform(F.slice("keys", 2, 1_000_000), lambda s: s["key"]).alias("losers"),
+                    F.transform(F.slice("keys", F.lit(2), F.size("keys")), lambda s: s["key"]).alias("losers"),
                     F.size("keys").cast("int").alias("n_keys")))
 
 
@@ -284,8 +275,9 @@ def workbook_suppression_report(cells: DataFrame) -> DataFrame:
     lookup = sheets.sheet_index_lookup(cells)
     years = F.sequence(F.lit(schemas.FIRST_YEAR), F.lit(schemas.LAST_YEAR))
     measures = lookup.groupBy("path").agg(F.collect_list(F.struct("measure", "sheet_idx")).alias("m"))
-    grid = (sheets.industry_rows(cells).join(measures, "path", "inner")
-            .select("path", "row", F.explode("m").alias("m"), F.explode(years).alias("year"))
+    rows = F.sequence(*(F.lit(r) for r in schemas.INDUSTRY_ROWS))
+    grid = (measures.select("path", "m", F.explode(rows).alias("row"))
+            .select("path", "row", F.explode("m").alias("m")).select("path", "row", "m", F.explode(years).alias("year"))
             .select("path", "row", "m.measure", "m.sheet_idx",
                     (F.col("year") - schemas.FIRST_YEAR + schemas.FIRST_YEAR_COL).alias("col")))
     last_col = schemas.FIRST_YEAR_COL + schemas.LAST_YEAR - schemas.FIRST_YEAR

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.functions import parse_suppressed_number, ratio, require
-from laborcost.operators.joins import sized
 from laborcost.schemas import PUBLIC_ADMINISTRATION
 from laborcost.sources.sheets import hybrid_crosswalk, legacy_crosswalk
+from laborcost.sources.storage import saved
 from laborcost.sources.survey_files import current_survey_rows
 
 OBSERVATION_COLUMNS = ["area", "year", "occ_code", "occ_title", "naics", "tot_emp", "a_mean"]
@@ -71,11 +71,16 @@ def complete_target_observations(observations: DataFrame, code_set: DataFrame) -
     return complete.join(code_set, "occ_code", "inner")
 
 
+def payroll() -> Column:
+    """Headcount times mean wage, in a type whose sums do not overflow."""
+    return F.col("tot_emp").cast("decimal(19,0)") * F.col("a_mean").cast("decimal(19,0)")
+
+
 def panel_with_payroll(target_obs: DataFrame, keys: list[str]) -> DataFrame:
     """Headcount, exact payroll and weighted mean wage per ``keys``."""
     return (target_obs.groupBy(*keys)
             .agg(F.sum("tot_emp").alias("tot_emp"),
-                 F.sum(F.col("tot_emp") * F.col("a_mean")).alias("payroll"))
+                 F.sum(payroll()).alias("payroll"))
             .withColumn("a_mean", ratio(F.col("payroll"), F.col("tot_emp"))))
 
 
@@ -87,7 +92,7 @@ def wage_panel_detail(wage_rows: DataFrame, cells: DataFrame, by_area: bool = Fa
     removed: the code filter is row-level, so it commutes with ``distinct`` and
     cuts the shuffled volume to the target occupations.
     """
-    codes = sized(code_set_from_cells(cells))
+    codes = saved(code_set_from_cells(cells), "code-set")
     wanted = codes.select("occ_code").distinct()
     rows = (current_survey_rows(wage_rows).where(whole_cells())
             .join(wanted, "occ_code", "left_semi"))
@@ -126,7 +131,7 @@ def global_weighted_mean(observations: DataFrame) -> DataFrame:
     complete = (F.count("tot_emp") == F.count(F.lit(1))) & (F.count("a_mean") == F.count(F.lit(1)))
     agg = (observations.groupBy("occ_code")
            .agg(F.count(F.lit(1)).alias("n_rows"), complete.alias("complete"),
-                F.sum("tot_emp").alias("emp"), F.sum(F.col("tot_emp") * F.col("a_mean")).alias("pay")))
+                F.sum("tot_emp").alias("emp"), F.sum(payroll()).alias("pay")))
     return agg.select("occ_code", "n_rows",
                       F.when(F.col("complete"), F.col("emp")).alias("tot_emp"),
                       F.when(F.col("complete"), ratio(F.col("pay"), F.col("emp"))).alias("mean_wage"))

@@ -87,13 +87,13 @@ def estimate_person_month_cost(spark: SparkSession, inputs: Inputs, out: str,
     """Runs the five build jobs into ``out``, costs every target by both methods,
     writes the sectors the sector method loses and the rounded result (one CSV
     file with a header), and returns the result read back."""
-    panel = build_wage_panel(spark, inputs, f"{out}/wage_panel")
+    panel = wages.wage_panel_detail(inputs.wage_rows, inputs.sheet_cells)
+    detail = _written(spark, panel, f"{out}/wage_panel", ["target", "year", "naics", "tot_emp", "a_mean"])
     mult = build_compensation_multiplier(spark, inputs, f"{out}/compensation_multiplier")
     use = build_use_ratios(spark, inputs, f"{out}/use_ratios", industry)
     lf = build_labor_factors(spark, inputs, f"{out}/labor_factors")
     ir = build_input_ratios(spark, inputs, f"{out}/input_ratios")
 
-    detail = panel.withColumn("payroll", F.col("tot_emp") * F.col("a_mean"))
     annual = wages.annual_mean_wage(detail)
     factors_current = lf.where(F.col("path") == workbook)
     a = costs.cost_aggregate_method(annual, factors.multiplier_for_group(mult, group), use)

@@ -215,7 +215,7 @@ def csv_sink(spark: SparkSession, base: str) -> DataFrame:
     """The rounded cost results written twice to one folder; the second write
     replaces the first."""
     out = storage.run_folder(spark, "csv_sink")
-    result = _estimate(spark, base).compared
+    result = storage.saved(_estimate(spark, base).compared, "csv_sink")
     storage.write_csv(result, out)
     storage.write_csv(result, out)
     return storage.read_csv(spark, out, jobs.RESULT)
@@ -236,9 +236,11 @@ def suppression_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_wage_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined current survey rows, written to a new folder and read back."""
-    quarantined, _ = reports.quarantine_wage_rows(_inputs(spark, base).wage_rows)
+    """Quarantined current survey rows, written to a new folder and read back.
+    The observations of the other rows are written beside them."""
+    quarantined, usable = reports.quarantine_wage_rows(_inputs(spark, base).wage_rows)
     out = storage.run_folder(spark, "quarantine_wage_rows")
+    storage.write_table(wages.parse_observations(usable).select(*wages.OBSERVATION_COLUMNS).distinct(), f"{out}-observations")
     storage.write_table(quarantined, out)
     return storage.read_table(spark, out)
 

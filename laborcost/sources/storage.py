@@ -2,11 +2,13 @@
 
 Jobs write under the shared folder named by ``spark.checkpoint.dir``, the one
 every executor can reach. Each job run takes a fresh sub-folder, so a run only
-ever replaces what it wrote itself. A session without the setting is refused.
+ever replaces what it wrote itself. On a local master without the setting, a
+new scratch folder serves the session.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder of the session's ``spark.checkpoint.dir``."""
     folder = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="laborcost-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors when building the session")
     return folder.rstrip("/")
@@ -55,13 +60,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (out.write.mode("overwrite")
      .option("header", True).option("quoteAll", False).option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a headed CSV with a declared schema, matching columns by header
-    name and failing on a malformed row."""
+    name and failing on a malformed row. An unquoted empty field is null, a
+    quoted one is empty text: nulls are marked by a character no field holds."""
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
-            .option("escape", '"').option("nullValue", "").option("emptyValue", "")
+            .option("escape", '"').option("nullValue", "\u0001").option("emptyValue", "")
             .csv(path))

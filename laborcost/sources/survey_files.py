@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.operators.joins import sized
+from laborcost.sources.storage import saved
 
 _FOLDER = r"^oesm([0-9]{2})in4$"
 
@@ -56,28 +56,27 @@ def file_set_scan(wage_rows: DataFrame) -> DataFrame:
                     "deliveries", "latest_ingested_at"))
 
 
-def latest_deliveries(wage_rows: DataFrame, selected_only: bool = True) -> DataFrame:
-    """``(path, ingested_at, year)`` of each path's latest delivery.
-
-    One row per path: small next to the rows it filters, so the join that
-    follows broadcasts it once its size is checked.
-    """
-    rows = wage_rows.where(is_survey_file(F.col("path"))) if selected_only else wage_rows
-    return (rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
-            .withColumn("year", survey_year(F.col("path"))))
+def redelivered_paths(wage_rows: DataFrame) -> DataFrame:
+    """``(path, latest_at)`` of the survey files that were delivered more than once."""
+    return (wage_rows.where(is_survey_file(F.col("path"))).groupBy("path")
+            .agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("latest_at"))
+            .where(F.col("first_at") < F.col("latest_at")).select("path", "latest_at"))
 
 
 def current_survey_rows(wage_rows: DataFrame) -> DataFrame:
     """Rows of selected paths from their latest delivery, first worksheet only,
     with the file's survey ``year`` added.
 
-    The path rules are applied to the rows first, ahead of the join: checks
-    that later steps push down into this scan (a fractional cell fails the
-    job) then only see rows of selected files.
+    Few files are delivered again, so only their paths are joined. Later steps
+    fail the job on a bad cell, and the optimizer may run them before superseded
+    rows are dropped: the cells of those rows are blanked by the same test.
     """
-    latest = sized(latest_deliveries(wage_rows))
-    return (wage_rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1))
-            .join(latest, ["path", "ingested_at"], "inner"))
+    again = saved(redelivered_paths(wage_rows), "redelivered")
+    current = F.col("latest_at").isNull() | (F.col("ingested_at") == F.col("latest_at"))
+    cells = {c: F.when(current, F.col(c)) for c in ("tot_emp", "a_mean")}
+    return (wage_rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1) & F.col("ingested_at").isNotNull())
+            .join(again, "path", "left").where(current).withColumns(cells)
+            .drop("latest_at").withColumn("year", survey_year(F.col("path"))))
 
 
 FILE_SET_SCAN_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from laborcost import schemas
 from laborcost.operators import wages
-from laborcost.operators.joins import sized
+from laborcost.sources.storage import saved
 from laborcost.sources.survey_files import is_survey_file, survey_year
 from laborcost.streaming.versioned import VersionedTable, replace_keys
 
@@ -112,8 +112,8 @@ class IncrementalWagePanel:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("path").distinct()
         previous, merged = self.ingest.merge(batch, batch_id)
-        affected = sized(_panel_keys(previous.join(touched, "path", "left_semi"))
-                         .unionByName(_panel_keys(merged.join(touched, "path", "left_semi"))).distinct())
+        affected = saved(_panel_keys(previous.join(touched, "path", "left_semi"))
+                         .unionByName(_panel_keys(merged.join(touched, "path", "left_semi"))).distinct(), "affected")
         everything = self.ingest.rows.read(before=batch_id + 1)
         rows = (everything.withColumn("_year", survey_year(F.col("path")))
                 .join(affected.withColumnRenamed("year", "_year"), ["_year", "naics"], "left_semi")

@@ -14,9 +14,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ("wage_rows", "sheet_cells", "api_responses", "industry_labels")
-
-
 def data_dir(name: str) -> str:
     base = os.environ["TEST_DATA_DIR"]
     return str(Path(base) / name)
@@ -55,13 +52,3 @@ def medium() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck(base: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con

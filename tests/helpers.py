@@ -46,3 +46,16 @@ def assert_same_rows(got, want, rel=1e-9):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w, rel), f"{g} != {w}"
+
+
+TABLES = ("wage_rows", "sheet_cells", "api_responses", "industry_labels")
+
+
+def duck(base: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from laborcost.plans import queries as q
 from laborcost.plans.sql import BUILT_TABLES, BY_QUERY
 
