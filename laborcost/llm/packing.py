@@ -45,31 +45,36 @@ class WordTokenizer:
         self.full = Tokenizer.from_file(path)
         self.model = self.full.model
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[bytes, list[int]] = {}
+        self.by_hash: dict[int, list[int]] = {}
+        self.known: dict[str, list[int]] = {}
 
-    def _word(self, word: bytes) -> list[int]:
-        ids = self.known.get(word)
+    def _word(self, text: str) -> list[int]:
+        ids = self.known.get(text)
         if ids is None:
-            if word[-1:] in b".," and word[-2:-1].isalpha():
-                ids = self._word(word[:-1]) + self._word(word[-1:])
+            if text[-1] in ".," and text[-2:-1].isalpha():
+                return self._word(text[:-1]) + self._word(text[-1])
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                plain = text if text.isascii() else self.bytes.pre_tokenize_str(text)[0][0]
+                ids = [t.id for t in self.model.tokenize(plain)]
             else:
-                text = word.decode()
-                plain = text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
-                if plain:
-                    text = text if text.isascii() else self.bytes.pre_tokenize_str(text)[0][0]
-                    ids = [t.id for t in self.model.tokenize(text)]
-                else:
-                    ids = self.full.encode(text, add_special_tokens=False).ids
+                ids = self.full.encode(text, add_special_tokens=False).ids
             if len(self.known) > 1_000_000:
                 self.known.clear()
-            self.known[word] = ids
+            self.known[text] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids and the end token; null counts as empty."""
         words = find_words(texts, WHITE_SPACE)
-        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        ids = [self._word(words.data[a:b].tobytes()) for a, b in zip(words.starts[first], words.ends[first])]
+        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.by_hash) > 1_000_000:
+            self.by_hash.clear()
+        hashes = hashes.tolist()
+        ids = [self.by_hash.get(h) for h in hashes]
+        for i, found in enumerate(ids):
+            if found is None:
+                word = words.data[words.starts[first[i]]:words.ends[first[i]]].tobytes().decode()
+                ids[i] = self.by_hash[hashes[i]] = self._word(word)
         sizes = np.array([len(i) for i in ids], np.int64)
         flat = np.array([x for i in ids for x in i], np.uint32)
         begins = np.cumsum(sizes) - sizes

@@ -131,21 +131,22 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_colu
     weights = np.zeros(3 << BUCKET_BITS)
     if len(set(good)) < 2:
         return Classifier(weights, 0.0, 50.0)
-    sizes = sample.column("buckets").combine_chunks().value_lengths().to_numpy()
-    bucket = sample.column("buckets").combine_chunks().flatten().to_numpy()
-    share = sample.column("shares").combine_chunks().flatten().to_numpy().astype(float)
-    row = np.repeat(np.arange(len(good)), sizes)
+    buckets, shares = (sample.column(c).combine_chunks() for c in ("buckets", "shares"))
+    row = np.repeat(np.arange(len(good), dtype=np.int32), buckets.value_lengths().to_numpy())
+    bucket, share = buckets.flatten().to_numpy(), shares.flatten().to_numpy()
+    parts = [slice(i, i + (1 << 20)) for i in range(0, len(row), 1 << 20)]  # bounds the arrays made in each step
     fold = np.arange(len(good)) % 4 == 3
-    use = ~fold[row]
-    b, s, r, balance = bucket[use], share[use], row[use], np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
+    balance = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean())) * ~fold
+
+    def totals(w: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(row[p], w[bucket[p]] * share[p], len(good)) for p in parts)
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        total = np.bincount(r, w[b] * s, len(good))
-        error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - good) * balance
-        return np.bincount(b, error[r] * s, len(w)) / len(good) + 1e-7 * w
+        error = (1 / (1 + np.exp(-np.clip(totals(w), -50, 50))) - good) * balance
+        return sum(np.bincount(bucket[p], error[row[p]] * share[p], len(w)) for p in parts) / len(good) + 1e-7 * w
     weights = _fit(gradient, weights, 120, 0.5)
 
-    total = np.bincount(row, weights[bucket] * share, len(good))[fold]
+    total = totals(weights)[fold]
     if len(set(good[fold])) < 2:
         return Classifier(weights, 1.0, 0.0)
     spread = total.std() + 1e-9
