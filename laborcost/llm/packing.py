@@ -10,8 +10,10 @@ end is cut into sequences whose lengths are powers of two, which need no padding
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.llm.words import WHITE_SPACE, find_words, slices
+from laborcost.llm.words import WHITE_SPACE, find_words, slices, uncollected
 
 WINDOW = 4096
 END_TOKEN = 2
@@ -28,15 +30,17 @@ SHARD_TOKENS = 1 << 20
 # The seed's terms that are searched for: those with the largest weights.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
+# The tokenizer's pieces of lower-case ASCII words.
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 PIECES = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 class WordTokenizer:
-    """Encodes texts word by word, remembering each word's ids.
+    """Encodes texts word by word, remembering each word's ids as packed 32-bit integers.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in order. Words made of lower-case letters
-    skip the steps that would leave them as they are.
+    text's ids are those of its words in order. Words of printable ASCII are cut by the
+    tokenizer's own pattern; the steps that would leave a piece as it is are skipped.
     """
 
     def __init__(self, path: str):
@@ -45,48 +49,51 @@ class WordTokenizer:
         self.full = Tokenizer.from_file(path)
         self.model = self.full.model
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.by_hash: dict[int, list[int]] = {}
-        self.known: dict[str, list[int]] = {}
+        self.by_hash: dict[int, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _word(self, text: str) -> list[int]:
+    def _piece(self, text: str) -> bytes:
+        """The ids of letters, a digit or symbols that the tokenizer leaves in one piece."""
         ids = self.known.get(text)
         if ids is None:
-            if text[-1] in ".," and text[-2:-1].isalpha():
-                return self._word(text[:-1]) + self._word(text[-1])
-            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-                plain = text if text.isascii() else self.bytes.pre_tokenize_str(text)[0][0]
-                ids = [t.id for t in self.model.tokenize(plain)]
-            else:
-                ids = self.full.encode(text, add_special_tokens=False).ids
-            if len(self.known) > 1_000_000:
-                self.known.clear()
-            self.known[text] = ids
+            plain = text if text.isascii() else self.bytes.pre_tokenize_str(text)[0][0]
+            ids = self.known[text] = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
         return ids
 
+    def _word(self, text: str) -> bytes:
+        if text.isascii() and text.isprintable():
+            return self._piece(text) if text.isalpha() else b"".join(map(self._piece, PIECE.findall(text)))
+        end = text[-1] if text[-1] in ".," and text[-2:-1].isalpha() else ""
+        letters = text[:-1] if end else text
+        if letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
+            return self._piece(letters) + (self._piece(end) if end else b"")
+        return array("I", self.full.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids and the end token; null counts as empty."""
-        words = find_words(texts, WHITE_SPACE)
-        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.by_hash) > 1_000_000:
             self.by_hash.clear()
-        hashes = hashes.tolist()
-        ids = [self.by_hash.get(h) for h in hashes]
-        for i, found in enumerate(ids):
-            if found is None:
-                word = words.data[words.starts[first[i]]:words.ends[first[i]]].tobytes().decode()
+            self.known.clear()
+        words = find_words(texts, WHITE_SPACE)
+        coded = pa.array(words.hashes).dictionary_encode()
+        hashes, which = coded.dictionary.to_numpy().tolist(), coded.indices.to_numpy()
+        ids = list(map(self.by_hash.get, hashes))
+        new = [i for i, found in enumerate(ids) if found is None]
+        place = np.zeros(len(hashes), np.int64)
+        place[which] = np.arange(len(which))
+        with uncollected():
+            for i, word in zip(new, words.texts(place[new])):
                 ids[i] = self.by_hash[hashes[i]] = self._word(word)
-        sizes = np.array([len(i) for i in ids], np.int64)
-        flat = np.array([x for i in ids for x in i], np.uint32)
-        begins = np.cumsum(sizes) - sizes
-        count = sizes[which] if len(which) else sizes
+        sizes = np.array([len(i) for i in ids], np.int64) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        begins, count = np.cumsum(sizes) - sizes, sizes[which]
         ends = np.cumsum(count)
-        stream = flat[np.arange(count.sum()) + np.repeat((begins[which] if len(which) else begins) - ends + count, count)]
+        stream = flat[np.arange(count.sum()) + np.repeat(begins[which] - ends + count, count)]
         at = np.concatenate([[0], ends])[words.first]
         end = np.array([END_TOKEN], np.uint32)
         out = [np.concatenate([stream[a:b], end]) for a, b in zip(at[:-1], at[1:])]
-        for i, text in enumerate(texts.to_pylist()):
-            if text and "<|" in text:  # names of special tokens depend on case
-                out[i] = np.array([*self.full.encode(text, add_special_tokens=False).ids, END_TOKEN], np.uint32)
+        for i in np.flatnonzero(pa.compute.match_substring(texts.fill_null(""), "<|")):  # names of special tokens depend on case
+            out[i] = np.array([*self.full.encode(texts[i].as_py(), add_special_tokens=False).ids, END_TOKEN], np.uint32)
         return out
 
 

@@ -7,7 +7,9 @@ hash is a polynomial over its scrambled bytes, the same in every process.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,16 @@ def scrambled(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = scrambled((BYTES + 1).astype(np.uint64) * _FACTOR)
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """For loops that make many small objects and no cycles: the garbage collector would walk all of them again and again."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 @dataclass
 class Words:
     """Words of several texts; ``first[i]:first[i + 1]`` are those of text ``i``."""
@@ -48,6 +60,15 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def texts(self, chosen: np.ndarray) -> list[str]:
+        """The words at these places; white space must be among the separators."""
+        starts, sizes = self.starts[chosen], self.ends[chosen] - self.starts[chosen]
+        gaps = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(gaps)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        joined = np.full(len(gaps) + len(sizes), 0x20, np.uint8)
+        joined[np.arange(len(gaps)) + gaps] = self.data[at + np.repeat(starts, sizes)]
+        return joined.tobytes().decode().split(" ")[:-1]
+
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows with about ``most`` bytes of text (one longer text stands alone)."""
