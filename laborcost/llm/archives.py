@@ -128,7 +128,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
         if run:
             yield fetch(run)
 
-    ranges = index.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / STRIPE)).sortWithinPartitions("file", "offset")
+    # The index is small beside the archives: the number of tasks follows the bytes to read, not its own size.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // STRIPE
+    ranges = (index.select("file", "offset", "length").repartition(max(tasks, index.sparkSession.sparkContext.defaultParallelism), "file", F.floor(F.col("offset") / STRIPE))
+              .sortWithinPartitions("file", "offset"))
     return ranges.mapInArrow(read, "page string, payload_bytes bigint, digest string, type string, original string, payload string")
 
 
