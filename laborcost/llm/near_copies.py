@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.llm.words import WHITE_SPACE, find_words, shingles, slices
+from laborcost.llm.words import WHITE_SPACE, find_words, shingles, slices, uncollected
 from laborcost.operators.closure import connected_labels
 from laborcost.sources.storage import saved
 
@@ -121,14 +121,15 @@ def _leaders(postings: DataFrame, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))), pa.array(lists.values(), pa.int64())],
                                               names=["leader", "key", "size", "lists"])
         for batch in batches:
-            for g, n, key in zip(*(c.to_pylist() for c in batch.columns)):
-                if g != shingle or n * percent > size * 100:
-                    leader, leader_size, alone = key, n, True
-                elif key != last:
-                    for member in ((leader, leader, leader_size), (leader, key, n))[not alone:]:
-                        lists[member] = lists.get(member, 0) + 1
-                    alone = False
-                shingle, size, last = g, n, key
+            with uncollected():
+                for g, n, key in zip(*(c.to_pylist() for c in batch.columns)):
+                    if g != shingle or n * percent > size * 100:
+                        leader, leader_size, alone = key, n, True
+                    elif key != last:
+                        for member in ((leader, leader, leader_size), (leader, key, n))[not alone:]:
+                            lists[member] = lists.get(member, 0) + 1
+                        alone = False
+                    shingle, size, last = g, n, key
             if len(lists) > 100_000:
                 yield emit()
                 lists.clear()
