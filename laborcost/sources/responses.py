@@ -66,6 +66,20 @@ def chosen_responses(responses: DataFrame, sources: list[str] | None = None,
     return responses.join(ids, "response_id", "left_semi")
 
 
+def _parsed_whole(body, schema: str):
+    """The JSON object (fields as in ``schema``) that makes up all of ``body``; null if other text follows it.
+    A parser stops after the first value, so the text is read as an array's only element."""
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{schema}>>")
+    return F.when((F.size(found) == 1) & F.endswith(F.rtrim(body, F.lit(" \n\r\t")), F.lit("}")), found[0])
+
+
+def _whole_json(body):
+    """``body`` as a variant if all of it is one JSON value, else null: text after the
+    value cannot be valid both inside an array and inside an object."""
+    inside = [F.try_parse_json(F.concat(F.lit(a), body, F.lit(b))) for a, b in (("[", "]"), ('{"a":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(body))
+
+
 def _explode_checked(df: DataFrame, array: str, alias: str, *keep: str) -> DataFrame:
     """One row per element of a checked array column. ``explode_outer`` is used
     because a plain ``explode`` lets the optimizer infer a size filter on the
@@ -80,7 +94,7 @@ def series_payload_scan(responses: DataFrame) -> DataFrame:
     responses: response_id, series_id, year (parsed), period and value as text.
     A body without ``Results.series`` fails the job."""
     parsed = (responses.where((F.col("source") == "series") & (F.col("status") == 200))
-              .select("response_id", F.from_json("body", schemas.SERIES_BODY).alias("j"))
+              .select("response_id", _parsed_whole(F.col("body"), schemas.SERIES_BODY).alias("j"))
               .select("response_id",
                       checked(F.col("j.Results.series"), F.col("j.Results.series").isNotNull(),
                               F.concat(F.lit("response without Results.series: "),
@@ -111,7 +125,7 @@ def record_payload_scan(responses: DataFrame) -> DataFrame:
     A response with Data in neither place fails the job. Repeated records are kept."""
     parsed = (responses.where(F.col("source").isin("use_table", "accounts") & (F.col("status") == 200))
               .select("response_id", "source",
-                      F.from_json("body", schemas.RECORD_BODY).alias("j"))
+                      _parsed_whole(F.col("body"), schemas.RECORD_BODY).alias("j"))
               .select("response_id", "source", _records_of(F.col("j.BEAAPI.Results")).alias("data"))
               .select("response_id", "source",
                       checked(F.col("data"), F.col("data").isNotNull(),
@@ -134,7 +148,7 @@ def response_shape_check(responses: DataFrame) -> DataFrame:
     """Shape of each status-200 body: 'series', 'object', 'array', 'none' or
     'invalid' (not JSON), with the number of series or data records."""
     ok = responses.where(F.col("status") == 200)
-    v = F.try_parse_json("body")
+    v = _whole_json(F.col("body"))
     series = F.try_variant_get(v, "$.Results.series", "array<variant>")
     results = F.try_variant_get(v, "$.BEAAPI.Results", "variant")
     obj_data = F.try_variant_get(results, "$.Data", "array<variant>")

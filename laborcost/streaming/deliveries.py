@@ -48,12 +48,10 @@ def merge_deliveries(state: DataFrame, batch: DataFrame) -> DataFrame:
     return replace_keys(state, kept, touched, ["path"])
 
 
-def wage_rows_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Worksheet rows read as a stream of Parquet files under ``source``."""
-    reader = spark.readStream.schema(schemas.WAGE_ROWS)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+def wage_rows_stream(spark: SparkSession, source: str, max_files: int = 1000) -> DataFrame:
+    """Worksheet rows read as a stream of Parquet files under ``source``, at most
+    ``max_files`` in a micro-batch."""
+    return spark.readStream.schema(schemas.WAGE_ROWS).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str):

@@ -35,11 +35,8 @@ INPUT_RATIOS = T.StructType([
 ])
 
 
-def responses_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.API_RESPONSES)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+def responses_stream(spark: SparkSession, source: str, max_files: int = 1000) -> DataFrame:
+    return spark.readStream.schema(schemas.API_RESPONSES).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
 def merge_latest(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -174,6 +174,18 @@ def test_records_without_data_and_failed_requests_fail(spark):
     assert got == {1: "array", 2: "object", 3: "invalid", 4: "none"}
 
 
+def test_text_after_json_is_invalid(spark):
+    series = json.dumps({"Results": {"series": []}})
+    tails = ["", " \n", " more", "}", "]", "{}", ", {}", '] [{}', '} {"b": {}']
+    resp = _responses(spark, [("series", f"q{i}", 200, series + tail) for i, tail in enumerate(tails)])
+    got = {r.response_id: r.shape for r in responses.response_shape_check(resp).collect()}
+    assert [got[i + 1] for i in range(len(tails))] == ["series"] * 2 + ["invalid"] * 7
+    assert responses.series_payload_scan(resp.where("response_id <= 2")).count() == 0
+    for wrong in (3, 5, 6, 7):
+        with pytest.raises(Exception, match="without Results.series"):
+            responses.series_payload_scan(resp.where(f"response_id = {wrong}")).collect()
+
+
 def test_use_table_rejects_non_integer_values(spark):
     body = json.dumps({"BEAAPI": {"Results": {"Data": [
         {"Year": "2019", "RowDescr": "Total Intermediate", "ColCode": "5415", "DataValue": "(D)"}]}}})
