@@ -6,9 +6,10 @@ larger set's size times ``t``, of their shingles. Let each set leave out its
 
 1. Every distinct set posts its rest, the short lists. A list's sets, sorted by
    size, fall apart where the sizes differ too much; the first set of each part
-   leads it, and the pairs (leader, set) say which sets must meet. A set that
-   meets others in fewer than ``c`` lists has no similar set and goes no further.
-2. The sets of one leader meet in a block. Large blocks are cut into chunks, and
+   leads it, and the pairs (leader, set) say which sets must meet. All leaders have
+   one order. Two similar sets share ``c`` lists, so they still meet if each leaves
+   out its first leaders, as long as those hold fewer than ``c`` of its lists.
+2. The sets of one leader meet in a block, to which one text of each set is moved. Large blocks are cut into chunks, and
    every two chunks meet in a task of bounded size.
 3. In a block, an inverted index answers T-occurrence queries by DivideSkip: the
    short lists are merged and counted, and sets with enough occurrences are looked
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborcost.llm.words import WHITE_SPACE, find_words, shingles, slices, uncollected
@@ -34,7 +35,7 @@ from laborcost.sources.storage import saved
 
 # Hashed counters of shingle frequencies; every task emits at most so many rows.
 COUNTERS = 1 << 16
-# Hashed marks of the keys whose texts are needed; a text without a mark isn't moved.
+# Hashed marks of the ids whose texts are needed; a text without a mark isn't moved.
 MARKS = 1 << 21
 # Shingles in one chunk of a block; a task holds two chunks.
 CHUNK_SHINGLES = 2_000_000
@@ -110,7 +111,7 @@ def _postings(texts: DataFrame, size: int, percent: int, frequency: np.ndarray)
 
 
 def _leaders(postings: DataFrame, percent: int) -> DataFrame:
-    """``leader, key, size``: the distinct pairs of a set and the first set of its part of a list."""
+    """``leader, key, size``: for every set, first sets of its parts of lists, enough to meet all similar sets."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, size, last, leader, leader_size = None, 0, b"", b"", 0
         lists: dict[tuple[bytes, bytes, int], int] = {}
@@ -138,9 +139,12 @@ def _leaders(postings: DataFrame, percent: int) -> DataFrame:
     sorted_lists = postings.repartition("shingle").sortWithinPartitions("shingle", "size", "key")
     pairs = saved(sorted_lists.mapInArrow(lead, "leader binary, key binary, size bigint, lists bigint")
                   .groupBy("leader", "key", "size").agg(F.sum("lists").alias("lists")), "near-copies")
+    # Near copies share many lists with a leader, chance neighbours few: those leaders come first and are left out.
+    weights = pairs.groupBy("leader").agg((F.sum("lists") / F.count("*")).alias("weight"))
+    so_far = F.sum("lists").over(Window.partitionBy("key").orderBy("weight", "leader").rowsBetween(Window.unboundedPreceding, 0))
     smaller = F.floor(F.col("size") * percent / 100)
-    able = pairs.groupBy("key", "size").agg(F.sum("lists").alias("lists")).where(F.col("lists") >= 1 + F.floor(smaller / 50))
-    return pairs.join(able.select("key"), "key", "left_semi").select("leader", "key", "size")
+    return (pairs.join(weights, "leader").withColumn("so_far", so_far).where(F.col("so_far") >= 1 + F.floor(smaller / 50))
+            .select("leader", "key", "size"))
 
 
 class Index:
@@ -201,12 +205,23 @@ def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def _marked(pairs: DataFrame) -> np.ndarray:
-    """Whether any key of ``pairs`` falls on each mark: at most ``MARKS`` numbers reach the driver."""
-    mark = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long") % MARKS
+def _moved(texts: DataFrame, needed_ids: DataFrame, size: int) -> DataFrame:
+    """``id, key, text`` of the rows whose id may be among the needed ones; at most ``MARKS`` numbers reach the driver."""
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
     marks = np.zeros(MARKS, bool)
-    marks[pairs.select(mark.alias("mark")).distinct().toArrow().column("mark").to_numpy()] = True
-    return marks
+    marks[needed_ids.select(mark).distinct().toArrow().column("mark").to_numpy()] = True
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # of this task's rows: repeated rows are passed on once
+        for batch in batches:
+            for part in slices(batch.filter(pa.array(marks[batch.column("mark").to_numpy()])), "text"):
+                keys = [set_key(s) for s in shingle_sets(part.column("text"), size)]
+                new = [k not in seen and not seen.add(k) for k in zip(part.column("id").to_pylist(), keys)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys, pa.binary()), part.column("text")],
+                                                 names=["id", "key", "text"]).filter(pa.array(new, pa.bool_()))
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "text", mark).mapInArrow(choose, f"id {kind}, key binary, text string")
 
 
 def _links(blocks: DataFrame, size: int, percent: int) -> DataFrame:
@@ -244,39 +259,35 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column:
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
-    def keyed(with_text: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = set()  # of this task's rows: the text of copies is passed on once
-            for batch in batches:
-                for part in slices(batch, "text"):
-                    sets = shingle_sets(part.column("text"), shingle)
-                    keys = [set_key(s) if len(s) else None for s in sets]
-                    if with_text:
-                        new = [k is not None and marks[int.from_bytes(k[:4]) % MARKS] and k not in seen and not seen.add(k) for k in keys]
-                        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), part.column("text")], names=["key", "text"]).filter(pa.array(new, pa.bool_()))
-                    else:
-                        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary())], names=["id", "n_shingles", "key"])
-        return run
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column("text"), shingle)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.binary())],
+                    names=["id", "n_shingles", "key"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    rows = saved(texts.mapInArrow(keyed, f"id {kind}, n_shingles bigint, key binary"), "near-copies")
+    first = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("id"))
 
     only_text = texts.select("text")
     postings = _postings(only_text, shingle, percent, _frequencies(only_text, shingle))
     pairs = saved(_leaders(postings, percent), "near-copies")
-    marks = _marked(pairs)
     chunks = (pairs.groupBy("leader").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).cast("int").alias("chunks"), F.count("*").alias("members"))
               .where("members > 1").drop("members"))
     own = F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: F.struct("leader", F.least(own, i), F.greatest(own, i)))
     blocks = pairs.join(chunks, "leader").select("key", F.explode(meets).alias("block"))
-    blocks = blocks.select("key", F.xxhash64("block").alias("block"))
-    links = saved(_links(blocks.join(only_text.mapInArrow(keyed(True), "key binary, text string"), "key"), shingle, percent), "near-copies")
+    blocks = saved(blocks.select("key", F.xxhash64("block").alias("block")).join(first, "key"), "near-copies")
+    moved = _moved(texts, blocks.select("id"), shingle).alias("moved")
+    same = (F.col("moved.key") == F.col("wanted.key")) & F.col("moved.id").eqNullSafe(F.col("wanted.id"))
+    texts_of_blocks = moved.join(blocks.alias("wanted"), same).select("block", "moved.key", "moved.text")
+    links = saved(_links(texts_of_blocks, shingle, percent), "near-copies")
     ends = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a")).distinct()
     linked = connected_labels(ends).select(F.col("node").alias("key"), F.col("label").alias("root"))
 
-    kind = texts.schema["id"].dataType.simpleString()
-    rows = saved(texts.mapInArrow(keyed(False), f"id {kind}, n_shingles bigint, key binary"), "near-copies")
-    named = (rows.where("key is not null").groupBy("key").agg(F.min("id").alias("id"))
-             .join(linked, "key", "left")
-             .select("key", "id", F.coalesce("root", "key").alias("root")))
+    named = first.join(linked, "key", "left").select("key", "id", F.coalesce("root", "key").alias("root"))
     groups = named.groupBy("root").agg(F.min("id").alias("group"))
     return (rows.join(named.join(groups, "root").select("key", "group"), "key", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("group", "id").alias("group")))
