@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from laborcost import schemas
 from laborcost.operators import costs, factors, wages
-from laborcost.sources import storage
+from laborcost.sources import storage, survey_books
 from laborcost.sources.tables import Inputs
 
 WAGE_PANEL = T.StructType([
@@ -39,6 +39,14 @@ def _written(spark: SparkSession, df: DataFrame, path: str, order: list[str]) ->
     return storage.read_table(spark, path, df.schema)
 
 
+def build_observations(spark: SparkSession, archives: str, out: str) -> DataFrame:
+    """Yearly archives of survey workbooks under ``archives`` to survey rows and wage observations, both written below ``out``."""
+    cells = storage.saved(survey_books.survey_cells(spark, archives), "survey-cells")
+    storage.write_table(survey_books.survey_rows(cells), f"{out}/wage_rows")
+    rows = storage.read_table(spark, f"{out}/wage_rows", schemas.WAGE_ROWS)
+    return _written(spark, wages.wage_observations(rows), f"{out}/wage_observations", wages.OBSERVATION_COLUMNS)
+
+
 def build_wage_panel(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
     """Survey rows and crosswalk workbooks to the wage panel of every target,
     written sorted by all columns ascending, nulls last."""

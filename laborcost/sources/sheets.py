@@ -30,6 +30,19 @@ def range_table(cells: DataFrame, sheet: str, rows: tuple[int, int], cols: tuple
             .agg(*[F.max(F.when(F.col("col") == c, txt)).alias(name) for name, c in picks.items()]))
 
 
+def headed_table(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """``path, sheet, sheet_idx, row`` and the cell (number, text) of each of ``columns``
+    for every row below the first, where a sheet's first row names its columns in any
+    letter case and order. ``cells`` is read twice, so it should be a saved table."""
+    names = (cells.where((F.col("row") == 1) & F.col("text").isNotNull())
+             .select("path", "sheet_idx", "col", F.lower(strip_space(F.col("text"))).alias("name"))
+             .where(F.col("name").isin(columns)))
+    cell = F.struct("number", "text")
+    return (cells.where(F.col("row") > 1).join(names, ["path", "sheet_idx", "col"])
+            .groupBy("path", "sheet", "sheet_idx", "row")
+            .agg(*[F.max(F.when(F.col("name") == c, cell)).alias(c) for c in columns]))
+
+
 def hybrid_crosswalk(cells: DataFrame) -> DataFrame:
     """The hybrid occupation crosswalk sheet: ``path, row, oes19, title, oes18,
     soc10`` plus the stripped header texts of its header row."""
