@@ -1,16 +1,15 @@
 """Removes passages of lines that stand elsewhere already.
 
-A text's lines are cut into chunks where a rolling hash over the last two line
-hashes says so. The cuts depend on nearby lines only, so a shared passage is
-chunked alike wherever it stands. A long line is a chunk of its own. Of chunks
-with equal bytes, the first by id stays and the others are removed. Single short
-lines are never removed.
+A passage is a long line, or two or more neighbouring lines. Every two neighbours
+are compared with those of all texts, so a shared passage is found from its first
+line to its last whatever stands around it. Of equal passages the first by id stays
+and the others are removed. Blank lines between two lines go with them and are not
+compared. Single short lines are never removed.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,23 +21,23 @@ from laborcost.sources.storage import saved
 
 # A line of so many words is a passage in itself.
 LONG_LINE = 20
-# A cut follows one in so many lines, but no chunk of short lines has a single one unless long lines enclose it.
-CUT_EVERY = 2
-
-
-def chunks(text: str) -> list[tuple[int, int]]:
-    """First line and end of the chunks that may be removed: several lines, or a long one."""
-    lines = text.split("\n")
-    long = [len(line.split()) >= LONG_LINE for line in lines]
-    hashes = [zlib.crc32(line.encode()) for line in lines]
-    found, start = [], 0
-    for i in range(len(lines)):
-        rolled = (hashes[i - 1] * 31 + hashes[i]) * 0x9E3779B1 >> 16
-        cut = i + 1 - start >= 2 and rolled % CUT_EVERY == 0
-        if i + 1 == len(lines) or long[i] or long[i + 1] or cut:
-            if long[i] or i > start:
-                found.append((start, i + 1))
-            start = i + 1
+
+
+def digest(line: str) -> bytes:
+    return hashlib.blake2b(line.encode(), digest_size=8).digest()
+
+
+def passages(text: str) -> list[tuple[bytes, int, int]]:
+    """Key, first line and end of every long line and every two neighbouring lines; a key is made of its lines' digests."""
+    found, last, before = [], b"", 0
+    for i, line in enumerate(text.split("\n")):
+        if line and not line.isspace():
+            own = digest(line)
+            if last:
+                found.append((last + own, before, i + 1))
+            if len(line.split(None, LONG_LINE - 1)) == LONG_LINE:
+                found.append((own, i, i + 1))
+            last, before = own, i
     return found
 
 
@@ -48,7 +47,7 @@ def row_key(id_column: Column, text: Column) -> Column:
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every row of ``docs`` with its columns, its text without repeated chunks, under
+    """Every row of ``docs`` with its columns, its text without repeated passages, under
     ``doc``, and with ``n_lines`` and ``n_removed`` (lines).
 
     A null text stays null and has no lines. Within one text later repeats go, too.
@@ -58,43 +57,51 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        row_key(F.col(id_column), F.col(text_column)).alias("row")).where("text is not null")
     kind = rows.schema["id"].dataType.simpleString()
 
-    def cut(with_text: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: dict[bytes, str] = {}  # of this task's rows: equal bytes are passed on once
-            for batch in batches:
-                for part in slices(batch, "text"):
-                    found = []
-                    for at, text in enumerate(part.column("text").to_pylist()):
-                        lines = text.split("\n")
-                        for start, end in chunks(text):
-                            chunk = "\n".join(lines[start:end])
-                            digest = hashlib.blake2b(chunk.encode(), digest_size=16).digest()
-                            if not with_text:
-                                found.append((digest, at, start, end))
-                            elif seen.get(digest) != chunk:
-                                seen.setdefault(digest, chunk)
-                                found.append((digest, chunk))
-                    columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.binary(), pa.string()) if with_text else (pa.binary(), pa.int64(), pa.int32(), pa.int32()))]
-                    if with_text:
-                        yield pa.RecordBatch.from_arrays(columns, names=["digest", "chunk"])
-                    else:
-                        yield pa.RecordBatch.from_arrays([columns[0], part.column("id").take(columns[1]), part.column("row").take(columns[1]), *columns[2:]],
-                                                         names=["digest", "id", "row", "start", "end"])
-        return run
+    def place_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = [(key, at, start, end) for at, text in enumerate(part.column("text").to_pylist()) for key, start, end in passages(text)]
+                key, at, start, end = (pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * 4, (pa.binary(), pa.int64(), pa.int32(), pa.int32())))
+                yield pa.RecordBatch.from_arrays([key, part.column("id").take(at), part.column("row").take(at), start, end],
+                                                 names=["key", "id", "row", "start", "end"])
+
+    def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, str] = {}  # of this task's rows: equal lines are passed on once
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = []
+                for text in part.column("text").to_pylist():
+                    for line in text.split("\n"):
+                        if line and not line.isspace() and seen.get(own := digest(line)) != line:
+                            seen.setdefault(own, line)
+                            found.append((own, line))
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.binary(), pa.string()))], names=["digest", "line"])
 
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "start")
-    placed = saved(rows.mapInArrow(cut(False), f"digest binary, id {kind}, row string, start int, end int"), "line-chunks")
-    repeated = saved(placed.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "line-chunks")
-    same = (rows.select("text").mapInArrow(cut(True), "digest binary, chunk string").join(repeated, "digest")
-            .groupBy("digest").agg(F.first("first").alias("first"), F.min("chunk").alias("least"), F.max("chunk").alias("most"))
-            .where("least = most").select("digest", "first"))
-    cuts = (placed.join(saved(same, "line-chunks"), "digest").where(place > F.col("first"))
-            .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("cuts")))
+    placed = saved(rows.mapInArrow(place_passages, f"key binary, id {kind}, row string, start int, end int"), "line-chunks")
+    repeated = saved(placed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "line-chunks")
+    ends = F.array(F.substring("key", 1, 8), F.substring("key", -8, 8))
+    # Keys are equal where lines are, unless different lines have one digest: passages with such a digest stay.
+    unlike = saved(rows.select("text").mapInArrow(list_lines, "digest binary, line string")
+                   .join(repeated.select(F.explode(ends).alias("digest")).distinct(), "digest", "left_semi")
+                   .groupBy("digest").agg(F.min("line").alias("least"), F.max("line").alias("most"))
+                   .where("least != most").select("digest"), "line-chunks")
+    same = repeated
+    for end in (0, 1):
+        same = same.join(unlike, ends[end] == F.col("digest"), "left_anti")
+    cuts = (placed.join(saved(same, "line-chunks"), "key").where(place > F.col("first"))
+            .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")))
 
     left = docs.select(F.struct("*").alias("doc"), row_key(F.col(id_column), F.col(text_column)).alias("row"))
     text = F.col("doc").getField(text_column)
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["start"]) & (i < c["end"])))
-    removed = F.coalesce(F.aggregate("cuts", F.lit(0), lambda n, c: n + c["end"] - c["start"]), F.lit(0))
+    # Cuts may overlap, but later ones never end earlier. What is left are the gaps before them and after the last.
+    done = lambda k: F.when(k > 0, F.col("cuts")[k - 1]["end"]).otherwise(0)
+    gaps = lambda lines: F.concat(F.flatten(F.transform("cuts", lambda c, k: F.slice(lines, done(k) + 1, F.greatest(c["start"] - done(k), F.lit(0))))),
+                                  F.slice(lines, F.element_at("cuts", -1)["end"] + 1, F.size(lines)))
+    kept = F.transform(F.array(F.split(text, "\n")), gaps)[0]  # splits the text once, not for every gap
+    count = F.aggregate("cuts", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+                        lambda a, c: F.struct((a["n"] + c["end"] - F.greatest(c["start"], a["end"])).alias("n"), c["end"].alias("end")))
+    removed = F.coalesce(count["n"], F.lit(0))
     return (left.join(saved(cuts, "line-chunks"), "row", "left")
             .select(F.when(F.col("cuts").isNull(), F.col("doc"))
                     .otherwise(F.col("doc").withField(text_column, F.array_join(kept, "\n"))).alias("doc"),
