@@ -27,9 +27,20 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document that names its group of near copies, and of rows with its id, one."""
-    groups = near_copies.near_copies(docs).where(F.col("doc_id") != F.col("group")).select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies, and every row without words.
+
+    The row with the smallest id stays, a missing id being the last; of equal ids that
+    with the smallest digest of its text; and of rows equal in both, the first by all columns.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("digest"))
+    rows = docs.select(F.struct("*").alias("doc"), "text", place.alias("place"))
+    found = near_copies.near_copies(rows, id_column="place").where("n_shingles > 0")
+    several = saved(found.groupBy("place").agg(F.first(F.col("place") == F.col("group")).alias("stays"), F.count("*").alias("n"))
+                    .where("n > 1 or not stays"), "corpus")
+    # Apart from the other rows, so that only texts of repeated rows are gathered.
+    repeated = saved(several.where("stays").select("place"), "corpus")
+    one = rows.join(repeated, "place").groupBy("place").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return rows.join(several, "place", "left_anti").select("doc.*").unionByName(one.select("doc.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

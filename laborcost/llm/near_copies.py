@@ -216,7 +216,7 @@ def _moved(texts: DataFrame, needed_ids: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch.filter(pa.array(marks[batch.column("mark").to_numpy()])), "text"):
                 keys = [set_key(s) for s in shingle_sets(part.column("text"), size)]
-                new = [k not in seen and not seen.add(k) for k in zip(part.column("id").to_pylist(), keys)]
+                new = [k not in seen and not seen.add(k) for k in zip(map(repr, part.column("id").to_pylist()), keys)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(keys, pa.binary()), part.column("text")],
                                                  names=["id", "key", "text"]).filter(pa.array(new, pa.bool_()))
 
