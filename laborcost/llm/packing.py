@@ -1,8 +1,10 @@
 """Packs documents into training sequences of related texts.
 
-Documents are tokenized and gathered into shards of bounded size. Each shard has
-a BM25 inverted index; a window starts with a seed document, whose best unused
-neighbours fill it. The document that crosses a window's end is cut there, and
+Documents are tokenized and sorted by their weightiest terms, over all partitions,
+so that related ones lie side by side wherever they stood; that order is cut into
+shards of bounded size, also within a common term. Each shard has a BM25 inverted
+index, weighted by the frequencies in all documents; a window starts with a seed
+document, whose best unused neighbours fill it. The document that crosses a window's end is cut there, and
 its rest seeds the next window, so windows are full. What a task has left at its
 end is cut into sequences whose lengths are powers of two, which need no padding.
 """
@@ -23,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborcost.llm.words import WHITE_SPACE, find_words, slices, uncollected
+from laborcost.sources.storage import saved
 
 WINDOW = 4096
 END_TOKEN = 2
 SHARD_TOKENS = 1 << 20
-# The seed's terms that are searched for: those with the largest weights.
-QUERY_TERMS = 12
+# Documents are sorted by so many of their terms: those with the largest weights.
+KEY_TERMS = 3
 K1, B = 1.2, 0.75
 # The tokenizer's pieces of lower-case ASCII words.
 PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -97,43 +100,76 @@ class WordTokenizer:
         return out
 
 
+def to_bytes(ids: np.ndarray) -> bytes:
+    """The ids in as few bytes each as the largest needs, 2 or 4, after that number."""
+    width = 2 if ids.max() < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+
+
+class Terms:
+    """In how many of all documents each token id stands, and what that makes it weigh."""
+
+    def __init__(self, df: np.ndarray, n_docs: int, n_tokens: int):
+        self.shared = df > 1
+        self.idf = np.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+        self.mean_size = n_tokens / max(n_docs, 1)
+
+    def weights(self, term: np.ndarray, tf: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+        """The BM25 weights of terms that stand ``tf`` times in documents of these sizes."""
+        return self.idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size / self.mean_size))
+
+    def key(self, ids: np.ndarray) -> list[int]:
+        """The document's weightiest terms that other documents have, too; -1 where there are none."""
+        term, tf = np.unique(ids, return_counts=True)
+        shared = self.shared[term]
+        term, tf = term[shared], tf[shared]
+        best = term[np.argsort(-self.weights(term, tf, len(ids)), kind="stable")[:KEY_TERMS]].tolist()
+        return best + [-1] * (KEY_TERMS - len(best))
+
+
 class Bm25:
     """An inverted index of the token ids of one shard."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], terms: Terms):
         sizes = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(len(docs), dtype=np.int64), sizes)
-        pairs, tf = np.unique(owner << 32 | np.concatenate(docs).astype(np.int64), return_counts=True)
-        self.doc, self.term = pairs >> 32, pairs & 0xFFFFFFFF
-        df = np.bincount(self.term)
-        idf = np.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
-        self.weight = idf[self.term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[self.doc] / sizes.mean()))
-        self.of_doc = np.searchsorted(self.doc, np.arange(len(docs) + 1))
-        self.order = np.argsort(self.term, kind="stable")
-        self.of_term = np.concatenate([[0], np.cumsum(df)])
-        self.shared = df[self.term] > 1
+        pairs, tf = np.unique(np.concatenate(docs).astype(np.int64) << 32 | owner, return_counts=True)
+        term, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
+        self.weight = terms.weights(term, tf, sizes[self.doc])
+        self.count = np.bincount(term)
+        self.begin = np.cumsum(self.count) - self.count
+        self.docs = docs
+        # Terms of many documents have a row with a weight for each document, which is faster to add up.
+        often = self.count * 8 > len(docs)
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.rows = np.zeros((np.count_nonzero(often), len(docs)))
+        common = often[term]
+        self.rows[self.row[term[common]], self.doc[common]] = self.weight[common]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The unused documents that share the seed's weightiest terms, best first."""
-        own = np.arange(self.of_doc[seed], self.of_doc[seed + 1])
-        own = own[self.shared[own]]
-        own = own[np.argsort(-self.weight[own], kind="stable")[:QUERY_TERMS]]
-        score = np.zeros(len(unused))
-        for term in self.term[own]:
-            places = self.order[self.of_term[term]:self.of_term[term + 1]]
-            score[self.doc[places]] += self.weight[places]
+        """The unused documents that share terms with the seed, best first."""
+        own = np.unique(self.docs[seed])
+        row = self.row[own]
+        rare = own[row < 0]
+        count = self.count[rare]
+        places = np.arange(count.sum()) + np.repeat(self.begin[rare] - np.cumsum(count) + count, count)
+        score = np.bincount(self.doc[places], self.weight[places], len(unused)) + self.rows[row[row >= 0]].sum(axis=0)
         score[~unused] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def order_by_relation(docs: list[np.ndarray], filled: int) -> Iterator[int]:
+def order_by_relation(docs: list[np.ndarray], filled: int, terms: Terms) -> Iterator[int]:
     """The shard's documents in the order in which they fill windows, the first of which holds ``filled`` tokens.
 
     A seed's neighbours follow it up to the window's end. The document that
     crosses the end is the next seed; without one, the next unused document is.
     """
-    index, unused, scan, seed = Bm25(docs), np.ones(len(docs), bool), 0, None
+    index, unused, scan, seed = Bm25(docs, terms), np.ones(len(docs), bool), 0, None
     while True:
         if seed is None:
             while scan < len(docs) and not unused[scan]:
@@ -156,6 +192,45 @@ def order_by_relation(docs: list[np.ndarray], filled: int) -> Iterator[int]:
             seed = None
 
 
+def _terms(coded: DataFrame) -> Terms:
+    """Counts of all documents; one number for each token id reaches the driver."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df, docs, tokens = np.zeros(1, np.int64), 0, 0
+        for batch in batches:
+            for ids in map(from_bytes, batch.column("ids").to_pylist()):
+                own = np.unique(ids)
+                if own[-1] >= len(df):
+                    df = np.pad(df, (0, int(own[-1]) + 1 - len(df)))
+                df[own] += 1
+                docs, tokens = docs + 1, tokens + len(ids)
+        term = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([[-2, -1], term])), pa.array(np.concatenate([[docs, tokens], df[term]]))], names=["term", "n"])
+
+    rows = coded.select("ids").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = dict(zip(rows.column("term").to_pylist(), rows.column("n").to_pylist()))
+    n_docs, n_tokens = found.pop(-2, 0), found.pop(-1, 0)
+    df = np.zeros(max(found, default=0) + 1, np.int64)
+    df[list(found)] = list(found.values())
+    return Terms(df, n_docs, n_tokens)
+
+
+def _by_terms(coded: DataFrame, terms: Terms) -> DataFrame:
+    """``id, ids`` in the order of the documents' weightiest terms, dealt out in ranges of about equal size."""
+    names = [f"term{i}" for i in range(KEY_TERMS)]
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 32  # parts documents with the same terms
+        for batch in batches:
+            keys = np.array([terms.key(from_bytes(ids)) for ids in batch.column("ids").to_pylist()], np.int64).reshape(-1, KEY_TERMS)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(k) for k in keys.T.copy()), pa.array(np.arange(place, place + len(batch)))],
+                                             names=["id", "ids", *names, "place"])
+            place += len(batch)
+
+    kind = coded.schema["id"].dataType.simpleString()
+    keyed = saved(coded.mapInArrow(key, f"id {kind}, ids binary, {', '.join(f'{n} bigint' for n in names)}, place bigint"), "packing")
+    return keyed.repartitionByRange(*names, "place").sortWithinPartitions(*names, "place").select("id", "ids")
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each piece of a document in a sequence of at most ``WINDOW`` tokens.
 
@@ -166,8 +241,19 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(path)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids = [to_bytes(i) for i in words.encode(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], names=["id", "ids"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    coded = saved(rows.mapInArrow(encode, f"id {kind}, ids binary"), "packing")
+    terms = _terms(coded)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, filled = TaskContext.get().partitionId() << 32, 0
         held, rows, tokens = [], [], 0  # the open window's pieces; the shard's documents
         names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -191,7 +277,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id
         def shard() -> Iterator[pa.RecordBatch]:
             nonlocal held, filled, sequence
             out = []
-            for i in order_by_relation([ids for _, ids in rows], filled):
+            for i in order_by_relation([ids for _, ids in rows], filled, terms):
                 name, ids = rows[i]
                 full = (filled + len(ids)) // WINDOW
                 if full:
@@ -207,18 +293,17 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id
         kind = None
         for batch in batches:
             kind = batch.schema.field("id").type
-            for part in slices(batch, "text"):
-                for name, ids in zip(part.column("id").to_pylist(), words.encode(part.column("text"))):
-                    rows.append((name, ids))
-                    tokens += len(ids)
-                    if tokens >= SHARD_TOKENS:
-                        yield from shard()
-                        rows, tokens = [], 0
+            for name, packed in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
+                ids = from_bytes(packed)
+                rows.append((name, ids))
+                tokens += len(ids)
+                if tokens >= SHARD_TOKENS:
+                    yield from shard()
+                    rows, tokens = [], 0
         if rows:
             yield from shard()
         if held:
             sizes = [1 << k for k in reversed(range(WINDOW.bit_length())) if filled >> k & 1]
             yield emit(list(placed(held, sizes, sequence)))
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {PIECES}").withColumnRenamed("id", id_column)
+    return _by_terms(coded, terms).mapInArrow(run, f"id {kind}, {PIECES}").withColumnRenamed("id", id_column)
