@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborcost.llm import (archives, credentials, decontamination, language_model, licenses, line_chunks, near_copies,
-                           packing, personal_data, quality)
+from laborcost.llm import (archives, credentials, decontamination, language_model, licenses, line_chunks, mixture_shards,
+                           near_copies, packing, personal_data, quality)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     return _with_spans(personal_data.find_personal_data(table(spark, folder, "documents")), personal_data.BASE_KINDS)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals every document into 16 shards with the same mixture of sources and as many rows each."""
+    found = mixture_shards.assign_shards(table(spark, folder, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
