@@ -141,12 +141,13 @@ def find_repairs(conversations: DataFrame) -> DataFrame:
     text is empty; an empty or unknown role may not follow or be followed by any. A
     null ``conv_id`` is a conversation like others.
     """
-    rows = _described(conversations).repartition("conv_id")
-    seen = F.row_number().over(Window.partitionBy("conv_id", "role", "place.digest").orderBy("place")) > 1
     last = F.substring(F.rtrim(F.col("text"), F.lit(" \t\n\x0b\x0c\r")), -1, 1)
-    initial = F.when(F.substring("role", 1, 1).isin("s", "u", "a"), F.substring("role", 1, 1)).otherwise(_OTHER)
-    fault = (F.when(last == "", "b").when(seen, "d").when(~last.isin(".", "!", "?"), "t").otherwise("-"))
-    letters = rows.select("conv_id", "place", initial.alias("initial"), fault.alias("fault"))
+    # Only the last character of each text moves.
+    rows = _described(conversations).select("conv_id", "place", last.alias("last")).repartition("conv_id")
+    seen = F.row_number().over(Window.partitionBy("conv_id", "place.role", "place.digest").orderBy("place")) > 1
+    initial = F.substring("place.role", 1, 1)
+    fault = F.when(F.col("last") == "", "b").when(seen, "d").when(~F.col("last").isin(".", "!", "?"), "t").otherwise("-")
+    letters = rows.select("conv_id", "place", F.when(initial.isin("s", "u", "a"), initial).otherwise(_OTHER).alias("initial"), fault.alias("fault"))
     ordered = letters.sortWithinPartitions("conv_id", "place").select("conv_id", F.col("place.turn").cast("long").alias("turn"), "initial", "fault")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
