@@ -22,24 +22,36 @@ from laborcost.operators.wages import OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS
 MONTHS = 12
 
 
+def _shared(left: DataFrame, right: DataFrame, keys: list[str]) -> list[str]:
+    """The keys that both tables have: those that ``right`` is looked up by."""
+    return [k for k in keys if k in left.columns and k in right.columns]
+
+
 def cost_aggregate_method(annual: DataFrame, multiplier: DataFrame, use_ratios: DataFrame,
                           keys: list[str] | None = None) -> DataFrame:
     """car = mean_wage * multiplier * (1 + ti + gos + top) / 12 per target and
-    year present in all three inputs. No clamp; a null input gives null."""
+    year present in all three inputs. No clamp; a null input gives null.
+
+    Further ``keys`` may come from any input: areas, versions, or series groups, each
+    with its own multiplier."""
     keys = ["target", "year"] if keys is None else keys
-    j = annual.join(multiplier, "year", "inner").join(use_ratios, "year", "inner")
+    j = annual.join(multiplier, _shared(annual, multiplier, keys))
+    j = j.join(use_ratios, _shared(j, use_ratios, keys))
     load = F.lit(1.0) + F.col("ti_coe") + F.col("gos_coe") + F.col("top_coe")
     car = F.col("mean_wage") * F.col("salary_to_total_compensation") * load / MONTHS
     return j.select(*keys, car.alias("car"))
 
 
-def sector_terms(panel_detail: DataFrame, labor_factors: DataFrame, input_ratios: DataFrame) -> DataFrame:
+def sector_terms(panel_detail: DataFrame, labor_factors: DataFrame, input_ratios: DataFrame,
+                 keys: list[str] | None = None) -> DataFrame:
     """Panel rows of S1 (a labor factor of equal year and sector; each matching
     factor row counts once), with ``in_s2`` and the sector's monthly cost term."""
-    s1 = panel_detail.join(labor_factors.select("year", "naics", "l_w"), ["year", "naics"], "inner")
-    ratios = input_ratios.select("year", "naics", "gos_coe", "top_coe", "enepsi_coe",
+    keys = [*(["target", "year"] if keys is None else keys), "naics"]
+    factors = labor_factors.select(*(k for k in keys if k in labor_factors.columns), "l_w")
+    s1 = panel_detail.join(factors, _shared(panel_detail, factors, keys))
+    ratios = input_ratios.select(*(k for k in keys if k in input_ratios.columns), "gos_coe", "top_coe", "enepsi_coe",
                                  F.lit(True).alias("in_s2"))
-    j = s1.join(ratios, ["year", "naics"], "left").withColumn("in_s2", F.coalesce("in_s2", F.lit(False)))
+    j = s1.join(ratios, _shared(s1, ratios, keys), "left").withColumn("in_s2", F.coalesce("in_s2", F.lit(False)))
     load = F.lit(1.0) + F.col("gos_coe") + clamp_nonnegative(F.col("top_coe")) + F.col("enepsi_coe")
     payroll = F.when(F.col("a_mean").isNotNull(), F.col("payroll").cast("double"))
     return j.withColumn("term", F.when(F.col("in_s2"), payroll * F.col("l_w") * load))
@@ -49,9 +61,12 @@ def cost_sector_method(panel_detail: DataFrame, labor_factors: DataFrame, input_
                        keys: list[str] | None = None) -> DataFrame:
     """jbsc = sum over S2 of payroll * l_w * (1 + gos + max(top, 0) + enepsi)
     / headcount of S1 / 12, for each target and year with S2 non-empty. A null
-    term in S2 makes jbsc null."""
+    term in S2 makes jbsc null.
+
+    Further ``keys`` may come from any input: areas, versions, or the paths of
+    value-added workbooks, each with its own labor factors."""
     keys = ["target", "year"] if keys is None else keys
-    t = sector_terms(panel_detail, labor_factors, input_ratios)
+    t = sector_terms(panel_detail, labor_factors, input_ratios, keys)
     s2 = F.col("in_s2")
     agg = (t.groupBy(*keys)
            .agg(F.sum("tot_emp").alias("s1_emp"), F.sum(F.when(s2, F.col("term"))).alias("num"),
@@ -60,36 +75,6 @@ def cost_sector_method(panel_detail: DataFrame, labor_factors: DataFrame, input_
     return agg.where(F.col("n2") > 0).select(*keys, jbsc.alias("jbsc"))
 
 
-def cost_sector_method_by_release(panel_detail: DataFrame, labor_factors_all: DataFrame,
-                                  input_ratios: DataFrame) -> DataFrame:
-    """The sector-method cost per value-added workbook release: each release's
-    labor factors in turn, with the same panel and input ratios. Shows how much
-    the choice of release moves the estimate; for the current release it equals
-    ``cost_sector_method``."""
-    keys = ["path", "target", "year"]
-    s1 = panel_detail.join(labor_factors_all.select("path", "year", "naics", "l_w"), ["year", "naics"], "inner")
-    ratios = input_ratios.select("year", "naics", "gos_coe", "top_coe", "enepsi_coe", F.lit(True).alias("in_s2"))
-    t = s1.join(ratios, ["year", "naics"], "left").withColumn("in_s2", F.coalesce("in_s2", F.lit(False)))
-    load = F.lit(1.0) + F.col("gos_coe") + clamp_nonnegative(F.col("top_coe")) + F.col("enepsi_coe")
-    payroll = F.when(F.col("a_mean").isNotNull(), F.col("payroll").cast("double"))
-    term = F.when(F.col("in_s2"), payroll * F.col("l_w") * load)
-    s2 = F.col("in_s2")
-    agg = (t.groupBy(*keys)
-           .agg(F.sum("tot_emp").alias("s1_emp"), F.sum(F.when(s2, term)).alias("num"),
-                F.count(F.when(s2, 1)).alias("n2"), F.count(F.when(s2, term)).alias("n2_ok")))
-    jbsc = F.when(F.col("n2") == F.col("n2_ok"), ratio(F.col("num"), F.col("s1_emp")) / MONTHS)
-    return agg.where(F.col("n2") > 0).select(*keys, jbsc.alias("jbsc"))
-
-def cost_aggregate_method_by_group(annual: DataFrame, multiplier_all: DataFrame,
-                                   use_ratios: DataFrame) -> DataFrame:
-    """The aggregate-method cost under every compensation series group's
-    multiplier, to show how much the choice of group moves the estimate; for
-    the headline group it equals ``cost_aggregate_method``."""
-    j = annual.join(multiplier_all, "year", "inner").join(use_ratios, "year", "inner")
-    load = F.lit(1.0) + F.col("ti_coe") + F.col("gos_coe") + F.col("top_coe")
-    car = F.col("mean_wage") * F.col("salary_to_total_compensation") * load / MONTHS
-    return j.select("group", "target", "year", car.alias("car"))
-
 def compare_cost_methods(a: DataFrame, b: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Both estimates rounded half to even, for keys present in both."""
     keys = ["target", "year"] if keys is None else keys

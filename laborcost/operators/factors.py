@@ -42,8 +42,8 @@ def series_parts(series_id: Column) -> tuple[Column, Column]:
     return F.substring(series_id, 6, 1), F.substring(series_id, 7, 10)
 
 
-def compensation_multiplier(observations: DataFrame, periods: list[str] | None = None) -> DataFrame:
-    """(mean wages + mean benefits) / mean wages per series group and year, for
+def compensation_multiplier(observations: DataFrame, periods: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """(mean wages + mean benefits) / mean wages per series group and year (and ``by``), for
     groups and years where both series have observations. Only the wage
     (component 2) and benefit (component 3) series are parsed."""
     pattern = r"^CMU20[23].{10}D$"
@@ -52,19 +52,19 @@ def compensation_multiplier(observations: DataFrame, periods: list[str] | None =
         obs = obs.where(F.col("period").isin(periods))
     comp, group = series_parts(F.col("series_id"))
     value = parse_decimal_strict(F.col("value"), "series value")
-    obs = obs.select(group.alias("group"), "year", comp.alias("comp"), value.alias("v"))
-    per_year = (obs.groupBy("group", "year")
+    obs = obs.select(*by, group.alias("group"), "year", comp.alias("comp"), value.alias("v"))
+    per_year = (obs.groupBy(*by, "group", "year")
                 .agg(F.avg(F.when(F.col("comp") == "2", F.col("v"))).alias("w"),
                      F.avg(F.when(F.col("comp") == "3", F.col("v"))).alias("b"),
                      F.count(F.when(F.col("comp") == "2", 1)).alias("nw"),
                      F.count(F.when(F.col("comp") == "3", 1)).alias("nb")))
     return (per_year.where((F.col("nw") > 0) & (F.col("nb") > 0))
-            .select("group", "year",
+            .select(*by, "group", "year",
                     ratio(F.col("w") + F.col("b"), F.col("w")).alias("salary_to_total_compensation")))
 
 
 def multiplier_for_group(multiplier: DataFrame, group: str = schemas.HEADLINE_GROUP) -> DataFrame:
-    return multiplier.where(F.col("group") == group).select("year", "salary_to_total_compensation")
+    return multiplier.where(F.col("group") == group).drop("group")
 
 
 # ---------------------------------------------------------------- use table
@@ -73,9 +73,9 @@ def chosen_records(responses: DataFrame, source: str) -> DataFrame:
     return record_payload_scan(chosen_responses(responses, [source])).where(F.col("source") == source)
 
 
-def use_ratios_by_industry(records: DataFrame, industry: str | None = None) -> DataFrame:
+def use_ratios_by_industry(records: DataFrame, industry: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Intermediate inputs, surplus and other production taxes over compensation
-    per industry column and year. Values of the four labels must be integer
+    per industry column and year (and ``by``). Values of the four labels must be integer
     text; a label twice in one year fails the job; no zero fill."""
     labels = schemas.USE_TABLE_LABELS
     rec = records.where(F.col("label").isin(labels))
@@ -87,25 +87,25 @@ def use_ratios_by_industry(records: DataFrame, industry: str | None = None) -> D
         hit = F.col("label") == lab
         aggs += [F.max(F.when(hit, value)).alias(_alias(lab)),
                  F.count(F.when(hit, 1)).alias("n_" + _alias(lab))]
-    per_year = rec.groupBy("industry", "year").agg(*aggs)
+    per_year = rec.groupBy(*by, "industry", "year").agg(*aggs)
     unique = reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels])
     year = checked(F.col("year"), unique, F.concat(
         F.lit("use-table label repeated in year "), F.col("year").cast("string"),
         F.lit(" industry "), F.col("industry")))
     ti, coe, gos, top = (F.col(_alias(lab)) for lab in labels)
-    return per_year.select("industry", year.alias("year"), ratio(ti, coe).alias("ti_coe"),
+    return per_year.select(*by, "industry", year.alias("year"), ratio(ti, coe).alias("ti_coe"),
                            ratio(gos, coe).alias("gos_coe"), ratio(top, coe).alias("top_coe"))
 
 
-def use_table_ratios(records: DataFrame, industry: str = schemas.USE_TABLE_INDUSTRY) -> DataFrame:
-    """Use-table ratios of one industry column per year."""
-    return use_ratios_by_industry(records, industry).drop("industry")
+def use_table_ratios(records: DataFrame, industry: str = schemas.USE_TABLE_INDUSTRY, by: tuple[str, ...] = ()) -> DataFrame:
+    """Use-table ratios of one industry column per year (and ``by``)."""
+    return use_ratios_by_industry(records, industry, by).drop("industry")
 
 
 # ---------------------------------------------------------------- accounts
 
-def account_measures(records: DataFrame) -> DataFrame:
-    """Per year and industry of the accounts: each of the eight labels' value
+def account_measures(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per year and industry of the accounts (and ``by``): each of the eight labels' value
     (absent counts 0), its presence, and whether a present value is null.
     A label twice fails the job."""
     labels = schemas.ACCOUNTS_LABELS
@@ -117,7 +117,7 @@ def account_measures(records: DataFrame) -> DataFrame:
         a = _alias(lab)
         aggs += [F.max(F.when(hit, value)).alias(a), F.count(F.when(hit, 1)).alias("n_" + a),
                  F.count(F.when(hit & F.col("data_value").isNotNull(), 1)).alias("nn_" + a)]
-    agg = rec.groupBy(F.col("year"), F.col("industry").alias("naics")).agg(*aggs)
+    agg = rec.groupBy(*by, F.col("year"), F.col("industry").alias("naics")).agg(*aggs)
     def once(value: Column) -> Column:
         """The check is inside every value, as a filter on any of them may run first."""
         return checked(value, reduce(and_, [F.col("n_" + _alias(lab)) <= 1 for lab in labels]),
@@ -129,18 +129,18 @@ def account_measures(records: DataFrame) -> DataFrame:
                                        for lab in sorted(labels)]))
     filled = {_alias(lab): F.when(F.col("n_" + _alias(lab)) == 0, F.lit(0.0)).otherwise(F.col(_alias(lab)))
               for lab in labels}
-    return agg.select("year", once(F.col("naics")).alias("naics"), once(has_null).alias("has_null"), absent.alias("absent"),
+    return agg.select(*by, "year", once(F.col("naics")).alias("naics"), once(has_null).alias("has_null"), absent.alias("absent"),
                       *[once(v).alias(k) for k, v in filled.items()])
 
 
-def input_cost_ratios(measures: DataFrame) -> DataFrame:
+def input_cost_ratios(measures: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Net taxes, intermediate inputs, surplus and energy plus purchased services,
-    each over compensation, per year and raw industry key. A year and industry
+    each over compensation, per year and raw industry key (and ``by``). A year and industry
     with a present but null measure is dropped; compensation 0 gives nulls."""
     a = {lab: F.col(_alias(lab)) for lab in schemas.ACCOUNTS_LABELS}
     coe = a["Compensation of employees"]
     return (measures.where(~F.col("has_null"))
-            .select("year", "naics",
+            .select(*by, "year", "naics",
                     ratio(a["Taxes on production and imports less subsidies"], coe).alias("top_coe"),
                     ratio(a["Intermediate inputs"], coe).alias("ii_coe"),
                     ratio(a["Gross operating surplus"], coe).alias("gos_coe"),

@@ -84,21 +84,25 @@ def panel_with_payroll(target_obs: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("a_mean", ratio(F.col("payroll"), F.col("tot_emp"))))
 
 
-def wage_panel_detail(wage_rows: DataFrame, cells: DataFrame, by_area: bool = False) -> DataFrame:
-    """The wage panel with its payroll column, per target, year and sector
-    (and area when ``by_area``).
+def panel_of_rows(rows: DataFrame, cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The wage panel of these survey rows with its payroll column, per target, year
+    and sector, kept apart by the columns ``by``.
 
-    Current rows are reduced to the codes of any target before repeats are
+    Survey rows are reduced to the codes of any target before repeats are
     removed: the code filter is row-level, so it commutes with ``distinct`` and
     cuts the shuffled volume to the target occupations.
     """
     codes = saved(code_set_from_cells(cells), "code-set")
     wanted = codes.select("occ_code").distinct()
-    rows = (current_survey_rows(wage_rows).where(whole_cells())
-            .join(wanted, "occ_code", "left_semi"))
-    obs = parse_observations(rows).select(*OBSERVATION_COLUMNS).distinct()
-    keys = (["area"] if by_area else []) + ["target", "year", "naics"]
-    return panel_with_payroll(complete_target_observations(obs, codes), keys)
+    rows = rows.where(whole_cells()).join(wanted, "occ_code", "left_semi")
+    obs = parse_observations(rows).select(*dict.fromkeys([*OBSERVATION_COLUMNS, *by])).distinct()
+    return panel_with_payroll(complete_target_observations(obs, codes), [*by, "target", "year", "naics"])
+
+
+def wage_panel_detail(wage_rows: DataFrame, cells: DataFrame, by_area: bool = False) -> DataFrame:
+    """The wage panel of the current survey rows with its payroll column, per target,
+    year and sector (and area when ``by_area``)."""
+    return panel_of_rows(current_survey_rows(wage_rows), cells, ("area",) if by_area else ())
 
 
 def wage_panel(wage_rows: DataFrame, cells: DataFrame) -> DataFrame:

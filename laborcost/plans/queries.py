@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborcost import schemas
-from laborcost.operators import closure, costs, factors, reports, wages
-from laborcost.plans import jobs
+from laborcost.operators import closure, costs, factors, headcounts, reports, wages
+from laborcost.plans import jobs, revisions
 from laborcost.plans.estimate import Estimate
 from laborcost.sources import responses, sheets, storage, survey_files
 from laborcost.sources.tables import Inputs
@@ -64,6 +64,10 @@ def global_weighted_mean(spark: SparkSession, base: str) -> DataFrame:
     return wages.global_weighted_mean(wages.wage_observations(_inputs(spark, base).wage_rows))
 
 
+def unusable_headcount(spark: SparkSession, base: str) -> DataFrame:
+    return headcounts.unusable_headcount(wages.wage_observations(_inputs(spark, base).wage_rows))
+
+
 # saved responses
 
 def payload_status_check(spark: SparkSession, base: str) -> DataFrame:
@@ -135,6 +139,10 @@ def compare_cost_methods(spark: SparkSession, base: str) -> DataFrame:
     return _estimate(spark, base).compared
 
 
+def estimate_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return revisions.estimate_revisions(_inputs(spark, base))
+
+
 def sector_cost_breakdown(spark: SparkSession, base: str) -> DataFrame:
     e = _estimate(spark, base)
     return costs.sector_cost_breakdown(e.panel_detail, e.labor_factors, e.input_ratios)
@@ -153,13 +161,13 @@ def unmatched_sectors(spark: SparkSession, base: str) -> DataFrame:
 def multiplier_group_choice(spark: SparkSession, base: str) -> DataFrame:
     """The aggregate-method cost under every compensation series group."""
     e = _estimate(spark, base)
-    return costs.cost_aggregate_method_by_group(e.annual, e.multiplier_all, e.use_ratios)
+    return costs.cost_aggregate_method(e.annual, e.multiplier_all, e.use_ratios, ["group", "target", "year"])
 
 
 def sector_factor_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     """The sector-method cost under each value-added workbook release."""
     e = _estimate(spark, base)
-    return costs.cost_sector_method_by_release(e.panel_detail, e.labor_factors_all, e.input_ratios)
+    return costs.cost_sector_method(e.panel_detail, e.labor_factors_all, e.input_ratios, ["path", "target", "year"])
 
 
 def cost_sector_method_remapped(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from laborcost.operators.factors import (
     COMPENSATION_MULTIPLIER_SQL, INDUSTRY_CROSSWALK_SQL, INPUT_COST_RATIOS_SQL, LABOR_COST_FACTORS_SQL,
     USE_TABLE_RATIOS_SQL,
 )
+from laborcost.operators.headcounts import UNUSABLE_HEADCOUNT_SQL
 from laborcost.operators.wages import (
     CURRENT_ROWS_SQL, OCCUPATION_CODE_SET_SQL, WAGE_OBSERVATIONS_SQL, WAGE_PANEL_BY_AREA_SQL, WAGE_PANEL_SQL,
 )
@@ -24,6 +25,7 @@ from laborcost.operators.reports import (
     QUARANTINE_WAGE_ROWS_SQL, ANNUAL_PERIOD_CHECK_SQL, RESPONSE_SHAPE_CHECK_SQL, VALIDATE_WORKBOOK_LAYOUT_SQL,
     WORKBOOK_SUPPRESSION_REPORT_SQL,
 )
+from laborcost.plans.revisions import ESTIMATE_REVISIONS_SQL
 from laborcost.sources.responses import (
     PAYLOAD_STATUS_CHECK_SQL, RECORD_PAYLOAD_SCAN_SQL, SERIES_PAYLOAD_SCAN_SQL,
 )
@@ -36,6 +38,8 @@ from laborcost.streaming.deliveries import REVISION_EVENTS_SQL
 
 # Query name -> statement, for every query that has one.
 BY_QUERY = {
+    "estimate_revisions": ESTIMATE_REVISIONS_SQL,
+    "unusable_headcount": UNUSABLE_HEADCOUNT_SQL,
     "file_set_scan": FILE_SET_SCAN_SQL,
     "wage_observations": WAGE_OBSERVATIONS_SQL,
     "sheet_range_table": SHEET_RANGE_TABLE_SQL,

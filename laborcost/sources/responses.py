@@ -45,6 +45,15 @@ def chosen_response_ids(responses: DataFrame, sources: list[str] | None = None,
             .where(F.col("response_id").isNotNull()))
 
 
+def first_and_latest_response_ids(responses: DataFrame) -> DataFrame:
+    """``(response_id, version)``: the ``first`` and the ``latest`` status-200 response of each request
+    (ties: the smaller id is the earlier). A request's only success comes once as each."""
+    order = F.struct("fetched_at", "response_id")
+    ends = (responses.where(F.col("status") == 200).groupBy("source", "request")
+            .agg(F.min_by("response_id", order).alias("first"), F.max_by("response_id", order).alias("latest")))
+    return ends.select(F.explode(F.array(*(F.struct(F.col(v).alias("response_id"), F.lit(v).alias("version")) for v in ("first", "latest")))).alias("v")).select("v.*")
+
+
 def assert_requests_succeeded(responses: DataFrame, sources: list[str] | None = None) -> None:
     """Fails before a load when a request of ``sources`` has no status-200
     response. Runs one aggregation over the response metadata (bodies are not

@@ -9,6 +9,9 @@ path; only its latest delivery counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,26 +60,40 @@ def file_set_scan(wage_rows: DataFrame) -> DataFrame:
 
 
 def redelivered_paths(wage_rows: DataFrame) -> DataFrame:
-    """``(path, latest_at)`` of the survey files that were delivered more than once."""
+    """``(path, first_at, latest_at)`` of the survey files that were delivered more than once."""
     return (wage_rows.where(is_survey_file(F.col("path"))).groupBy("path")
             .agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("latest_at"))
-            .where(F.col("first_at") < F.col("latest_at")).select("path", "latest_at"))
+            .where(F.col("first_at") < F.col("latest_at")))
 
 
-def current_survey_rows(wage_rows: DataFrame) -> DataFrame:
-    """Rows of selected paths from their latest delivery, first worksheet only,
-    with the file's survey ``year`` added.
+def _delivered_rows(wage_rows: DataFrame, *versions: str) -> DataFrame:
+    """Rows of selected paths from these of their deliveries (``first``, ``latest``), first worksheet
+    only, with the file's survey ``year`` and the row's ``versions`` added.
 
     Few files are delivered again, so only their paths are joined. Later steps
-    fail the job on a bad cell, and the optimizer may run them before superseded
-    rows are dropped: the cells of those rows are blanked by the same test.
+    fail the job on a bad cell, and the optimizer may run them before other
+    deliveries are dropped: the cells of those rows are blanked by the same test.
     """
     again = saved(redelivered_paths(wage_rows), "redelivered")
-    current = F.col("latest_at").isNull() | (F.col("ingested_at") == F.col("latest_at"))
-    cells = {c: F.when(current, F.col(c)) for c in ("tot_emp", "a_mean")}
+    belongs = {v: F.col(f"{v}_at").isNull() | (F.col("ingested_at") == F.col(f"{v}_at")) for v in versions}
+    wanted = reduce(or_, belongs.values())
+    cells = {c: F.when(wanted, F.col(c)) for c in ("tot_emp", "a_mean")}
     return (wage_rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1) & F.col("ingested_at").isNotNull())
-            .join(again, "path", "left").where(current).withColumns(cells)
-            .drop("latest_at").withColumn("year", survey_year(F.col("path"))))
+            .join(again, "path", "left").where(wanted).withColumns(cells)
+            .withColumn("versions", F.array_compact(F.array(*(F.when(b, v) for v, b in belongs.items()))))
+            .drop("first_at", "latest_at").withColumn("year", survey_year(F.col("path"))))
+
+
+def current_survey_rows(wage_rows: DataFrame) -> DataFrame:
+    """Rows of selected paths from their latest delivery, first worksheet only,
+    with the file's survey ``year`` added."""
+    return _delivered_rows(wage_rows, "latest").drop("versions")
+
+
+def first_and_latest_survey_rows(wage_rows: DataFrame) -> DataFrame:
+    """Like ``current_survey_rows``, but for each file's first and its latest delivery: ``version`` is
+    ``first`` or ``latest``, and a row of a file's only delivery comes once as each."""
+    return _delivered_rows(wage_rows, "first", "latest").withColumn("version", F.explode("versions")).drop("versions")
 
 
 FILE_SET_SCAN_SQL = """

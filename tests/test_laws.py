@@ -73,7 +73,7 @@ def test_annual_mean_equals_the_direct_weighted_mean(spark, small):
 
 def test_release_sensitivity_matches_the_current_release(spark, small):
     e = Estimate(Inputs.load(spark, small))
-    by_release = costs.cost_sector_method_by_release(e.panel_detail, e.labor_factors_all, e.input_ratios)
+    by_release = costs.cost_sector_method(e.panel_detail, e.labor_factors_all, e.input_ratios, ["path", "target", "year"])
     releases = {r.path for r in by_release.select("path").distinct().collect()}
     assert e.workbook in releases and len(releases) >= 1
     current = by_release.where(F.col("path") == e.workbook).drop("path")
@@ -82,6 +82,6 @@ def test_release_sensitivity_matches_the_current_release(spark, small):
 
 def test_group_choice_matches_the_headline_group(spark, small):
     e = Estimate(Inputs.load(spark, small))
-    by_group = costs.cost_aggregate_method_by_group(e.annual, e.multiplier_all, e.use_ratios)
+    by_group = costs.cost_aggregate_method(e.annual, e.multiplier_all, e.use_ratios, ["group", "target", "year"])
     headline = by_group.where(F.col("group") == e.group).drop("group")
     assert_same_rows(spark_rows(headline), spark_rows(e.method_a))
