@@ -1,10 +1,9 @@
 """Streaming ingest of survey worksheet rows and the jobs that follow it.
 
-Deliveries may arrive in any order and long after each other. The ingest
-table keeps, for every path, the rows of its latest delivery: a later delivery
-replaces all rows of the path, an earlier one arriving late changes nothing.
-No watermark is used, since a redelivery can come at any time; the merge is by
-path, so only the paths of a micro-batch are touched.
+Deliveries may arrive in any order and long after each other. All are kept in a log,
+in which a later delivery of a path stands for all its rows and an earlier one arriving
+late changes nothing. No watermark is used, since a redelivery can come at any time.
+The log is divided by survey year, so following up on a delivery reads its year only.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from laborcost import schemas
 from laborcost.operators import wages
 from laborcost.sources.storage import saved
 from laborcost.sources.survey_files import is_survey_file, survey_year
-from laborcost.streaming.versioned import VersionedTable, replace_keys
+from laborcost.streaming.logs import KeyedLog, Log
 
-ROW_KEYS = ["path", "sheet_idx", "row"]
+SURVEY_YEAR = "survey_year"
 PANEL = T.StructType([
     T.StructField("target", T.StringType()), T.StructField("year", T.IntegerType()),
     T.StructField("naics", T.StringType()), T.StructField("tot_emp", T.LongType()),
@@ -33,19 +32,14 @@ EVENTS = T.StructType([
 FINGERPRINTS = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("ingested_at", T.TimestampType()),
     T.StructField("sheet_idx", T.IntegerType()), T.StructField("row", T.IntegerType()),
-    T.StructField("digest", T.LongType()),
+    T.StructField("digest", T.LongType()), T.StructField(SURVEY_YEAR, T.IntegerType()),
 ])
 
 
-def merge_deliveries(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The latest delivery of every path after adding ``batch`` to ``state``."""
-    touched = batch.select("path").distinct()
-    candidates = state.join(touched, "path", "left_semi").unionByName(batch)
-    latest = candidates.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
-    # Rows equal in path, delivery, sheet and row are copies, so removing exact
-    # repeats leaves one row per path, sheet and row.
-    kept = candidates.join(latest, ["path", "ingested_at"], "left_semi").distinct()
-    return replace_keys(state, kept, touched, ["path"])
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The rows of every path's latest delivery, equal ones once."""
+    latest = rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
+    return rows.join(latest, ["path", "ingested_at"], "left_semi").select(*rows.columns).distinct()
 
 
 def wage_rows_stream(spark: SparkSession, source: str, max_files: int = 1000) -> DataFrame:
@@ -63,63 +57,52 @@ def run_available(stream: DataFrame, handler, checkpoint: str):
     return query
 
 
-# Buckets of the latest-delivery table, by path: a micro-batch rewrites only
-# the buckets holding the paths it delivers.
-PATH_BUCKETS = 64
-
-
 class DeliveryIngest:
-    """Keeps the latest-delivery table of the worksheet rows under ``folder``."""
+    """Keeps all deliveries of worksheet rows in a log under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = PATH_BUCKETS):
-        self.rows = VersionedTable(spark, f"{folder}/latest_rows", schemas.WAGE_ROWS, ["path"], buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.log = Log(spark, f"{folder}/deliveries", T.StructType([*schemas.WAGE_ROWS.fields, T.StructField(SURVEY_YEAR, T.IntegerType())]), SURVEY_YEAR)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append(batch.withColumn(SURVEY_YEAR, survey_year(F.col("path"))))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Commits the merged buckets of the batch's paths; returns their rows
-        (previous version, new version)."""
-        touched = self.rows.touched(batch)
-        previous = self.rows.read(before=batch_id, buckets=touched)
-        self.rows.commit(merge_deliveries(previous, batch), batch_id, touched)
-        return previous, self.rows.read(before=batch_id + 1, buckets=touched)
+    def of_years(self, years: list[int | None]) -> DataFrame:
+        """All deliveries of the survey files of these years."""
+        year = F.col(SURVEY_YEAR)
+        return self.log.read().where(year.isin([y for y in years if y is not None]) | (year.isNull() if None in years else F.lit(False))).drop(SURVEY_YEAR)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)
 
     def table(self) -> DataFrame:
-        return self.rows.read()
+        return latest_deliveries(self.log.read().drop(SURVEY_YEAR))
 
 
-def _panel_keys(rows: DataFrame) -> DataFrame:
-    """(year, naics) of the current survey rows among ``rows``."""
-    return (rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1))
-            .select(survey_year(F.col("path")).alias("year"), "naics").distinct())
+def years_of(batch: DataFrame) -> list[int | None]:
+    """The survey years of a micro-batch, one value for each."""
+    return [r[0] for r in batch.select(survey_year(F.col("path"))).distinct().collect()]
 
 
 class IncrementalWagePanel:
     """Keeps the wage panel current as deliveries stream in. Only the
-    (year, sector) groups that a micro-batch's paths touch are recomputed, from
-    the latest-delivery table, and merged into the panel buckets that hold
-    them; groups left without observations are deleted. The recomputation
-    reads the latest-delivery rows of the affected years and sectors only."""
+    (year, sector) groups that a micro-batch's paths have or had are computed again,
+    from the deliveries of the batch's survey years; groups left without observations
+    are removed."""
 
-    def __init__(self, spark: SparkSession, folder: str, cells: DataFrame, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         self.ingest = DeliveryIngest(spark, folder)
-        self.panel = VersionedTable(spark, f"{folder}/wage_panel", PANEL, ["year", "naics"], buckets)
+        self.panel = KeyedLog(spark, f"{folder}/wage_panel", PANEL, ["year", "naics"])
         self.cells = cells
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("path").distinct()
-        previous, merged = self.ingest.merge(batch, batch_id)
-        affected = saved(_panel_keys(previous.join(touched, "path", "left_semi"))
-                         .unionByName(_panel_keys(merged.join(touched, "path", "left_semi"))).distinct(), "affected")
-        everything = self.ingest.rows.read(before=batch_id + 1)
-        rows = (everything.withColumn("_year", survey_year(F.col("path")))
-                .join(affected.withColumnRenamed("year", "_year"), ["_year", "naics"], "left_semi")
-                .drop("_year"))
-        recomputed = wages.wage_panel(rows, self.cells)
-        buckets = self.panel.touched(affected)
-        old = self.panel.read(before=batch_id, buckets=buckets)
-        self.panel.commit(replace_keys(old, recomputed, affected, ["year", "naics"]), batch_id, buckets)
+        self.ingest.merge(batch, batch_id)
+        rows = self.ingest.of_years(years_of(batch))
+        survey = rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1) & F.col("naics").isNotNull())
+        affected = saved(survey.join(batch.select("path").distinct(), "path", "left_semi")
+                         .select(survey_year(F.col("path")).alias("year"), "naics").distinct(), "affected")
+        current = (latest_deliveries(rows).withColumn("year", survey_year(F.col("path")))
+                   .join(affected, ["year", "naics"], "left_semi").select(*schemas.WAGE_ROWS.names))
+        self.panel.replace(wages.wage_panel(current, self.cells), affected, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)
@@ -154,23 +137,22 @@ def revision_events(fingerprints: DataFrame) -> DataFrame:
 
 
 class RevisionEvents:
-    """Keeps the revision events of every redelivered path under ``folder``:
-    row fingerprints of all deliveries are appended per micro-batch, and the
-    events of the batch's paths are recomputed and merged by path."""
+    """Keeps the revision events of every redelivered path under ``folder``. Row
+    fingerprints of all deliveries are logged, and the events of a micro-batch's
+    paths are computed again from those of its survey years."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = PATH_BUCKETS):
-        self.prints = VersionedTable(spark, f"{folder}/fingerprints", FINGERPRINTS, ["path"], buckets)
-        self.events = VersionedTable(spark, f"{folder}/revision_events", EVENTS, ["path"], buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.prints = Log(spark, f"{folder}/fingerprints", FINGERPRINTS, SURVEY_YEAR)
+        self.events = KeyedLog(spark, f"{folder}/revision_events", EVENTS, ["path"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched_paths = batch.select("path").distinct()
-        buckets = self.prints.touched(batch)
-        old = self.prints.read(before=batch_id, buckets=buckets)
-        self.prints.commit(old.unionByName(row_fingerprints(batch)).distinct(), batch_id, buckets)
-        prints = self.prints.read(before=batch_id + 1, buckets=buckets)
-        fresh = revision_events(prints.join(touched_paths, "path", "left_semi"))
-        events = self.events.read(before=batch_id, buckets=buckets)
-        self.events.commit(replace_keys(events, fresh, touched_paths, ["path"]), batch_id, buckets)
+        self.prints.append(row_fingerprints(batch).withColumn(SURVEY_YEAR, survey_year(F.col("path"))))
+        paths = batch.select("path", survey_year(F.col("path")).alias(SURVEY_YEAR)).distinct()
+        # The years prune the log's folders.
+        same = F.col("p.path") == F.col("f.path")
+        prints = (self.prints.read().alias("f").join(paths.alias("p"), same & F.col(f"p.{SURVEY_YEAR}").eqNullSafe(F.col(f"f.{SURVEY_YEAR}")), "left_semi")
+                  .drop(SURVEY_YEAR).distinct())
+        self.events.replace(revision_events(prints), paths, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)

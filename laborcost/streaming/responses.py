@@ -3,8 +3,8 @@ factor tables derived from them.
 
 Failed fetches never replace a success. When a micro-batch brings a newer
 successful response for a request, the factor tables of that source are
-re-derived from the chosen responses and merged into the saved tables by
-their keys; rows that only a superseded response gave are deleted.
+derived again from the chosen responses and replace the earlier ones by
+their keys; rows that only a superseded response gave go.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from laborcost import schemas
 from laborcost.operators import factors
 from laborcost.sources.responses import record_payload_scan, series_payload_scan
+from laborcost.sources.storage import saved
 from laborcost.streaming.deliveries import run_available
-from laborcost.streaming.versioned import VersionedTable, replace_keys
+from laborcost.streaming.logs import KeyedLog, Log
 
 REQUEST_KEYS = ["source", "request"]
 MULTIPLIER = T.StructType([
@@ -39,37 +40,26 @@ def responses_stream(spark: SparkSession, source: str, max_files: int = 1000) ->
     return spark.readStream.schema(schemas.API_RESPONSES).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def merge_latest(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged table, requests whose chosen response changed)."""
-    ok = batch.where(F.col("status") == 200)
-    touched = ok.select(*REQUEST_KEYS).distinct()
-    candidates = state.join(touched, REQUEST_KEYS, "left_semi").unionByName(ok)
-    best = F.max_by(F.struct(*state.columns), F.struct("fetched_at", "response_id"))
-    chosen = candidates.groupBy(*REQUEST_KEYS).agg(best.alias("b")).select("b.*")
-    changed = chosen.join(state.select(*REQUEST_KEYS, "response_id"), REQUEST_KEYS + ["response_id"], "left_anti")
-    return replace_keys(state, chosen, touched, REQUEST_KEYS), changed.select(*REQUEST_KEYS)
-
-
 class LatestResponses:
-    """The latest successful response of every request, bodies included."""
+    """Keeps all successful responses in a log under ``folder``, and says which is the latest of every request."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table_ = VersionedTable(spark, f"{folder}/latest_responses", schemas.API_RESPONSES,
-                                     REQUEST_KEYS, 16)
+        self.log = Log(spark, f"{folder}/responses", schemas.API_RESPONSES, "source")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Commits the buckets of the batch's requests; returns (all chosen
-        responses, requests whose chosen response changed)."""
-        buckets = self.table_.touched(batch.where(F.col("status") == 200))
-        merged, changed = merge_latest(self.table_.read(before=batch_id, buckets=buckets), batch)
-        self.table_.commit(merged, batch_id, buckets)
-        return self.table_.read(before=batch_id + 1), changed
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append(batch.where(F.col("status") == 200))
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)
 
     def table(self) -> DataFrame:
-        return self.table_.read().select("source", "request", "response_id", "fetched_at")
+        latest = F.max_by(F.struct("response_id", "fetched_at"), F.struct("fetched_at", "response_id"))
+        return self.log.read().groupBy(*REQUEST_KEYS).agg(latest.alias("latest")).select(*REQUEST_KEYS, "latest.*")
+
+    def chosen(self, source: str) -> DataFrame:
+        """The latest responses of a source with their bodies, each once."""
+        ids = self.table().where(F.col("source") == source).select("response_id")
+        return self.log.read().where(F.col("source") == source).join(ids, "response_id", "left_semi").dropDuplicates(["response_id"])
 
 
 class FactorTables:
@@ -78,29 +68,22 @@ class FactorTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.latest = LatestResponses(spark, folder)
-        self.multiplier = VersionedTable(spark, f"{folder}/multiplier", MULTIPLIER)
-        self.use = VersionedTable(spark, f"{folder}/use_ratios", USE_RATIOS)
-        self.inputs = VersionedTable(spark, f"{folder}/input_ratios", INPUT_RATIOS)
+        self.multiplier = KeyedLog(spark, f"{folder}/multiplier", MULTIPLIER, ["group", "year"])
+        self.use = KeyedLog(spark, f"{folder}/use_ratios", USE_RATIOS, ["year"])
+        self.inputs = KeyedLog(spark, f"{folder}/input_ratios", INPUT_RATIOS, ["year", "naics"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        chosen, changed = self.latest.merge(batch, batch_id)
-        sources = {r["source"] for r in changed.select("source").distinct().collect()}
+        self.latest.merge(batch, batch_id)
+        changed = self.latest.table().join(batch.select("response_id"), "response_id", "left_semi").select("source").distinct()
         derived = {
-            "series": (self.multiplier, ["group", "year"],
-                       lambda: factors.compensation_multiplier(series_payload_scan(chosen))),
-            "use_table": (self.use, ["year"],
-                          lambda: factors.use_table_ratios(
-                              record_payload_scan(chosen).where(F.col("source") == "use_table"))),
-            "accounts": (self.inputs, ["year", "naics"],
-                         lambda: factors.input_cost_ratios(factors.account_measures(
-                             record_payload_scan(chosen).where(F.col("source") == "accounts")))),
+            "series": (self.multiplier, lambda rows: factors.compensation_multiplier(series_payload_scan(rows))),
+            "use_table": (self.use, lambda rows: factors.use_table_ratios(record_payload_scan(rows))),
+            "accounts": (self.inputs, lambda rows: factors.input_cost_ratios(factors.account_measures(record_payload_scan(rows)))),
         }
-        for source in sources & derived.keys():
-            table, keys, build = derived[source]
-            old = table.read(before=batch_id)
-            new = build()
-            affected = old.select(*keys).unionByName(new.select(*keys))
-            table.commit(replace_keys(old, new, affected, keys), batch_id)
+        for source in {r["source"] for r in changed.collect()} & derived.keys():
+            table, derive = derived[source]
+            new = saved(derive(self.latest.chosen(source)), "factor-tables")
+            table.replace(new, table.read().select(*table.keys).union(new.select(*table.keys)), batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)

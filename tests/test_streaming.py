@@ -18,6 +18,7 @@ from laborcost.sources.tables import read_table
 from laborcost.streaming import deliveries
 from laborcost.streaming.deliveries import REVISION_EVENTS_SQL
 from laborcost.streaming import responses as stream_responses
+from laborcost.streaming.logs import KeyedLog
 
 
 def _delivery_files(spark, small, folder):
@@ -99,3 +100,18 @@ def test_latest_responses_upsert(spark, small):
     assert spark_rows(got) == spark_rows(want)
     assert_same_rows(spark_rows(job.multiplier.read()),
                      spark_rows(factors.compensation_multiplier(factors.chosen_series_observations(resp))))
+    assert_same_rows(spark_rows(job.use.read()), spark_rows(factors.use_table_ratios(factors.chosen_records(resp, "use_table"))))
+    assert_same_rows(spark_rows(job.inputs.read()),
+                     spark_rows(factors.input_cost_ratios(factors.account_measures(factors.chosen_records(resp, "accounts")))))
+
+
+def test_keyed_log_replaces_removes_and_survives_a_replay(spark, tmp_path):
+    rows = lambda *values: spark.createDataFrame(list(values), "key string, n int")
+    log = KeyedLog(spark, str(tmp_path / "log"), rows(("a", 1)).schema, ["key"])
+    assert log.read().count() == 0
+    log.replace(rows(("a", 1), ("a", 2), ("b", 3)), rows(("a", 0), ("b", 0)), 0)
+    for _ in range(2):  # the second time as after a stop
+        log.replace(rows(("a", 7)), rows(("a", 0), ("b", 0), ("c", 0)), 1)
+    assert [tuple(r) for r in log.read().collect()] == [("a", 7)]
+    log.replace(rows(("c", 5)), rows(("c", 0)), 2)
+    assert sorted(tuple(r) for r in KeyedLog(spark, str(tmp_path / "log"), log.schema, ["key"]).read().collect()) == [("a", 7), ("c", 5)]
