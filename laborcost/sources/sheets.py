@@ -8,24 +8,62 @@ data-dependent values is needed, so the output schema is fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborcost import schemas
 from laborcost.functions import cell_text, strip_space
+from laborcost.sources.workbooks import column_number
 
 
 def _in_range(first: int, last: int, c: str):
     return F.col(c).between(first, last)
 
 
-def range_table(cells: DataFrame, sheet: str, rows: tuple[int, int], cols: tuple[int, int],
+def cell_range(text: str) -> tuple[tuple[int, int], tuple[int, int]]:
+    """First and last row and first and last column of a range such as ``A7:I874``."""
+    found = re.fullmatch(r"([A-Z]+)([1-9][0-9]*):([A-Z]+)([1-9][0-9]*)", text.replace("$", "").upper())
+    if not found:
+        raise ValueError(f"not a cell range: {text}")
+    left, top, right, bottom = found.groups()
+    rows, cols = sorted((int(top), int(bottom))), sorted((column_number(left), column_number(right)))
+    return (rows[0], rows[1]), (cols[0], cols[1])
+
+
+def _on_sheet(sheet: str | int) -> Column:
+    """Cells of the sheet with this name or at this place (from 1)."""
+    return F.col("sheet") == sheet if isinstance(sheet, str) else F.col("sheet_idx") == sheet
+
+
+def named_range_table(cells: DataFrame, area: str, sheet: str | int = 1) -> DataFrame:
+    """A range such as ``A7:I874`` of a sheet, given by name or place, as a table: ``path, row`` and a column
+    of text for each column of the range, named by the stripped texts of the range's first row.
+
+    A column without a name, or with the name of one before it, is called ``column_<n>`` by its place in the
+    sheet. All workbooks in ``cells`` must have the same names, else the call fails.
+    """
+    (top, bottom), cols = cell_range(area)
+    text = strip_space(cell_text(F.col("text"), F.col("number")))
+    header = (cells.where(_on_sheet(sheet) & (F.col("row") == top) & _in_range(*cols, "col"))
+              .groupBy("col").agg(F.min(text).alias("name"), F.max(text).alias("other")).collect())
+    if any(h["name"] != h["other"] for h in header):
+        raise ValueError(f"workbooks name the columns of {area} differently")
+    names, picks = {h["col"]: h["name"] for h in header}, {}
+    for col in range(cols[0], cols[1] + 1):
+        name = names.get(col)
+        picks[name if name and name not in (*picks, "path", "row") else f"column_{col}"] = col
+    return range_table(cells, sheet, (top + 1, bottom), cols, picks)
+
+
+def range_table(cells: DataFrame, sheet: str | int, rows: tuple[int, int], cols: tuple[int, int],
                 picks: dict[str, int]) -> DataFrame:
     """One row per path and worksheet row in ``rows`` with at least one cell in
     ``cols``; each output column of ``picks`` is the text of one column (a
     numeric cell written without a trailing ``.0``; a missing cell is null)."""
     txt = cell_text(F.col("text"), F.col("number"))
-    in_range = cells.where((F.col("sheet") == sheet) & _in_range(*rows, "row") & _in_range(*cols, "col"))
+    in_range = cells.where(_on_sheet(sheet) & _in_range(*rows, "row") & _in_range(*cols, "col"))
     return (in_range.groupBy("path", "row")
             .agg(*[F.max(F.when(F.col("col") == c, txt)).alias(name) for name, c in picks.items()]))
 
