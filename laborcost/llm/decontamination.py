@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborcost.llm.marks import split_by_marks
 from laborcost.sources.storage import saved
 
 WINDOW = 10
@@ -38,15 +39,14 @@ def gram_size(window: int) -> int:
     return max(1, window // 2)
 
 
-def _run(start: Column, size: int) -> Column:
-    return F.slice("words", start, size)
+def _run(array: str, start: Column, size: int) -> list[Column]:
+    """``size`` elements from ``start`` (from 0) on. They are picked one by one, as a slice would copy the whole array first."""
+    return [F.get(array, start + k) for k in range(size)]
 
 
 def _grams(size: int) -> Column:
     """Hashes of every ``size`` words in a row of the column ``words``, which has at least that many."""
-    if size == 1:
-        return F.transform("words", lambda w: F.xxhash64(w))
-    return F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.xxhash64(_run(i, size)))
+    return F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda i: F.xxhash64(*_run("words", i, size)))
 
 
 def _fingerprints(rows: DataFrame, windows: list[int]) -> DataFrame:
@@ -54,29 +54,31 @@ def _fingerprints(rows: DataFrame, windows: list[int]) -> DataFrame:
     columns = rows.columns
     for window in windows:
         width = window - gram_size(window) + 1
-        least = F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - width + 1),
-                            lambda _, i: F.array_min(F.slice("hashes", i + 1, width)))
+        smallest = lambda i: F.least(*_run("hashes", i, width)) if width > 1 else F.get("hashes", i)
+        least = F.transform(F.sequence(F.lit(0), F.size("hashes") - width), smallest)
         rows = (rows.withColumn("hashes", F.when(F.size("words") >= window, _grams(gram_size(window))))
                 .withColumn(f"marks{window}", F.when(F.col("hashes").isNotNull(), F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))))
     return rows.select(*columns, F.concat(*(f"marks{w}" for w in windows)).alias("marks"))
 
 
 def _windows(rows: DataFrame, window: int, starts: Column | None = None) -> DataFrame:
-    """``rows`` (key, words) to the start (from 0) and the words of each window, or of those at ``starts`` (from 1)."""
-    starts = F.sequence(F.lit(1), F.size("words") - window + 1) if starts is None else starts
-    texts = F.transform(starts, lambda i: F.struct((i - 1).alias("start"), F.array_join(_run(i, window), " ").alias("window")))
+    """``rows`` (key, words) to the start (from 0) and the words of each window, or of those at ``starts``."""
+    starts = F.sequence(F.lit(0), F.size("words") - window) if starts is None else starts
+    texts = F.transform(starts, lambda i: F.struct(i.alias("start"), F.concat_ws(" ", *_run("words", i, window)).alias("window")))
     return rows.where(F.size("words") >= window).select("key", F.explode(texts).alias("w")).select("key", "w.*")
 
 
-def _occurrences(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """``key, start, size, item``: where the items' windows occur in ``texts`` (key, words, hits), near the hits."""
+def _occurrences(texts: DataFrame, marks: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``key, start, size, item``: where the items' windows occur in ``texts`` (key, words), near grams that are among ``marks``."""
     gram = gram_size(window)
     passages = saved(_windows(items.withColumnRenamed("item", "key"), window)
                      .select(F.col("key").alias("item"), "window").distinct(), "decontamination")
-    found = texts.where(F.size("words") >= window).withColumn("hashes", _grams(gram))
-    starts = F.filter(F.sequence(F.lit(1), F.size("words") - window + 1),
-                      lambda i: F.arrays_overlap(F.slice("hashes", i, window - gram + 1), F.col("hits")))
-    return (_windows(found, window, starts).join(passages, "window")
+    # The last start is found first: beside the grams it would copy all words to each of them.
+    long = texts.where(F.size("words") >= window).withColumn("last", F.size("words") - window)
+    met = (long.select("key", "last", F.posexplode(_grams(gram))).join(marks, F.col("col") == F.col("mark"))
+           .select("key", F.explode(F.sequence(F.greatest(F.col("pos") - (window - gram), F.lit(0)), F.col("pos"))).alias("start"), "last")
+           .where("start <= last").groupBy("key").agg(F.collect_set("start").alias("starts")))
+    return (_windows(long.drop("last").join(met, "key"), window, F.col("starts")).join(passages, "window")
             .select("key", "start", F.lit(window).alias("size"), "item"))
 
 
@@ -96,12 +98,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
     rows = docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("key"), words(F.col(text_column)).alias("words"))
     rows = saved(_fingerprints(rows, sizes).select("id", "key", F.size("words").cast("long").alias("n_words"), "marks"), "decontamination")
-    marks = saved(reduce(DataFrame.union, [_fingerprints(of_size[n], [n]).select(F.explode("marks").alias("mark")) for n in sizes]).distinct(), "decontamination")
-    hits = saved(rows.select("key", F.explode("marks").alias("mark")).join(marks, "mark").groupBy("key")
-                 .agg(F.collect_set("mark").alias("hits")), "decontamination")
-    near = saved(texts.join(hits, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("hits").alias("hits"))
-                 .select("key", "hits", words(F.col("text")).alias("words")), "decontamination")
-    found = reduce(DataFrame.union, [_occurrences(near, of_size[n], n) for n in sizes])
+    # A plain explode would let the optimizer test the array's size first, and hash all grams again for each of its elements.
+    marks = saved(reduce(DataFrame.union, [_fingerprints(of_size[n], [n]).select(F.explode_outer("marks").alias("mark")) for n in sizes]).distinct(), "decontamination")
+    hits = saved(rows.select("key", F.explode("marks").alias("mark")).join(marks, "mark").select("key").distinct(), "decontamination")
+    # Of all texts only those with a hit move, and equal ones once from each task.
+    near, _ = split_by_marks(texts, F.col("key"), hits)
+    near = saved(near.groupBy("key").agg(F.first("text").alias("text")).join(hits, "key", "left_semi").select("key", words(F.col("text")).alias("words")), "decontamination")
+    found = reduce(DataFrame.union, [_occurrences(near, marks, of_size[n], n) for n in sizes])
     covered = F.array_distinct(F.flatten(F.transform(F.collect_set(F.struct("start", "size")),
                                                      lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1))))
     leaks = found.groupBy("key").agg(covered.alias("hit"), F.sort_array(F.collect_set("item")).alias("items"))
