@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborcost.llm import decontamination, line_chunks, near_copies, packing, quality
+from laborcost.llm.marks import split_by_marks
 from laborcost.llm.queries import table
 from laborcost.sources.storage import saved
 
@@ -46,7 +47,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that hold a passage of a benchmark item."""
     leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark")).where("hit is not null")
-    return docs.join(leaks.select("key").distinct(), decontamination.text_key(F.col("text")) == F.col("key"), "left_anti")
+    keys = saved(leaks.select("key").distinct(), "corpus")
+    rows = docs.select(F.struct("*").alias("doc"), decontamination.text_key(F.col("text")).alias("key"))
+    marked, others = split_by_marks(rows, F.col("key"), keys)
+    return marked.join(keys, "key", "left_anti").select("doc.*").unionByName(others.select("doc.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
