@@ -3,9 +3,10 @@
 Three patterns are trusted on their own: an assignment to a secret's name, an
 access key id and a long hexadecimal string. Other parts are weak: an account
 name, a random-looking string or the address of a service says little alone.
-They are reported only when a complementary part lies in the same scope, found
-by an interval join: both sides are sorted by position, and a part is linked if
-an interval of another role comes within ``SCOPE`` characters of it.
+They are reported only when a complementary part lies in the same scope: a secret
+for an account or an address, and one of those for a secret. An interval join finds
+it: both sides are sorted by position, and a part is linked if an interval of the
+other side comes within ``SCOPE`` characters of it.
 """
 
 from __future__ import annotations
@@ -46,12 +47,13 @@ def _random_looking(value: str) -> bool:
 
 
 def _linked(weak: list[tuple], parts: list[tuple]) -> list[tuple]:
-    """The weak spans that have a part of another role within the scope."""
+    """The weak spans that have a complementary part within the scope."""
     found = []
-    for role in {ROLES[kind] for kind, *_ in weak}:
-        others = sorted((start, end) for kind, start, end, _ in parts if ROLES[kind] != role)
+    is_secret = lambda kind: ROLES[kind] == "secret"
+    for secret in {is_secret(kind) for kind, *_ in weak}:
+        others = sorted((start, end) for kind, start, end, _ in parts if is_secret(kind) != secret)
         starts, reach = [s for s, _ in others], list(accumulate((e for _, e in others), max))
-        for span in (w for w in weak if ROLES[w[0]] == role):
+        for span in (w for w in weak if is_secret(w[0]) == secret):
             near = bisect_right(starts, span[2] + SCOPE)
             if near and reach[near - 1] >= span[1] - SCOPE:
                 found.append(span)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborcost.llm.marks import split_by_marks
 from laborcost.llm.words import slices
 from laborcost.sources.storage import saved
 
@@ -102,7 +103,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     count = F.aggregate("cuts", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
                         lambda a, c: F.struct((a["n"] + c["end"] - F.greatest(c["start"], a["end"])).alias("n"), c["end"].alias("end")))
     removed = F.coalesce(count["n"], F.lit(0))
-    return (left.join(saved(cuts, "line-chunks"), "row", "left")
+    cuts = saved(cuts, "line-chunks")
+    marked, others = split_by_marks(left, F.col("row"), cuts.select("row"))  # only documents that lose lines move
+    both = marked.join(cuts, "row", "left").select("doc", "cuts").unionByName(others.select("doc", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts")))
+    return (both
             .select(F.when(F.col("cuts").isNull(), F.col("doc"))
                     .otherwise(F.col("doc").withField(text_column, F.array_join(kept, "\n"))).alias("doc"),
                     F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long").alias("n_lines"), removed.cast("long").alias("n_removed")))

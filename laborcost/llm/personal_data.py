@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # Characters before a span in which context words count.
 CONTEXT = 40
 CONTEXT_BONUS = 0.3
+# Matches of a text that are walked at once.
+BLOCK = 256
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
 
 
@@ -79,8 +81,19 @@ def _spans(text: Column, kind: Kind) -> Column:
                         F.when(value.isNotNull() & kind.confirm(value), F.array_append(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.pattern), F.aggregate(parts, start, walk, lambda done: done["spans"])).otherwise(none)
+    def walked(parts: Column, at: Column) -> Column:
+        return F.aggregate(parts, F.struct(at.alias("at"), none.alias("spans")), walk, lambda done: done["spans"])
+
+    def in_blocks(parts: Column) -> Column:
+        """Adding a span copies those before it, so many parts are walked in blocks, about as many as each has parts."""
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        ends = F.transform(parts, lambda p: F.length(p["before"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+        before = lambda i: F.aggregate(F.slice(ends, 1, i), F.lit(0), lambda total, n: total + n)
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(parts) - 1, size), lambda i: walked(F.slice(parts, i + 1, size), before(i))))
+
+    # Each is found once, under a name of its own, however often it is used.
+    found = F.transform(F.array(parts), lambda p: F.when(F.size(p) > BLOCK, in_blocks(p)).otherwise(walked(p, F.lit(0))))[0]
+    return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
