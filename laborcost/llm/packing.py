@@ -11,6 +11,7 @@ end is cut into sequences whose lengths are powers of two, which need no padding
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import unicodedata
@@ -30,6 +31,8 @@ from laborcost.sources.storage import saved
 WINDOW = 4096
 END_TOKEN = 2
 SHARD_TOKENS = 1 << 20
+# Bytes of text that are encoded at once.
+ENCODED_BYTES = 1 << 20
 # Documents are sorted by so many of their terms: those with the largest weights.
 KEY_TERMS = 3
 K1, B = 1.2, 0.75
@@ -100,6 +103,14 @@ class WordTokenizer:
         return out
 
 
+def return_memory() -> None:
+    """Gives the system back what earlier tasks of this worker have freed; the allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def to_bytes(ids: np.ndarray) -> bytes:
     """The ids in as few bytes each as the largest needs, 2 or 4, after that number."""
     width = 2 if ids.max() < 1 << 16 else 4
@@ -242,9 +253,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         words = WordTokenizer(path)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 ids = [to_bytes(i) for i in words.encode(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], names=["id", "ids"])
 
@@ -254,6 +266,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_column: str = "doc_id
     terms = _terms(coded)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         sequence, filled = TaskContext.get().partitionId() << 32, 0
         held, rows, tokens = [], [], 0  # the open window's pieces; the shard's documents
         names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
