@@ -25,3 +25,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, found.collect())) == Counter([
         (1, prose("a"), "w"), (2, prose("b"), "x"), (None, prose("c"), "x"), (3, prose("d"), "x"), (4, prose("e"), "x"),
         (5, prose("g"), "x"), (4, near("f"), "x"), (7, "", "x"), (8, None, "x")])
+
+
+def test_documents_with_benchmark_passages_go(spark, tmp_path):
+    spark.createDataFrame([("a", prose("item", 12))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"x {prose('item', 12)} y", "k"), (2, prose("clean"), "k"), (2, prose("clean"), "k"), (3, None, None), (None, "", "k"), (None, prose("item", 12), "k")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
+    found = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert Counter(map(tuple, found.collect())) == Counter(rows[1:5])
+    assert corpus_pipeline.without_benchmark(spark, docs.where("false"), str(tmp_path)).count() == 0
