@@ -1,36 +1,37 @@
-"""Scores texts with an n-gram language model, run as a weighted backoff automaton.
+"""Scores texts with a trigram language model, run as a weighted backoff automaton.
 
-Word counts over all training texts give smoothed word probabilities. The most
-frequent words also have pairs and triples: those are the automaton's arcs, their
-contexts its states. A state without an arc for the next word fails over to the
-state of the shorter context, at the cost of a backoff weight. One pass from left
-to right carries the state and adds up log10 probabilities.
+Every word, pair and triple of the training texts is counted. The smoothed ones are
+the automaton's arcs, and words and pairs its states. A state without an arc for the
+next word fails over to the state of the shorter context, at the cost of a backoff
+weight. One pass from left to right carries the state and adds up log10 probabilities.
 
-Counts are kept as tables. Only frequent words and n-grams, of bounded number, are
-sent to every task; the counts of other words reach their texts by a join.
+The model is never in one place. Texts are dealt into blocks of bounded size, and a
+block asks once for each n-gram in it. N-grams are counted in ranges of their hashes,
+which answer the blocks that asked, so every block gets just the arcs that its texts need.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.llm.words import WHITE_SPACE, find_words, slices
+from laborcost.llm.words import WHITE_SPACE, find_words, scrambled
 from laborcost.sources.storage import saved
 
-# Counts sent to every task: of words, of words with n-grams, and of n-grams, at most.
-FREQUENT_WORDS = 1 << 17
-N_GRAM_WORDS = 1 << 11
-N_GRAMS = 1 << 17
+# Bytes of text in a block, about.
+BLOCK_BYTES = 1 << 23
+# Added to the count of every word, seen or not.
 SMOOTHING = 0.1
-DISCOUNT = 0.5
+# The shorter context weighs as much as so many words seen after the longer one.
+BACKOFF = 1.0
 END = np.uint64(1)
+# N-grams are known by hashes of so many bits; the lowest tells single words.
+HASH_BITS = 56
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def held_out(id_column: Column) -> Column:
@@ -44,112 +45,103 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows of ``counts`` with the largest ``n``, at most so many: all from a certain ``n`` on."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
-    total, least = 0, None
-    for row in sizes.toLocalIterator():
-        total += row["rows"]
-        if total > most:
-            break
-        least = row["n"]
-    return counts.where(F.col("n") >= F.lit(least))
-
-
-@dataclass
-class Automaton:
-    """State 0 knows no context. Words are numbered; -1 is a word without n-grams."""
-
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)  # state and word: gain over the word's own log10 probability, next state
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    fail: list[int] = field(default_factory=lambda: [0])
-    start: list[int] = field(default_factory=list)  # the state after each word alone; the last is for -1
-
-    def gain(self, words: list[int]) -> float:
-        """What the contexts add to the sum of the words' own log10 probabilities."""
-        arcs, backoff, fail, start = self.arcs, self.backoff, self.fail, self.start
-        state, total = 0, 0.0
-        for word in words:
-            while state:
-                arc = arcs.get(state * N_GRAM_WORDS + word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                state = start[word]
-        return total
-
-
-def build(single: np.ndarray, probability: np.ndarray, n_grams: dict[tuple[int, ...], int]) -> Automaton:
-    """The automaton of words with these counts and probabilities and of these pairs and triples.
-
-    A seen n-gram's count is discounted; what that frees goes to the other words,
-    in proportion to their probability in the shorter context. So the
-    probabilities of all words after any context add up to one.
+def n_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every token, of it with the one before and with the two before (three rows), and where
+    each text begins. Where a text has too few tokens before, the hash is 0."""
+    column = texts.column("text").cast(pa.large_string()).combine_chunks()
+    hashes, first = tokens(column)
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+    found = np.empty((3, len(hashes)), np.uint64)
+    found[0] = hashes
+    for size in (1, 2):
+        found[size] = np.where(place >= size, scrambled(np.roll(found[size - 1], 1) * _PAIR + hashes), 0)
+    cut = np.uint64(64 - HASH_BITS)
+    found[0] = found[0] >> cut | np.uint64(1)
+    found[1:] = found[1:] >> cut & ~np.uint64(1)
+    return found, first
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second ones and so on, so that the zeros of small numbers compress."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+
+
+def ask(texts: pa.Table, width: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """For each range of ``width`` hashes: the distinct n-grams of a block's texts in it, and how often training texts have them."""
+    found, first = n_grams(texts)
+    learn = np.repeat(~texts.column("held_out").to_numpy(), np.diff(first))
+    both = np.sort((found << np.uint64(1) | learn).ravel())
+    gram = both >> np.uint64(1)
+    starts = _runs(gram)
+    n, gram = np.add.reduceat(both & np.uint64(1), starts), gram[starts]
+    ranges = gram // np.uint64(width)
+    edges = [*_runs(ranges).tolist(), len(ranges)]
+    for a, b in zip(edges, edges[1:]):
+        yield int(ranges[a]), packed(np.diff(gram[a:b], prepend=np.uint64(0))), packed(n[a:b])
+
+
+def answer(asked: pa.Table) -> tuple[list[bytes], int, int]:
+    """The counts over all blocks of the n-grams that each block asked for; and how many words were counted, and how many distinct ones."""
+    parts = [np.cumsum(unpacked(g), dtype=np.uint64) for g in asked.column("grams").to_pylist()]
+    gram, n = np.concatenate(parts), np.concatenate([unpacked(c) for c in asked.column("counts").to_pylist()])
+    order = np.argsort(gram, kind="stable")
+    gram = gram[order]
+    starts = _runs(gram)
+    total = np.add.reduceat(n[order], starts)
+    n[order] = np.repeat(total, np.diff(starts, append=len(gram)))
+    words = total[(gram[starts] & np.uint64(1)) == 1]
+    return [packed(c) for c in np.split(n, np.cumsum([len(p) for p in parts])[:-1])], int(words.sum()), int((words > 0).sum())
+
+
+def traverse(steps: Iterable[tuple[float, float, float, float, float, bool]]) -> float:
+    """Runs the automaton over one text and returns the text's log10 probability.
+
+    A step holds the weights of the word's arcs from a state of two words, of one word and
+    of none (0 where there is no arc), the weights of failing over from two words and from one, and
+    whether the word is a state.
     """
-    machine, state = Automaton(), {}
-    following = defaultdict(list)
-    for gram, n in sorted(n_grams.items(), key=lambda g: (len(g[0]), g[0])):
-        context = gram[:-1]
-        if len(context) == 1 or context in n_grams:
-            following[context].append((gram[-1], n))
-    for context in following:
-        state[context] = len(machine.fail)
-        machine.fail.append(0)
-        machine.backoff.append(0.0)
-    machine.start = [state.get((w,), 0) for w in range(len(single))] + [0]
-
-    chance: dict[tuple[int, ...], float] = {}
-    for context, nexts in following.items():  # shorter contexts come first
-        own, total = state[context], single[context[0]] if len(context) == 1 else n_grams[context]
-        machine.fail[own] = state.get(context[1:], 0) if len(context) == 2 else 0
-        def lower(word: int) -> float:
-            if len(context) == 1:
-                return probability[word]
-            shorter = state.get(context[1:], 0)
-            return chance.get((context[1], word)) or 10 ** machine.backoff[shorter] * probability[word]
-        seen, below = 0.0, 0.0
-        for word, n in nexts:
-            p = (n - DISCOUNT) / total
-            chance[(*context, word)] = p
-            seen, below = seen + p, below + lower(word)
-            after = state.get((context[-1], word)) if len(context) == 1 else state.get((context[1], word))
-            machine.arcs[own * N_GRAM_WORDS + word] = (float(np.log10(p / probability[word])), after or machine.start[word])
-        machine.backoff[own] = float(np.log10(max(1 - seen, 1e-9) / max(1 - below, 1e-9)))
-    return machine
-
-
-def _n_grams(texts: DataFrame, words: np.ndarray) -> dict[tuple[int, ...], int]:
-    """The most frequent pairs and triples of ``words`` (sorted hashes) in the training texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, first = tokens(part.column("text"))
-                ids, text = _numbered(hashes, words), np.repeat(np.arange(len(part)), np.diff(first))
-                for size in (2, 3):
-                    grams = np.zeros(max(len(ids) - size + 1, 0), np.int64)
-                    inside = text[:len(grams)] == text[len(text) - len(grams):]
-                    for k in range(size):
-                        step = ids[k:k + len(grams)]
-                        grams, inside = grams * (N_GRAM_WORDS + 1) + step + 1, inside & (step >= 0)
-                    gram, n = np.unique(grams[inside], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
-
-    counts = saved(texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"), "language-model")
-    found, base = most_frequent(counts, N_GRAMS).toArrow(), N_GRAM_WORDS + 1
-    return {tuple(int(x) for x in ((g // base ** 2 - 1, g // base % base - 1, g % base - 1) if g >= base ** 2 else (g // base - 1, g % base - 1))): n
-            for g, n in zip(found.column("gram").to_pylist(), found.column("n").to_pylist())}
-
-
-def _numbered(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Each token's place in ``words`` (sorted hashes), or -1."""
-    if not len(words):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at, -1)
+    state, total = 0, 0.0
+    for after_two, after_one, alone, fail_two, fail_one, known in steps:
+        if state == 2:
+            if after_two:
+                total += after_two
+                continue
+            total += fail_two
+            state = 1
+        if state == 1:
+            if after_one:
+                total += after_one
+                state = 2
+                continue
+            total += fail_one
+        total += alone
+        state = 1 if known else 0
+    return total
+
+
+def weights(counts: np.ndarray, denominator: float) -> list[np.ndarray]:
+    """The columns of ``traverse``'s steps, from how often each word, pair and triple occurs (three rows).
+
+    After a context seen ``c`` times, a word seen ``n`` times has the probability
+    ``(n + BACKOFF * p) / (c + BACKOFF)``, where ``p`` is that after the shorter context.
+    So the probabilities of all words after any context add up to one.
+    """
+    one, two, three = counts.astype(np.float64)
+    context_one, context_two = np.roll(one, 1), np.roll(two, 1)
+    alone = (one + SMOOTHING) / denominator
+    after_one = (two + BACKOFF * alone) / (context_one + BACKOFF)
+    after_two = (three + BACKOFF * after_one) / (context_two + BACKOFF)
+    return [np.where(three > 0, np.log10(after_two), 0), np.where(two > 0, np.log10(after_one), 0), np.log10(alone),
+            np.log10(BACKOFF / (context_two + BACKOFF)), np.log10(BACKOFF / (context_one + BACKOFF)), one > 0]
 
 
 def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -158,52 +150,46 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     The model learns from rows that aren't held out. Tokens are words between white
     space, A to Z lower-cased, and each text's end. ``base_score`` adds up the
     words' own smoothed log10 probabilities, ``score`` the model's. A null text is
-    empty: its end is its only token. Repeated rows each count and give a row.
+    empty: its end is its only token. Repeated rows each count and give a row; rows
+    equal in id and text share a block. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), held_out(F.col(id_column)).alias("held_out"), F.col(text_column).cast("string").alias("text"))
-    training = rows.where(~F.col("held_out")).select("text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                token, n = np.unique(tokens(part.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], names=["token", "n"])
-
-    counts = saved(training.mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")), "language-model")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    denominator = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    table = most_frequent(counts, FREQUENT_WORDS).toArrow()
-    token = table.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(token)
-    frequent, n_frequent = token[order], table.column("n").to_numpy()[order]
-    chosen = np.sort(np.argsort(-n_frequent, kind="stable")[:N_GRAM_WORDS])
-    words, single = frequent[chosen], n_frequent[chosen]
-    machine = build(single, 10 ** (np.log10(single + SMOOTHING) - denominator), _n_grams(training, words))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, number = np.log10(n_frequent + SMOOTHING), np.full(len(frequent), -1)
-        number[chosen] = np.arange(len(chosen))
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, first = tokens(part.column("text"))
-                place, text = _numbered(hashes, frequent), np.repeat(np.arange(len(part)), np.diff(first))
-                known = place >= 0
-                own = np.bincount(text[known], logs[place[known]], len(part))
-                ids = np.where(known, number[place], -1).tolist()
-                gains = [machine.gain(ids[a:b]) for a, b in zip(first[:-1], first[1:])]
-                rare = hashes[~known].view(np.int64)
-                at = np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=len(part)))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("id"), part.column("held_out"), pa.array(np.diff(first)), pa.array(np.bincount(text[known], minlength=len(part))),
-                     pa.array(own), pa.array(gains, pa.float64()), pa.ListArray.from_arrays(pa.array(at), pa.array(rare))],
-                    names=["row", "id", "held_out", "n_tokens", "n_frequent", "own", "gain", "rare"])
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    blocks = size // BLOCK_BYTES + 1
+    width = (1 << HASH_BITS) // (2 * blocks) + 1
+    texts = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+
+    def ask_for(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        part, grams, counts = zip(*ask(block, width))
+        return pa.table({"range": pa.array(part, pa.int64()), "block": pa.array([key[0].as_py()] * len(part), pa.int64()),
+                         "grams": pa.array(grams, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    def answer_all(asked: pa.Table) -> pa.Table:
+        counts, n, distinct = answer(asked)
+        rest = [0] * (len(counts) - 1)  # the first row stands for the whole range
+        return pa.table({"range": asked.column("range"), "block": asked.column("block"), "counts": pa.array(counts, pa.binary()),
+                         "n": pa.array([n, *rest], pa.int64()), "distinct": pa.array([distinct, *rest], pa.int64())})
+
+    answers = saved(texts.groupBy("block").applyInArrow(ask_for, "range bigint, block bigint, grams binary, counts binary")
+                    .groupBy("range").applyInArrow(answer_all, "range bigint, block bigint, counts binary, n bigint, distinct bigint"), "language-model")
+    total, distinct = answers.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    denominator = total + SMOOTHING * (distinct + 1)
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        found, first = n_grams(block)
+        order = np.argsort(found, axis=None)
+        starts = _runs(found.ravel()[order])
+        known = np.concatenate([unpacked(c) for c in answered.sort_by("range").column("counts").to_pylist()])
+        counts = np.empty(found.size, np.uint64)
+        counts[order] = np.repeat(known, np.diff(starts, append=found.size))
+        counts = np.where(found > 0, counts.reshape(3, -1), 0)
+        steps = weights(counts, denominator)
+        scores = [traverse(zip(*(s[a:b].tolist() for s in steps))) for a, b in zip(first[:-1], first[1:])]
+        return pa.table({"id": block.column("id"), "held_out": block.column("held_out"), "n_tokens": pa.array(np.diff(first), pa.int64()),
+                         "n_known": pa.array(np.add.reduceat(counts[0] > 0, first[:-1], dtype=np.int64)),
+                         "base_score": pa.array(np.add.reduceat(steps[2], first[:-1])), "score": pa.array(scores, pa.float64())})
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = saved(rows.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text").mapInArrow(
-        score, f"row bigint, id {kind}, held_out boolean, n_tokens bigint, n_frequent bigint, own double, gain double, rare array<bigint>"), "language-model")
-    rest = (scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("row")
-            .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rest"), F.count("n").alias("n_rest")))
-    base = F.col("own") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * denominator
-    return scored.drop("rare").join(rest, "row", "left").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    return (texts.groupBy("block").cogroup(answers.select("range", "block", "counts").groupBy("block"))
+            .applyInArrow(score, f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+            .select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
