@@ -19,18 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborcost.llm.words import WHITE_SPACE, find_words, scrambled
+from laborcost.llm.words import WHITE_SPACE, find_words, scrambled, slices
 from laborcost.sources.storage import saved
 
 # Bytes of text in a block, about.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 # Added to the count of every word, seen or not.
 SMOOTHING = 0.1
 # The shorter context weighs as much as so many words seen after the longer one.
 BACKOFF = 1.0
 END = np.uint64(1)
-# N-grams are known by hashes of so many bits; the lowest tells single words.
-HASH_BITS = 56
+# N-grams are known by hashes of so many bits, and one more whenever the number of blocks doubles: about
+# one in 16 million shares its hash, however many there are. The lowest bit tells single words.
+HASH_BITS = 45
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,29 +46,34 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def n_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def n_grams(texts: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every token, of it with the one before and with the two before (three rows), and where
     each text begins. Where a text has too few tokens before, the hash is 0."""
-    column = texts.column("text").cast(pa.large_string()).combine_chunks()
-    hashes, first = tokens(column)
+    parts = [tokens(part.column("text")) for batch in texts.to_batches() for part in slices(batch, "text", 1 << 20)]
+    hashes = np.concatenate([h for h, _ in parts])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in parts]))])
     place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
     found = np.empty((3, len(hashes)), np.uint64)
     found[0] = hashes
     for size in (1, 2):
         found[size] = np.where(place >= size, scrambled(np.roll(found[size - 1], 1) * _PAIR + hashes), 0)
-    cut = np.uint64(64 - HASH_BITS)
+    cut = np.uint64(64 - bits)
     found[0] = found[0] >> cut | np.uint64(1)
     found[1:] = found[1:] >> cut & ~np.uint64(1)
     return found, first
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, all first bytes before all second ones and so on, so that the zeros of small numbers compress."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers compressed, all first bytes before all second ones and so on, so that small numbers take little."""
+    out = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(out, "zstd") as stream:
+        stream.write(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
+    return out.getvalue().to_pybytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
 def _runs(ordered: np.ndarray) -> np.ndarray:
@@ -75,9 +81,9 @@ def _runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
 
 
-def ask(texts: pa.Table, width: int) -> Iterator[tuple[int, bytes, bytes]]:
+def ask(texts: pa.Table, bits: int, width: int) -> Iterator[tuple[int, bytes, bytes]]:
     """For each range of ``width`` hashes: the distinct n-grams of a block's texts in it, and how often training texts have them."""
-    found, first = n_grams(texts)
+    found, first = n_grams(texts, bits)
     learn = np.repeat(~texts.column("held_out").to_numpy(), np.diff(first))
     both = np.sort((found << np.uint64(1) | learn).ravel())
     gram = both >> np.uint64(1)
@@ -156,11 +162,12 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = docs.select(F.col(id_column).alias("id"), held_out(F.col(id_column)).alias("held_out"), F.col(text_column).cast("string").alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1
-    width = (1 << HASH_BITS) // (2 * blocks) + 1
+    bits = HASH_BITS + blocks.bit_length()
+    width = (1 << bits) // blocks + 1
     texts = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
     def ask_for(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        part, grams, counts = zip(*ask(block, width))
+        part, grams, counts = zip(*ask(block, bits, width))
         return pa.table({"range": pa.array(part, pa.int64()), "block": pa.array([key[0].as_py()] * len(part), pa.int64()),
                          "grams": pa.array(grams, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
@@ -176,7 +183,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     denominator = total + SMOOTHING * (distinct + 1)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        found, first = n_grams(block)
+        found, first = n_grams(block, bits)
         order = np.argsort(found, axis=None)
         starts = _runs(found.ravel()[order])
         known = np.concatenate([unpacked(c) for c in answered.sort_by("range").column("counts").to_pylist()])
