@@ -60,16 +60,16 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Licences that every document names, and those whose wording it has.
+    """Licences that every document holds, says to apply, or names.
 
-    The score is 1 for a document with a licence's wording, 0.5 for one that only names a licence."""
+    The score is 1 for a document with a whole licence, 0.75 for one with a notice and 0.5 for one that only names a licence."""
     found = licenses.find_licenses(table(spark, folder, "documents"))
     named = F.transform("phrases", lambda p: p["label"])
     places = F.transform("phrases", lambda p: p["word"])
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
     return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
-                        F.array_max(places).alias("last_word"), joined(named).alias("base_labels"), joined(F.concat(named, "templates")).alias("labels"),
-                        F.when(F.size("templates") > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"))
+                        F.array_max(places).alias("last_word"), joined(named).alias("base_labels"), joined(F.concat(named, "licenses", "notices")).alias("labels"),
+                        F.when(F.size("licenses") > 0, 1.0).when(F.size("notices") > 0, 0.75).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
