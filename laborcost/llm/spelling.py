@@ -7,6 +7,9 @@ that have them. The words themselves decide whether a pair stays.
 
 Most of the listed reduced words are those of no word at all. A table of marks, of
 bounded size, tells most of them before they are shuffled; it cannot hide a pair.
+
+Tables of words grow with the texts, and take far more memory than their compressed files
+lead Spark to expect. So their joins are merge joins: none is sent through the driver.
 """
 
 from __future__ import annotations
@@ -141,7 +144,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[once]), *(c.take(pa.array(places[once])) for c in part.columns)], names=["key", "word", "n"])
 
     listed = words.select("word", "n").mapInArrow(list_neighbours, "key bigint, word string, n bigint")
-    return listed.join(reduced, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+    return listed.join(reduced.hint("merge"), "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = saved(forms.select("word", F.col("form").alias("root")), "spelling")
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        longer = saved(steps.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "spelling")
+        longer = saved(steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "spelling")
         if longer.where("moved").isEmpty():
             return steps
         steps = longer.select("word", "root")
@@ -169,8 +172,8 @@ def group_variants(docs: DataFrame, least_letters: int = 5, least_count: int = 3
     words = saved(count_words(texts).where((F.col("n") >= least_count) & (F.char_length("word") >= least_letters)), "spelling")
     usual = F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), "near"))
     near = saved(near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), usual.alias("usual")), "spelling")
-    found = words.join(near, "word", "left").withColumn("usual", F.when(F.col("usual.near_n") >= 2 * F.col("n"), F.col("usual")))
+    found = words.join(near.hint("merge"), "word", "left").withColumn("usual", F.when(F.col("usual.near_n") >= 2 * F.col("n"), F.col("usual")))
     found = saved(found.select("word", F.col("usual.near").alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                F.col("usual.near_n").alias("form_n")), "spelling")
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

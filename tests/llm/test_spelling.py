@@ -58,3 +58,11 @@ def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("",), ("ab ab ab",)], "text string")
     assert spelling.group_variants(docs).count() == 0
     assert spelling.group_variants(docs.where("false")).count() == 0
+
+
+def test_no_table_of_words_is_sent_through_the_driver(spark):
+    words = spark.createDataFrame([("house", 9), ("hause", 3)], "word string, n bigint")
+    texts = spark.createDataFrame([("house house house",)], "text string")
+    for found in (spelling.near_words(words), spelling.group_variants(texts)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
