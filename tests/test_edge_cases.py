@@ -15,6 +15,7 @@ from laborcost import schemas
 from laborcost.functions import extract_code, parse_suppressed_number, round_half_even
 from laborcost.operators import costs, factors, wages
 from laborcost.sources import responses, survey_files
+from laborcost.sources.tables import read_table
 
 
 def test_first_label_wins_whatever_the_partitioning(spark):
@@ -192,3 +193,9 @@ def test_use_table_rejects_non_integer_values(spark):
     resp = _responses(spark, [("use_table", "q", 200, body)])
     with pytest.raises(Exception, match="not integer text"):
         factors.use_table_ratios(factors.chosen_records(resp, "use_table")).collect()
+
+
+def test_file_names_are_matched_once_a_path_and_not_on_every_row(spark, small):
+    rows = survey_files.current_survey_rows(read_table(spark, small, "wage_rows"))
+    assert rows.count() > 0
+    assert "natsector" not in rows._jdf.queryExecution().executedPlan().toString()
