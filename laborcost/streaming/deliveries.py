@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from laborcost import schemas
 from laborcost.operators import wages
 from laborcost.sources.storage import saved
-from laborcost.sources.survey_files import is_survey_file, survey_year
+from laborcost.sources.survey_files import current_survey_rows, is_survey_file, survey_year
 from laborcost.streaming.logs import KeyedLog, Log
 
 SURVEY_YEAR = "survey_year"
@@ -78,11 +78,6 @@ class DeliveryIngest:
         return latest_deliveries(self.log.read().drop(SURVEY_YEAR))
 
 
-def years_of(batch: DataFrame) -> list[int | None]:
-    """The survey years of a micro-batch, one value for each."""
-    return [r[0] for r in batch.select(survey_year(F.col("path"))).distinct().collect()]
-
-
 class IncrementalWagePanel:
     """Keeps the wage panel current as deliveries stream in. Only the
     (year, sector) groups that a micro-batch's paths have or had are computed again,
@@ -96,13 +91,13 @@ class IncrementalWagePanel:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.ingest.merge(batch, batch_id)
-        rows = self.ingest.of_years(years_of(batch))
-        survey = rows.where(is_survey_file(F.col("path")) & (F.col("sheet_idx") == 1) & F.col("naics").isNotNull())
-        affected = saved(survey.join(batch.select("path").distinct(), "path", "left_semi")
-                         .select(survey_year(F.col("path")).alias("year"), "naics").distinct(), "affected")
-        current = (latest_deliveries(rows).withColumn("year", survey_year(F.col("path")))
-                   .join(affected, ["year", "naics"], "left_semi").select(*schemas.WAGE_ROWS.names))
-        self.panel.replace(wages.wage_panel(current, self.cells), affected, batch_id)
+        path = F.col("path")
+        paths = saved(batch.select("path").distinct().select("path", survey_year(path).alias("year"), is_survey_file(path).alias("selected")), "batch-paths")
+        rows = self.ingest.of_years([r.year for r in paths.select("year").distinct().collect()])
+        survey = rows.where((F.col("sheet_idx") == 1) & F.col("naics").isNotNull())
+        affected = saved(survey.join(paths.where("selected"), "path").select("year", "naics").distinct(), "affected")
+        current = current_survey_rows(rows).join(affected, ["year", "naics"], "left_semi")
+        self.panel.replace(wages.panel_of_rows(current, self.cells), affected, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str):
         return run_available(stream, lambda df, i: self.merge(df, i), checkpoint)

@@ -115,3 +115,11 @@ def test_keyed_log_replaces_removes_and_survives_a_replay(spark, tmp_path):
     assert [tuple(r) for r in log.read().collect()] == [("a", 7)]
     log.replace(rows(("c", 5)), rows(("c", 0)), 2)
     assert sorted(tuple(r) for r in KeyedLog(spark, str(tmp_path / "log"), log.schema, ["key"]).read().collect()) == [("a", 7), ("c", 5)]
+
+
+def test_a_micro_batch_never_moves_columns_that_the_panel_does_not_use(spark, small, tmp_path, monkeypatch):
+    plans = []
+    job = deliveries.IncrementalWagePanel(spark, str(tmp_path / "tables"), read_table(spark, small, "sheet_cells"))
+    monkeypatch.setattr(job.panel, "replace", lambda rows, touched, batch_id: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    job.merge(read_table(spark, small, "wage_rows"), 0)
+    assert "a_mean" in plans[0] and "a_median" not in plans[0]
