@@ -84,9 +84,10 @@ def panel_with_payroll(target_obs: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("a_mean", ratio(F.col("payroll"), F.col("tot_emp"))))
 
 
-def panel_of_rows(rows: DataFrame, cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def panel_of_rows(rows: DataFrame, cells: DataFrame, by: tuple[str, ...] = (), versions: tuple[str, ...] = ()) -> DataFrame:
     """The wage panel of these survey rows with its payroll column, per target, year
-    and sector, kept apart by the columns ``by``.
+    and sector, kept apart by the columns ``by``. With ``versions``, columns that tell
+    whether a row belongs to a version, there is a panel for each, named in ``version``.
 
     Survey rows are reduced to the codes of any target before repeats are
     removed: the code filter is row-level, so it commutes with ``distinct`` and
@@ -95,8 +96,14 @@ def panel_of_rows(rows: DataFrame, cells: DataFrame, by: tuple[str, ...] = ()) -
     codes = saved(code_set_from_cells(cells), "code-set")
     wanted = codes.select("occ_code").distinct()
     rows = rows.where(whole_cells()).join(wanted, "occ_code", "left_semi")
-    obs = parse_observations(rows).select(*dict.fromkeys([*OBSERVATION_COLUMNS, *by])).distinct()
-    return panel_with_payroll(complete_target_observations(obs, codes), [*by, "target", "year", "naics"])
+    columns = [*dict.fromkeys([*OBSERVATION_COLUMNS, *by])]
+    if not versions:
+        obs = parse_observations(rows).select(*columns).distinct()
+        return panel_with_payroll(complete_target_observations(obs, codes), [*by, "target", "year", "naics"])
+    # An observation is moved once, and repeated for its versions only afterwards.
+    obs = parse_observations(rows).groupBy(*columns).agg(*(F.max(v).alias(v) for v in versions))
+    obs = obs.withColumn("version", F.explode(F.array_compact(F.array(*(F.when(F.col(v), F.lit(v)) for v in versions)))))
+    return panel_with_payroll(complete_target_observations(obs, codes), ["version", *by, "target", "year", "naics"])
 
 
 def wage_panel_detail(wage_rows: DataFrame, cells: DataFrame, by_area: bool = False) -> DataFrame:

@@ -41,7 +41,7 @@ def estimate_revisions(inputs: Inputs, group: str = schemas.HEADLINE_GROUP, indu
     earliest success. Deliveries in between count in neither. A target and year that
     one version lacks has nulls there. Input that one version cannot use fails the job.
     """
-    panel = saved(wages.panel_of_rows(first_and_latest_survey_rows(inputs.wage_rows), inputs.sheet_cells, _BY), "revisions")
+    panel = saved(wages.panel_of_rows(first_and_latest_survey_rows(inputs.wage_rows), inputs.sheet_cells, versions=VERSIONS), "revisions")
     series, records = _records_by_version(inputs.api_responses)
     of = lambda source: records.where(F.col("source") == source)
     multiplier = factors.multiplier_for_group(factors.compensation_multiplier(series, by=_BY), group)

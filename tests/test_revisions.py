@@ -11,8 +11,9 @@ from helpers import assert_same_rows, spark_rows
 from laborcost.operators import headcounts
 from laborcost.plans import revisions
 from laborcost.plans.estimate import Estimate
+from laborcost.sources import survey_files
 from laborcost.sources.storage import saved
-from laborcost.sources.tables import Inputs
+from laborcost.sources.tables import Inputs, read_table
 
 
 def _only(inputs: Inputs) -> Inputs:
@@ -73,3 +74,10 @@ def test_unusable_headcount_of_small_blocks(spark):
     ]
     found = headcounts.unusable_headcount(spark.createDataFrame(rows, columns)).collect()
     assert {tuple(r) for r in found} == {(2010, "11", 4, 2, 115, 50, 65 / 115), (2011, "11", 1, 0, 10, 12, -0.2), (2011, None, 1, 0, 4, 0, 1.0), (2011, "22", 1, 0, 0, 0, None)}
+
+
+def test_a_row_of_a_files_only_delivery_is_kept_once_for_both_versions(spark, small):
+    rows = read_table(spark, small, "wage_rows").limit(200).localCheckpoint()
+    both = survey_files.first_and_latest_survey_rows(rows)
+    assert both.count() == survey_files.current_survey_rows(rows).count() > 0
+    assert both.where("not first or not latest").isEmpty()
