@@ -47,9 +47,13 @@ def delivery_report(wage_rows: DataFrame) -> DataFrame:
 
 def repeated_observation_counts(wage_rows: DataFrame) -> DataFrame:
     """Per survey year: current rows outside public administration, the
-    observations they give, and the number removed as repeats."""
-    parsed = wages.parse_observations(current_survey_rows(wage_rows))
-    copies = parsed.groupBy(*wages.OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    observations they give, and the number removed as repeats.
+
+    Most observations are unlike all others, so counting them before the shuffle would only
+    fill the memory of the tasks that read the survey. They are dealt out first."""
+    keys = wages.OBSERVATION_COLUMNS
+    parsed = wages.parse_observations(current_survey_rows(wage_rows)).select(*keys)
+    copies = parsed.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return (copies.groupBy("year").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_obs"))
             .withColumn("removed", F.col("n_rows") - F.col("n_obs")))
 

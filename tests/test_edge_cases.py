@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from laborcost import schemas
 from laborcost.functions import extract_code, parse_suppressed_number, round_half_even
-from laborcost.operators import costs, factors, wages
+from laborcost.operators import costs, factors, reports, wages
 from laborcost.sources import responses, survey_files
 from laborcost.sources.tables import read_table
 
@@ -199,3 +199,8 @@ def test_file_names_are_matched_once_a_path_and_not_on_every_row(spark, small):
     rows = survey_files.current_survey_rows(read_table(spark, small, "wage_rows"))
     assert rows.count() > 0
     assert "natsector" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_that_read_the_survey_do_not_gather_observations(spark, small):
+    plan = reports.repeated_observation_counts(read_table(spark, small, "wage_rows"))._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[area" in plan and "keys=[area" not in plan[plan.rindex("REPARTITION_BY_COL"):]
