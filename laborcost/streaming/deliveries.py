@@ -19,6 +19,8 @@ from laborcost.sources.survey_files import current_survey_rows, is_survey_file,
 from laborcost.streaming.logs import KeyedLog, Log
 
 SURVEY_YEAR = "survey_year"
+# Places of rows are hashed to so many marks; those of repeated rows are sent to every task.
+MARKS = 1 << 22
 PANEL = T.StructType([
     T.StructField("target", T.StringType()), T.StructField("year", T.IntegerType()),
     T.StructField("naics", T.StringType()), T.StructField("tot_emp", T.LongType()),
@@ -37,9 +39,20 @@ FINGERPRINTS = T.StructType([
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """The rows of every path's latest delivery, equal ones once."""
-    latest = rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
-    return rows.join(latest, ["path", "ingested_at"], "left_semi").select(*rows.columns).distinct()
+    """The rows of every path's latest delivery, equal ones once.
+
+    Equal rows have equal places, and few places come twice. So only places are shuffled to
+    find those, and then the rows whose place may be one of them; all others stay where they are.
+    """
+    latest = saved(rows.groupBy("path").agg(F.max("ingested_at").alias("ingested_at")), "latest")
+    current = rows.join(latest, ["path", "ingested_at"], "left_semi").select(*rows.columns)
+    place = F.xxhash64("path", "ingested_at", "sheet_idx", "row")
+    twice = current.groupBy(place.alias("place")).count().where("count > 1")
+    # Shortened, so that the table which every task gets is bounded.
+    mark = lambda value: F.pmod(value, F.lit(MARKS))
+    marks = F.broadcast(saved(twice.select(mark(F.col("place")).alias("mark")).distinct(), "repeated-places"))
+    same = mark(place) == F.col("mark")
+    return current.join(marks, same, "left_anti").unionByName(current.join(marks, same, "left_semi").distinct())
 
 
 def wage_rows_stream(spark: SparkSession, source: str, max_files: int = 1000) -> DataFrame:

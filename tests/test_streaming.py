@@ -18,7 +18,7 @@ from laborcost.sources.tables import read_table
 from laborcost.streaming import deliveries
 from laborcost.streaming.deliveries import REVISION_EVENTS_SQL
 from laborcost.streaming import responses as stream_responses
-from laborcost.streaming.logs import KeyedLog
+from laborcost.streaming.logs import KeyedLog, Log
 
 
 def _delivery_files(spark, small, folder):
@@ -123,3 +123,25 @@ def test_a_micro_batch_never_moves_columns_that_the_panel_does_not_use(spark, sm
     monkeypatch.setattr(job.panel, "replace", lambda rows, touched, batch_id: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
     job.merge(read_table(spark, small, "wage_rows"), 0)
     assert "a_mean" in plans[0] and "a_median" not in plans[0]
+
+
+def test_only_repeated_rows_move_to_find_the_latest_deliveries(spark, small):
+    """Rows that come twice, also with another value in the same place, are made up for the test."""
+    rows = read_table(spark, small, "wage_rows")
+    some = rows.where("row % 50 = 3")
+    everything = rows.unionByName(some).unionByName(some.withColumn("occ_title", F.lit("another title")))
+    latest = everything.groupBy("path").agg(F.max("ingested_at").alias("ingested_at"))
+    want = everything.join(latest, ["path", "ingested_at"], "left_semi").select(*rows.columns).distinct()
+    got = deliveries.latest_deliveries(everything)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    plan = deliveries.latest_deliveries(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "LeftAnti" in plan
+
+
+def test_a_divided_log_leaves_the_session_as_it_was(spark, tmp_path):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "name string, year int")
+    log = Log(spark, str(tmp_path / "log"), rows.schema, "year")
+    log.append(rows)
+    assert sorted(r.name for r in log.read().collect()) == ["a", "b", "c"] and spark.conf.get(key) == before
